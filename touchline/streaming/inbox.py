@@ -1,0 +1,40 @@
+"""Folders in which data arrives, and replaying a stored table through one."""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from touchline.runtime import scratch_folder
+from touchline.sources.folders import Folder
+
+MAX_BYTES_PER_BATCH = 64 * 2**30
+
+
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """Stream the Parquet files that appear anywhere below a folder. A backlog comes in batches of bounded size."""
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes_per_batch}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
+
+
+def replay(rows: DataFrame, arrivals: int, together: Sequence[str]) -> Iterator[DataFrame]:
+    """Deliver all ``rows`` to a new inbox in so many ``arrivals``, yielding the inbox's stream after each.
+
+    Rows that agree in the ``together`` columns arrive together. Beyond that their order is arbitrary, so many
+    come late. They are written once, outside the inbox, and each arrival appears there by a single rename.
+    """
+    spark = rows.sparkSession
+    waiting, inbox = Folder(spark, scratch_folder(spark)), Folder(spark, scratch_folder(spark))
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({', '.join(together)}), {arrivals}) AS arrival")
+    dealt.write.partitionBy("arrival").parquet(waiting.uri)
+    if any(name.startswith("arrival=") for name in waiting.names()):
+        inbox.create()
+    else:
+        # Even a table without rows arrives as a file, so that the stream runs and creates its outputs.
+        rows.write.parquet(inbox.uri)
+    for number in range(arrivals):
+        if waiting.has(f"arrival={number}"):
+            waiting.move(f"arrival={number}", inbox, f"arrival-{number}")
+        yield read_inbox(spark, inbox.uri, rows.schema)

@@ -53,3 +53,8 @@ def split_fields(record: str) -> str:
 def has_value(field: str) -> str:
     """Whether a field is neither empty nor a null marker; null for a missing field."""
     return f"({field} != '' AND {field} NOT IN ({literals(NULL_MARKERS)}))"
+
+
+def field_text(field: str) -> str:
+    """A field's text, untrimmed; null if it has no value."""
+    return f"CASE WHEN {has_value(field)} THEN {field} END"

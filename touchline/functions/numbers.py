@@ -3,19 +3,25 @@
 # Spark's own cast also takes 'NaN', 'Infinity', '1d' and hexadecimal, none of which is a number in a file.
 _NUMERAL = r"r'^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z'"
 
+# Nearly all numbers are this plain. They cannot overflow, so they skip the costlier checks.
+_SHORT_WHOLE = r"r'^\d{1,9}+\z'"
+_SHORT_DECIMAL = r"r'^\d{1,9}+\.?+\d{0,9}+\z'"
+
 INFINITY = "double('inf')"
 
 
 def parse_double(text: str) -> str:
     """The value of a decimal numeral, outer spaces ignored; null for junk and on overflow."""
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {text} RLIKE {_NUMERAL} AND abs({value}) < {INFINITY} THEN {value} END"
+    return f"""CASE WHEN {text} RLIKE {_SHORT_DECIMAL} OR ({text} RLIKE {_NUMERAL} AND abs({value}) < {INFINITY})
+        THEN {value} END"""
 
 
 def parse_int(text: str) -> str:
     """Like ``parse_double`` for whole values that fit an int: '2.0' is 2 and '2.5' is null."""
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {text} RLIKE {_NUMERAL} AND {value} % 1 = 0 THEN try_cast({value} AS INT) END"
+    return f"""CASE WHEN {text} RLIKE {_SHORT_WHOLE} THEN try_cast({text} AS INT)
+        WHEN {text} RLIKE {_NUMERAL} AND {value} % 1 = 0 THEN try_cast({value} AS INT) END"""
 
 
 def both_sides(home: str, away: str) -> str:

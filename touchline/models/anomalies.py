@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions.numbers import both_sides
 from touchline.functions.odds import are_prices, booksum
 from touchline.functions.sql import exprs, literal, literals
-from touchline.runtime import checkpoint
+from touchline.runtime import broadcast_if_small, checkpoint
 
 ERA_YEARS = 5
 THRESHOLD = 4.0
@@ -105,7 +105,7 @@ def unusual_matches(matches: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 
 def _learn_norms(rows: DataFrame) -> DataFrame:
-    """Per league and era, a map from each reading's number to its line and spread."""
+    """Per league and era, the line and spread of each reading, in order."""
     single = rows.selectExpr(*_CONTEXT, "posexplode(readings) AS (reading_no, reading)")
     moments = (f"regr_{name}(reading.value, reading.given) AS {name}" for name in ("count", "avgx", "avgy", "sxx", "sxy", "syy"))
     slope = "if(sxx > 1e-9, sxy / sxx, 0)"
@@ -115,8 +115,9 @@ def _learn_norms(rows: DataFrame) -> DataFrame:
     local = checkpoint(single.groupBy(*_CONTEXT, "reading_no").agg(*exprs(*moments)))
     pooled = local.where("count > 0").groupBy("reading_no").agg(*exprs(*_pooled_moments()))
     fallback = F.broadcast(pooled.selectExpr("reading_no", f"{line} AS general"))
-    chosen = local.join(fallback, "reading_no").selectExpr("*", f"if(count >= {MIN_READINGS}, {line}, general) AS norm")
-    return chosen.groupBy(*_CONTEXT).agg(*exprs("map_from_entries(collect_list(struct(reading_no, norm))) AS norms"))
+    chosen = local.join(fallback, "reading_no", "left").selectExpr("*", f"if(count >= {MIN_READINGS}, {line}, general) AS norm")
+    norms = checkpoint(chosen.groupBy(*_CONTEXT).agg(*exprs("sort_array(collect_list(struct(reading_no, norm))).norm AS norms")))
+    return broadcast_if_small(norms, norms.count(), row_bytes=64 * len(READINGS))
 
 
 def _pooled_moments() -> list[str]:
@@ -131,5 +132,5 @@ def _pooled_moments() -> list[str]:
 
 def _with_deviations(rows: DataFrame, norms: DataFrame) -> DataFrame:
     """Add how many spreads each reading lies from its line; null for a reading that the match lacks."""
-    deviation = "(reading.value - norms[i].intercept - norms[i].slope * reading.given) / norms[i].spread"
-    return rows.join(norms, _CONTEXT).selectExpr("*", f"transform(readings, (reading, i) -> {deviation}) AS deviations")
+    deviation = "(reading.value - norm.intercept - norm.slope * reading.given) / norm.spread"
+    return rows.join(norms, _CONTEXT).selectExpr("*", f"zip_with(readings, norms, (reading, norm) -> {deviation}) AS deviations")

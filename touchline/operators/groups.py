@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.sql import exprs, literals
-from touchline.runtime import broadcast_if_few, checkpoint, max_group_rows
+from touchline.runtime import broadcast_if_small, checkpoint, max_group_rows
 
 
 def window(group: Sequence[str], order: Sequence[str] = ()) -> str:
@@ -42,7 +42,7 @@ def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, Dat
     if oversized.isEmpty():
         return rows, None
     oversized = checkpoint(oversized)
-    keys = broadcast_if_few(oversized, oversized.count())
+    keys = broadcast_if_small(oversized, oversized.count())
     small, large = (rows.join(keys, list(group), how).select(rows.columns) for how in ("anti", "semi"))
     return small, large
 

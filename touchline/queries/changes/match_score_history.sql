@@ -1,5 +1,5 @@
 WITH
-    loads AS (SELECT DISTINCT ON (match_id, loaded_at) * FROM $played_rows ORDER BY COLUMNS(*) DESC NULLS LAST),
+    loads AS (FROM $ranked_rows QUALIFY seniority = min(seniority) OVER (PARTITION BY match_id, loaded_at)),
     runs AS (
         SELECT
             *,

@@ -1,3 +1 @@
-SELECT DISTINCT ON (match_id) *
-FROM $played_rows
-ORDER BY loaded_at DESC, COLUMNS(*) DESC NULLS LAST
+SELECT * EXCLUDE (seniority) FROM $ranked_rows WHERE seniority = 1

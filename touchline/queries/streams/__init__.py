@@ -1,7 +1,7 @@
-"""The streaming jobs, fed by replaying the input tables.
+"""The streaming jobs, run over the input tables until all their rows have been taken in.
 
-All rows are delivered, in several arrivals. The stream is stopped after each arrival and resumed from its saved
-progress for the next, and the result is read from the tables that it keeps.
+Where a job must survive restarts, its input is delivered in several arrivals, and the stream is stopped after each
+and resumed from its saved progress. Results are read from the tables that the streams keep.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,10 @@ from touchline.operators.staging import FULL_TIME
 from touchline.plans import tables
 from touchline.plans.refresh import LIVE_STANDINGS, CurrentMatches
 from touchline.schemas import LEAGUE_SEASON
+from touchline.sources.inbox import replay
 from touchline.sources.inputs import LEAGUES, MATCH_FILES, RAW_MATCH_UPDATES, RAW_MATCHES
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import loading, monitoring
-from touchline.streaming.inbox import replay
 
 ARRIVALS = 2
 
@@ -65,27 +65,24 @@ def stream_quality_gate(spark: SparkSession, data_dir: str, arrivals: int = ARRI
     return stored.groupBy("batch_no", "league_code", "verdict").agg(*exprs("count(*) AS row_count"))
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
+def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load volume and unusable rows per hour and feed."""
     warehouse = Warehouse.scratch(spark)
-    for rows in replay(RAW_MATCHES.read(spark, data_dir), arrivals, _LOAD):
-        monitoring.start_load_monitor(rows, warehouse).awaitTermination()
+    monitoring.start_load_monitor(RAW_MATCHES.read_stream(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(tables.HOURLY_LOADS)
 
 
-def stream_load_sessions(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
+def stream_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's load runs, reconstructed from the stream of landed rows."""
     warehouse = Warehouse.scratch(spark)
-    for rows in replay(RAW_MATCHES.read(spark, data_dir), arrivals, _LOAD):
-        monitoring.start_load_sessions(rows, warehouse).awaitTermination()
+    monitoring.start_load_sessions(RAW_MATCHES.read_stream(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(tables.LOAD_SESSIONS)
 
 
 def stream_score_conflicts(spark: SparkSession, data_dir: str, arrivals: int = ARRIVALS) -> DataFrame:
     """One alert for each two different scores reported for a match, on either of two streams."""
     warehouse = Warehouse.scratch(spark)
-    history, updates = (replay(table.read(spark, data_dir), arrivals, _LOAD) for table in (RAW_MATCHES, RAW_MATCH_UPDATES))
-    for landed, delivered in zip(history, updates, strict=True):
-        rows = landed.unionByName(delivered.drop("batch_no"))
+    for updates in replay(RAW_MATCH_UPDATES.read(spark, data_dir), arrivals, _LOAD):
+        rows = RAW_MATCHES.read_stream(spark, data_dir).unionByName(updates.drop("batch_no"))
         monitoring.start_score_conflicts(rows, warehouse).awaitTermination()
     return warehouse.read(tables.SCORE_CONFLICTS)

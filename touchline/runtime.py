@@ -16,8 +16,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.touchline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
-# Key lists are a few dozen bytes a row, so this many stay within some tens of megabytes.
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,9 +51,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a list of at most ``count`` keys for broadcast if that is safe, or leave it to a shuffle join."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+def broadcast_if_small(rows: DataFrame, count: int, row_bytes: int = 128) -> DataFrame:
+    """Mark ``count`` rows for broadcast if they are small enough for that; otherwise leave the join to Spark.
+
+    The default width is ample for a row of keys.
+    """
+    return F.broadcast(rows) if count * row_bytes <= MAX_BROADCAST_BYTES else rows
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

@@ -9,7 +9,7 @@ class Folder:
     """A folder on the local disk, HDFS or an object store, reached through Spark's Hadoop client."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._storage.makeQualified(self._path).toString()
 
@@ -23,6 +23,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._storage.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         """Whether an entry exists."""
         return self._storage.exists(self._entry(name))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.schemas import DOWNLOADS_SCHEMA, FEEDS_SCHEMA, LANDING_SCHEMA, LEAGUES_SCHEMA, UPDATES_SCHEMA
+from touchline.sources.inbox import read_inbox
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,11 @@ class InputTable:
         """Scan the table. Declaring the schema saves the job that would infer it."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
+    def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Stream the table's files where they lie, and those that are added to it later."""
+        # A stream accepts a single file only through a pattern; the braces make one.
+        return read_inbox(spark, f"{data_dir}/{{{self.name}.parquet}}", self.schema)
+
 
 RAW_MATCHES = InputTable("raw_matches", LANDING_SCHEMA)
 RAW_MATCH_UPDATES = InputTable("raw_match_updates", UPDATES_SCHEMA)

@@ -1,17 +1,12 @@
-"""The hand-kept league list as CSV."""
+"""The hand-kept league list as CSV. An empty field is null, and "" is the empty text."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schemas import LEAGUES_SCHEMA
 
-# Nulls are written \N, so that an empty name stays an empty name. Spaces and line breaks are data.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "nullValue": r"\N",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_leagues_csv(leagues: DataFrame, folder: str) -> None:
@@ -21,5 +16,7 @@ def write_leagues_csv(leagues: DataFrame, folder: str) -> None:
 
 def read_leagues_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the league list under its declared schema. A wrong header or a malformed line is an error."""
-    strict = {"enforceSchema": False, "mode": "FAILFAST", "multiLine": True}
-    return spark.read.schema(LEAGUES_SCHEMA).options(**_DIALECT, **strict).csv(path)
+    # Spark would read "" as null too, so it is read as a text that no file contains and changed back.
+    empty = uuid.uuid4().hex
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "multiLine": True, "emptyValue": empty}
+    return spark.read.schema(LEAGUES_SCHEMA).options(**_DIALECT, **strict).csv(path).replace(empty, "")

@@ -10,11 +10,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from touchline.functions.calendar import ALL_SEASONS
-from touchline.functions.csv_text import decode_text, has_value, split_fields, split_records
+from touchline.functions.csv_text import decode_text, field_text, has_value, split_fields, split_records
 from touchline.functions.json_text import json_string, json_value
 from touchline.functions.numbers import parse_double, parse_int
 from touchline.functions.sql import exprs, literals
-from touchline.schemas import DOUBLE, FILE_COLUMNS, INT
+from touchline.schemas import FILE_COLUMNS
 from touchline.sources.headers import apply_aliases, normalize_headers
 from touchline.sources.manifest import EXTRA_FOLDER
 
@@ -32,6 +32,9 @@ _IS_LONG = "size(fields) > size(names)"
 _IS_KEPT = f"NOT {_IS_LONG} AND exists(fields, field -> {has_value('field')})"
 _KEPT_ROWS = f"filter({_ROWS}, fields -> {_IS_KEPT})"
 
+_PARSERS = {"string": field_text, "int": parse_int, "double": parse_double}
+_COLUMNS_OF = {kind: [name for name, of in FILE_COLUMNS.items() if of.simpleString() == kind] for kind in _PARSERS}
+
 
 def tag_lineage(downloads: DataFrame) -> DataFrame:
     """Add ``league_code`` and ``season_code`` from an address ending /FOLDER/NAME.csv; else they are null."""
@@ -83,25 +86,38 @@ def landing_rows(blocks: DataFrame, aliases: Mapping[str, str] | None = None) ->
     Fields find their columns by name, through ``aliases`` if given. A number that cannot be read lands as
     null, and fields without a column of their own are packed into the JSON object ``_extra_columns``.
     """
-    other_fields = _fields_where(f"name NOT IN ({_KNOWN})")
-    layouts = blocks.selectExpr(*_FILE, "records", f"{apply_aliases('names', aliases or {})} AS names").selectExpr(
+    others = _fields_where(f"name NOT IN ({_KNOWN})")
+    aliased = blocks.selectExpr(*_FILE, "records", f"{apply_aliases('names', aliases or {})} AS names")
+    laid_out = aliased.selectExpr(
         "*",
-        f"transform(array({_KNOWN}), name -> int(array_position(names, name)) - 1) AS places",
-        f"transform({other_fields}, other -> struct(other.place, {json_string('other.name')} AS key)) AS others",
+        *(
+            f"transform(array({literals(names)}), name -> int(array_position(names, name)) - 1) AS {kind}_places"
+            for kind, names in _COLUMNS_OF.items()
+        ),
+        f"transform({others}, other -> struct(other.place, {json_string('other.name')} AS key)) AS others",
     )
-    rows = layouts.selectExpr(*_FILE, "places", "others", f"explode({_KEPT_ROWS}) AS fields")
 
+    # One loop per type, rather than 48 expressions, keeps the generated code small enough for the JIT compiler.
     value = "get(fields, other.place)"
     member = f"CASE WHEN {has_value(value)} THEN concat(other.key, ': ', {json_value(value)}) END"
-    return rows.selectExpr(
+    typed = laid_out.selectExpr("*", f"explode({_KEPT_ROWS}) AS fields").selectExpr(
+        *_FILE,
+        *(
+            f"transform({kind}_places, place -> {parse('get(fields, place)')}) AS {kind}_values"
+            for kind, parse in _PARSERS.items()
+        ),
+        f"concat_ws(', ', transform(others, other -> {member})) AS members",
+    )
+    picked = {name: f"{kind}_values[{i}]" for kind, names in _COLUMNS_OF.items() for i, name in enumerate(names)}
+    return typed.selectExpr(
         "league_code",
         "season_code",
         "source_url",
         "fetched_at AS loaded_at",
-        *(f"{_typed(f'get(fields, places[{i}])', name)} AS {name}" for i, name in enumerate(FILE_COLUMNS)),
+        *(f"{picked[name]} AS {name}" for name in FILE_COLUMNS),
         "double(NULL) AS bts_over_2_5",
         "double(NULL) AS bts_under_2_5",
-        f"nullif(concat('{{', concat_ws(', ', transform(others, other -> {member})), '}}'), '{{}}') AS _extra_columns",
+        "if(members = '', NULL, concat('{', members, '}')) AS _extra_columns",
     )
 
 
@@ -136,7 +152,7 @@ def extra_column_values(blocks: DataFrame) -> DataFrame:
 
 def unparsable_numbers(blocks: DataFrame) -> DataFrame:
     """The values that land as null because they are no valid number, with their count and first record."""
-    ints, doubles = (literals(name for name, of in FILE_COLUMNS.items() if of == kind) for kind in (INT, DOUBLE))
+    ints, doubles = literals(_COLUMNS_OF["int"]), literals(_COLUMNS_OF["double"])
     fails = f"""if(column_name IN ({ints}),
         {parse_int('field_value')} IS NULL, {parse_double('field_value')} IS NULL)"""
     failing = _field_values(blocks, f"name IN ({ints}, {doubles})").where(fails)
@@ -171,14 +187,6 @@ def _fields_where(condition: str) -> str:
     return f"array_compact(transform(names, (name, place) -> if({condition}, struct(place, name), NULL)))"
 
 
-def _typed(field: str, column: str) -> str:
-    if FILE_COLUMNS[column] == INT:
-        return parse_int(field)
-    if FILE_COLUMNS[column] == DOUBLE:
-        return parse_double(field)
-    return f"CASE WHEN {has_value(field)} THEN {field} END"
-
-
 def _field_values(blocks: DataFrame, wanted: str) -> DataFrame:
     """The non-null values of the ``wanted`` fields, with kept records numbered from 1 through each file."""
     chosen = blocks.selectExpr("*", f"{_fields_where(wanted)} AS wanted")

@@ -47,6 +47,10 @@ class _Published:
     columns: str
     partitions: dict[str, str] | None
 
+    @property
+    def paths(self) -> list[str]:
+        return [self.folder] if self.partitions is None else list(self.partitions.values())
+
 
 def _columns(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
@@ -77,9 +81,21 @@ class Warehouse:
         """Whether any write of the table has completed."""
         return self._latest(table) is not None
 
-    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows of a table, or only those of some of its partitions."""
+    def attach(self, table: Table) -> None:
+        """Make sure that this session's catalog knows the table as it was last written."""
         self._register(table, self._required(table))
+
+    def partitions(self, table: Table) -> list[str]:
+        """The table's partitions. For a table that is appended to, they are the ids of its loads."""
+        return list(self._required(table).partitions or {})
+
+    def size_in_bytes(self, table: Table) -> int:
+        """The size of the table's files."""
+        return sum(Folder(self.spark, self._location(table, path)).size() for path in self._required(table).paths)
+
+    def read(self, table: Table, partitions: Collection[int | str] | None = None) -> DataFrame:
+        """The rows of a table, or only those of some of its partitions."""
+        self.attach(table)
         rows = self.spark.table(self.catalog_name(table))
         if partitions is not None:
             rows = rows.where(F.col(PARTITION).isin([str(value) for value in partitions]))
@@ -124,7 +140,7 @@ class Warehouse:
     def unused_folders(self, table: Table) -> list[str]:
         """The folders of replaced or abandoned writes, which no longer hold any row of the table."""
         latest = self._required(table)
-        in_use = {path.split("/")[0] for path in (latest.partitions or {}).values()}
+        in_use = {path.split("/")[0] for path in latest.paths}
         earlier = [name for name in self._folder(table).names() if name.isdigit() and name < latest.folder]
         return [self._location(table, name) for name in earlier if name not in in_use]
 

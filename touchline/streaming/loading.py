@@ -9,7 +9,7 @@ from touchline.functions.matches import HAS_BAD_DATE, HAS_BAD_RESULT, UNPLAYED_R
 from touchline.plans import tables
 from touchline.plans.ingest import load_downloads
 from touchline.plans.refresh import CurrentMatches
-from touchline.runtime import broadcast_if_few, concurrently
+from touchline.runtime import broadcast_if_small, concurrently
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.batches import start_batches
 
@@ -37,7 +37,7 @@ def start_match_merge(rows: DataFrame, matches: CurrentMatches, every: str | Non
 
 def with_verdict(rows: DataFrame, leagues: DataFrame) -> DataFrame:
     """Add to each landing row the first reason for setting it aside as ``verdict``, or 'accepted'."""
-    listed = broadcast_if_few(leagues.selectExpr("league_code", "true AS is_listed"), leagues.count())
+    listed = broadcast_if_small(leagues.selectExpr("league_code", "true AS is_listed"), leagues.count())
     verdict = f"""coalesce({UNPLAYED_REASON}, CASE
         WHEN {HAS_BAD_DATE} THEN 'bad_date'
         WHEN {HAS_BAD_RESULT} THEN 'bad_result'

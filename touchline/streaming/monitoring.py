@@ -1,7 +1,5 @@
 """Streams that watch the loads: their volume, their runs, and scores that contradict each other."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +10,9 @@ from touchline.functions.sql import exprs
 from touchline.operators.groups import window
 from touchline.operators.staging import played_rows
 from touchline.plans import tables
-from touchline.plans.refresh import Patch
-from touchline.runtime import broadcast_if_few, checkpoint
-from touchline.sources.warehouse import Table, Warehouse
+from touchline.plans.patch import Patch, upsert
+from touchline.runtime import broadcast_if_small, checkpoint
+from touchline.sources.warehouse import Warehouse
 from touchline.streaming.batches import start_batches
 
 SESSION_GAP_MINUTES = 30
@@ -32,7 +30,7 @@ def start_load_monitor(rows: DataFrame, warehouse: Warehouse, every: str | None
     )
 
     def store(changed: DataFrame, _: str) -> None:
-        _upsert(warehouse, tables.HOURLY_LOADS, checkpoint(changed), ["window_start", "feed"])
+        upsert(warehouse, tables.HOURLY_LOADS, checkpoint(changed), ["window_start", "feed"])
 
     counts = hours.selectExpr("window.start AS window_start", "* EXCEPT (window)")
     return start_batches(counts, warehouse, "load_monitor", store, every, output_mode="update")
@@ -58,7 +56,7 @@ def start_load_sessions(
 
     def store(changed: DataFrame, _: str) -> None:
         changed = checkpoint(changed)
-        _upsert(warehouse, tables.LOAD_SLOTS, changed, ["league_code", "slot"])
+        upsert(warehouse, tables.LOAD_SLOTS, changed, ["league_code", "slot"])
         stored_slots = warehouse.read(tables.LOAD_SLOTS)
         if warehouse.exists(tables.LOAD_SESSIONS):
             patch = Patch(warehouse, tables.LOAD_SESSIONS, changed, ["league_code"])
@@ -80,7 +78,7 @@ def start_score_conflicts(rows: DataFrame, warehouse: Warehouse, every: str | No
     def alert(batch: DataFrame, load_id: str) -> None:
         reported = checkpoint(batch.distinct())
         warehouse.create(tables.REPORTED_SCORES, reported.schema)
-        matches = broadcast_if_few(reported.select("match_id"), reported.count())
+        matches = broadcast_if_small(reported.select("match_id"), reported.count())
         known = warehouse.read(tables.REPORTED_SCORES).join(matches, "match_id", "semi")
         marked = known.selectExpr("*", "false AS is_new").unionByName(reported.selectExpr("*", "true AS is_new"))
         scores = checkpoint(marked.groupBy(*reported.columns).agg(*exprs("bool_and(is_new) AS is_new")))
@@ -91,13 +89,6 @@ def start_score_conflicts(rows: DataFrame, warehouse: Warehouse, every: str | No
     return start_batches(reports, warehouse, "score_conflicts", alert, every)
 
 
-def _upsert(warehouse: Warehouse, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    if warehouse.exists(table):
-        Patch(warehouse, table, rows, key).apply(rows)
-    else:
-        warehouse.replace(table, rows)
-
-
 def _join_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
     in_order = window(["league_code"], ["slot"])
     continues = f"first_loaded_at <= lag(last_loaded_at) OVER ({in_order}) + INTERVAL {gap_minutes} MINUTES"

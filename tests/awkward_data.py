@@ -13,7 +13,7 @@ from touchline.schemas import ODDS_COLUMNS, STATISTIC_COLUMNS
 from touchline.sources.inputs import INPUT_TABLES
 
 TEAMS = ["Alder", "Birch", "Cedar", "Elm", "Fir", "Oak"]
-ODD_TEAMS = [None, "", " ", "Draw", " Alder", "alder", "Aldr", "Birch\t", "Fir ", "Ёлка", "￿", "🌲", "Oak'"]
+ODD_TEAMS = [None, "", " ", "Draw", " Alder", "alder", "Aldr", "Birch\t", "Fir\u00a0", "Ёлка", "\uffff", "🌲", "Oak'"]
 ODD_DATES = [None, "", "31/02/20", "2020-08-01", "1/8/2020", "01/08/20 ", "01/08/20\n", "01/01/0000", "01/01/69"]
 ODD_RESULTS = [None, "", "h", "H ", "X", "H", "A"]
 REFEREES = [None, "", " ", "R One", " R One", "r one", "R Two", "R Three", "TBA", "TBA"]
@@ -128,7 +128,7 @@ def _reloaded(chance: random.Random, row: dict) -> dict:
 
 
 HEADINGS = ["Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "FTR", " AS ", "AvgH", "Referee"]
-ODD_HEADINGS = ["", " ", "fthg", "Home", "HG", "Res", "Avg>2.5", '"Kick, ""Off"""', "NA", "as_", "\tÉTÉ  1 ", "[x]"]
+ODD_HEADINGS = ["", " ", "fthg", "Home", "HG", "Res", "Avg>2.5", '"Kick, ""Off"""', "NA", "as_", "\tÉTÉ  1\u00a0", "[x]"]
 FIELDS = {
     "Date": ["14/08/93", "21/08/1993"],
     "HomeTeam": ["Alder", '"Birch, Old Boys"', "Cedar "],
@@ -150,7 +150,7 @@ def _download(chance: random.Random, file_id: int) -> dict:
         fields = [_mostly(chance, chance.choice(FIELDS.get(name, "0123")), ODD_FIELDS, 0.3) for name in header]
         lines.append(",".join(_mostly(chance, fields, [fields[:2], [*fields, ""], [], ["", "NA"], ['""']], 0.2)))
     ending = chance.choice(["\n", "\r\n"])
-    body = (_mostly(chance, "", ["﻿", "\n"], 0.3) + ending.join(lines) + chance.choice(["", ending])).encode()
+    body = (_mostly(chance, "", ["\ufeff", "\n"], 0.3) + ending.join(lines) + chance.choice(["", ending])).encode()
     damaged = [None, b"", b"<html>\n</html>", body + b'\n1,"cut off', body.replace(b"Fir", b"F\xe9r\xf0\x9f")]
     league = chance.choice(["E0", "E1", "AMA"])
     return {

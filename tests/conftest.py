@@ -44,6 +44,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward_data.write_tables(tmp_path_factory.mktemp("awkward"), awkward_data.tables())
 
 
+@pytest.fixture(params=["awkward_dir", "medium_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

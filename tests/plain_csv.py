@@ -83,7 +83,7 @@ def parse(download: dict, aliases: dict[str, str] | None = None) -> ParsedFile:
         return ParsedFile(download, "missing")
     if download["http_status"] != 200 or download["content"] is None or not address:
         return ParsedFile(download, "failed")
-    rows = split_text(download["content"].decode("utf-8", "replace").removeprefix("﻿"))
+    rows = split_text(download["content"].decode("utf-8", "replace").removeprefix("\ufeff"))
     if not rows:
         return ParsedFile(download, "unreadable" if rows is None else "empty")
 

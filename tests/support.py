@@ -1,11 +1,13 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 from touchline.queries.cross_checks import duckdb_sql
 from touchline.schemas import DOWNLOADS_SCHEMA, LANDING_SCHEMA
 from touchline.sources.inputs import INPUT_TABLES
+from touchline.sources.warehouse import Table, Warehouse
 
 
 def day(number: int) -> datetime:
@@ -88,6 +91,21 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(found) == len(wanted)
 
 
+@contextmanager
+def crash_before_publishing(table: Table) -> Iterator[None]:
+    """Expect the enclosed job to die when it has written a table's files but not yet published them."""
+    publish = Warehouse._publish
+
+    def publish_or_crash(warehouse, written, published):
+        if written == table and published.paths:
+            raise RuntimeError("crashed on purpose")
+        publish(warehouse, written, published)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="crashed on purpose"):
+        patch.setattr(Warehouse, "_publish", publish_or_crash)
+        yield
+
+
 def _same(one, other, tolerance: float) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)

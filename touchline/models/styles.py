@@ -44,14 +44,15 @@ def team_style_clusters(profiles: DataFrame, styles: int = STYLES, seed: int = 0
     """
     points = checkpoint(profiles.groupBy(*AXES).agg(*exprs("count(*) AS weight")))
     distinct = points.count()
-    if distinct == 0:
+    if distinct <= 1:
         return profiles.selectExpr(*TEAM_SEASON, "0 AS style", "0D AS distance")
 
     laid_out = points.repartition(math.ceil(distinct / _PROFILES_PER_TASK), *AXES).sortWithinPartitions(*AXES)
     vectors = checkpoint(laid_out).withColumn("features", array_to_vector(F.array(*AXES)))
     # Drawing without replacement makes every point a centre when there are no more points than styles.
     start = "random" if distinct <= 10 * styles else "k-means||"
-    model = KMeans(k=styles, seed=seed, initMode=start, weightCol="weight", predictionCol="style").fit(vectors)
+    k_means = KMeans(k=min(styles, distinct), seed=seed, initMode=start, initSteps=3, weightCol="weight")
+    model = k_means.setPredictionCol("style").fit(vectors)
 
     grouped = model.transform(vectors).drop("features")
     means = (f"sum(weight * {axis}) / sum(weight) AS mean_{axis}" for axis in AXES)

@@ -116,8 +116,10 @@ def _cumulate_in_ranges(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
     """Cumulate within ranges of the sort order, then add what the earlier ranges of the group hold."""
-    # Range bounds come from a sample. The checkpoint fixes them for both readers and for retried tasks.
-    spread = rows.repartitionByRange(*map(_sort_column, [*group, *order]))
+    # Rows that tie are told apart by the partition they come from, so even exact copies are spread. Range bounds
+    # come from a sample; the checkpoint fixes them for both readers and for retried tasks.
+    tagged = rows.withColumn("_range", F.spark_partition_id())
+    spread = tagged.repartitionByRange(*map(_sort_column, [*group, *order, "_range"]))
     ranges = checkpoint(spread.withColumn("_range", F.spark_partition_id()))
     piece = [*group, "_range"]
     summed = {"row_no": "1", **totals}

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_data
-from touchline.runtime import CHECKPOINT_DIR, MAX_GROUP_ROWS
+from touchline.runtime import CHECKPOINT_DIR, MAX_GROUP_ROWS, MAX_POOL_ROWS
 from touchline.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
@@ -74,6 +74,7 @@ def limit_groups(configure):
 
     def limit(rows: int) -> None:
         configure(MAX_GROUP_ROWS, rows)
+        configure(MAX_POOL_ROWS, rows)
         configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
     return limit

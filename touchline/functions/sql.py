@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,12 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def evaluate_once(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns. Catalyst copies a projection into the filters that follow it, but not a generator."""
+    fields = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def literal(value: str | int | float) -> str:
     """A value as a SQL literal."""
     if isinstance(value, str):

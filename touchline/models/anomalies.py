@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numbers import both_sides
 from touchline.functions.odds import are_prices, booksum
-from touchline.functions.sql import exprs, literal, literals
+from touchline.functions.sql import evaluate_once, exprs, literal
 from touchline.runtime import broadcast_if_small, checkpoint
 
 ERA_YEARS = 5
@@ -71,66 +71,66 @@ READINGS = {
 _SHOWN = ("match_id", "league_code", "season_code", "match_date", "home_team", "away_team")
 _CONTEXT = ["league_code", "era"]
 
+# What a least-squares line needs to know of its points. Sums add up, so leagues can be pooled afterwards.
+_SUMS = {"n": "1D", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
+
 
 def unusual_matches(matches: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The staged matches whose ``score`` exceeds ``threshold``, with the reading that is furthest off.
 
     The score is in standard deviations of what chance gives. ``era`` is a first year, or 0 for undated matches.
     """
-    pairs = ", ".join(f"struct({value} AS value, {given or '0D'} AS given)" for value, given in READINGS.values())
-    era = f"coalesce(year(match_date) - year(match_date) % {ERA_YEARS}, 0)"
-    rows = checkpoint(matches.selectExpr(*_SHOWN, f"{era} AS era", f"array({pairs}) AS readings"))
+    points = ", ".join(f"struct({given or '0D'} AS x, {value} AS y)" for value, given in READINGS.values())
+    era = f"coalesce(int(year(match_date) DIV {ERA_YEARS}) * {ERA_YEARS}, 0)"
+    rows = checkpoint(matches.selectExpr(*_SHOWN, f"{era} AS era", f"array({points}) AS points"))
+
+    rough = _one_per_reading(rows.join(_learn_norms(_one_per_reading(rows)), _CONTEXT))
+    norms = _learn_norms(rough, is_usable=f"abs({_deviation('reading_no')}) <= {_FAR_OFF}")
 
-    is_near = f"(reading, deviation) -> if(abs(deviation) <= {_FAR_OFF}, reading, NULL)"
-    ordinary = _with_deviations(rows, _learn_norms(rows)).selectExpr(
-        *_CONTEXT, f"zip_with(readings, deviations, {is_near}) AS readings"
+    deviations = rows.join(norms, _CONTEXT).selectExpr(
+        *_SHOWN, "era", *(f"{_deviation(number)} AS {name}" for number, name in enumerate(READINGS))
     )
-    judged = _with_deviations(rows, _learn_norms(ordinary)).selectExpr(
-        *_SHOWN,
-        "era",
-        "size(array_compact(deviations)) AS readings",
-        "aggregate(array_compact(deviations), 0D, (total, deviation) -> total + deviation * deviation) AS squares",
-        "array_max(transform(deviations, (deviation, i) -> struct(abs(deviation), i, deviation))) AS worst",
+    findings = (f"struct(abs({name}) AS size, '{name}' AS reason, {name} AS deviation)" for name in READINGS)
+    judged = deviations.selectExpr(
+        "*",
+        " + ".join(f"int({name} IS NOT NULL)" for name in READINGS) + " AS readings",
+        " + ".join(f"coalesce({name} * {name}, 0)" for name in READINGS) + " AS squares",
     )
     # The cube root of a chi-squared sum's mean is close to normal (Wilson and Hilferty, 1931).
     variance = "try_divide(2, 9 * readings)"
-    return judged.selectExpr(
-        *_SHOWN,
-        "era",
-        "readings",
-        f"(cbrt(try_divide(squares, readings)) - 1 + {variance}) / sqrt({variance}) AS score",
-        f"get(array({literals(READINGS)}), worst.i) AS main_reason",
-        "worst.deviation AS main_deviation",
-    ).where(f"score > {literal(threshold)}")
+    score = f"(cbrt(try_divide(squares, readings)) - 1 + {variance}) / sqrt({variance})"
+    return (
+        evaluate_once(judged, score=score)
+        .where(f"score > {literal(threshold)}")
+        .selectExpr("*", f"greatest({', '.join(findings)}) AS worst")
+        .selectExpr(*_SHOWN, "era", "readings", "score", "worst.reason AS main_reason", "worst.deviation AS main_deviation")
+    )
 
 
-def _learn_norms(rows: DataFrame) -> DataFrame:
-    """Per league and era, the line and spread of each reading, in order."""
-    single = rows.selectExpr(*_CONTEXT, "posexplode(readings) AS (reading_no, reading)")
-    moments = (f"regr_{name}(reading.value, reading.given) AS {name}" for name in ("count", "avgx", "avgy", "sxx", "sxy", "syy"))
-    slope = "if(sxx > 1e-9, sxy / sxx, 0)"
-    spread = f"sqrt(greatest(try_divide(syy - {slope} * sxy, count - 2), {literal(_LEAST_SPREAD**2)}))"
-    line = f"struct(avgy - {slope} * avgx AS intercept, {slope} AS slope, {spread} AS spread)"
-
-    local = checkpoint(single.groupBy(*_CONTEXT, "reading_no").agg(*exprs(*moments)))
-    pooled = local.where("count > 0").groupBy("reading_no").agg(*exprs(*_pooled_moments()))
-    fallback = F.broadcast(pooled.selectExpr("reading_no", f"{line} AS general"))
-    chosen = local.join(fallback, "reading_no", "left").selectExpr("*", f"if(count >= {MIN_READINGS}, {line}, general) AS norm")
-    norms = checkpoint(chosen.groupBy(*_CONTEXT).agg(*exprs("sort_array(collect_list(struct(reading_no, norm))).norm AS norms")))
-    return broadcast_if_small(norms, norms.count(), row_bytes=64 * len(READINGS))
+def _one_per_reading(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "posexplode(points) AS (reading_no, point)").selectExpr("*", "point.*")
 
 
-def _pooled_moments() -> list[str]:
-    """The regression moments of many groups taken together, from each group's own."""
-    means = [f"sum(count * avg{axis}) / sum(count) AS avg{axis}" for axis in "xy"]
-    products = [
-        f"sum(s{a}{b} + count * avg{a} * avg{b}) - sum(count * avg{a}) * sum(count * avg{b}) / sum(count) AS s{a}{b}"
-        for a, b in ("xx", "xy", "yy")
-    ]
-    return ["sum(count) AS count", *means, *products]
+def _deviation(reading_no: int | str) -> str:
+    """How many spreads a reading lies from its line; null for a reading that the match lacks."""
+    point, norm = f"points[{reading_no}]", f"norms[{reading_no}]"
+    return f"({point}.y - {norm}.intercept - {norm}.slope * {point}.x) / {norm}.spread"
 
 
-def _with_deviations(rows: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add how many spreads each reading lies from its line; null for a reading that the match lacks."""
-    deviation = "(reading.value - norm.intercept - norm.slope * reading.given) / norm.spread"
-    return rows.join(norms, _CONTEXT).selectExpr("*", f"zip_with(readings, norms, (reading, norm) -> {deviation}) AS deviations")
+def _learn_norms(readings: DataFrame, is_usable: str = "x + y IS NOT NULL") -> DataFrame:
+    """Per league and era, the line and spread of each reading, in order."""
+    marked = readings.selectExpr(*_CONTEXT, "reading_no", "x", "y", f"{is_usable} AS is_usable")
+    sums = (f"sum({term}) FILTER (WHERE is_usable) AS {name}" for name, term in _SUMS.items())
+    local = checkpoint(marked.groupBy(*_CONTEXT, "reading_no").agg(*exprs(*sums)))
+    pooled = local.groupBy("reading_no").agg(*exprs(*(f"sum({name}) AS {name}" for name in _SUMS)))
+
+    slope = "if(xx - x * x / n > 1e-9 * n, (xy - x * y / n) / (xx - x * x / n), 0)"
+    unexplained = f"yy - y * y / n - {slope} * (xy - x * y / n)"
+    spread = f"sqrt(greatest(({unexplained}) / greatest(n - 2, 1), {literal(_LEAST_SPREAD**2)}))"
+    line = f"struct((y - {slope} * x) / n AS intercept, {slope} AS slope, {spread} AS spread)"
+
+    general = F.broadcast(pooled.selectExpr("reading_no", f"{line} AS general"))
+    chosen = local.join(general, "reading_no").selectExpr("*", f"if(n >= {MIN_READINGS}, {line}, general) AS norm")
+    in_order = "sort_array(collect_list(struct(reading_no, norm))).norm AS norms"
+    norms = checkpoint(chosen.groupBy(*_CONTEXT).agg(*exprs(in_order)))
+    return broadcast_if_small(norms, norms.count(), row_bytes=64 * len(READINGS))

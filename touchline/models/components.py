@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.functions.sql import exprs
-from touchline.models.pools import number_nodes
-from touchline.runtime import checkpoint, max_group_rows
+from touchline.runtime import checkpoint, max_pool_rows
 
 
 def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFrame:
@@ -23,11 +22,17 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
     A component is named after an arbitrary member. ``near`` names columns in which the edges of one component
     tend to agree; they only save passes. Pass stored or checkpointed edges.
     """
-    return checkpoint(_contract(edges, near, pass_no=0))
+    return _contract(edges, near, pass_no=0)
+
+
+def number_nodes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct names in two columns, and both columns as indexes into them."""
+    encoded = pa.concat_arrays(left.chunks + right.chunks).dictionary_encode()
+    return encoded.dictionary, *np.split(encoded.indices.to_numpy(), 2)
 
 
 def _contract(edges: DataFrame, near: Sequence[str], pass_no: int) -> DataFrame:
-    limit = max_group_rows(edges.sparkSession)
+    limit = max_pool_rows(edges.sparkSession)
 
     def merge_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = []
@@ -48,9 +53,10 @@ def _contract(edges: DataFrame, near: Sequence[str], pass_no: int) -> DataFrame:
     ties = merged.join(parents, "node").where("root != parent").selectExpr("parent AS a", "root AS b")
     ties = checkpoint(ties.distinct())
     if ties.isEmpty():
-        return parents.withColumnRenamed("parent", "component")
+        return checkpoint(parents.withColumnRenamed("parent", "component"))
     above = _contract(ties, (), pass_no + 1).withColumnRenamed("node", "parent")
-    return parents.join(above, "parent", "left").selectExpr("node", "coalesce(component, parent) AS component")
+    labelled = parents.join(above, "parent", "left")
+    return checkpoint(labelled.selectExpr("node", "coalesce(component, parent) AS component"))
 
 
 def _merge(edges: pa.Table) -> pa.RecordBatch:

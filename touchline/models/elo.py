@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.matches import is_result_code
 from touchline.functions.sql import compound_key, exprs, literal
-from touchline.models.components import connected_components
-from touchline.models.pools import number_nodes, solve_pools
-from touchline.operators.groups import split_by_size
+from touchline.models.components import number_nodes
+from touchline.models.pools import pool_by_component, solve_pools, split_large_pools
+from touchline.operators.staging import VENUES
 from touchline.runtime import checkpoint
 
 START_RATING = 1500.0
@@ -39,17 +39,16 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     )
     keyed = games.selectExpr(
         "league_code AS pool",
-        *(f"{compound_key('league_code', f'{side}_team')} AS {side}" for side in ("home", "away")),
+        *(f"{compound_key('league_code', f'{side}_team')} AS {side}" for side in VENUES),
         "day",
         "score",
     )
-    small, large = split_by_size(keyed, ["pool"])
-    at_start = (f"{literal(START_RATING)} AS {side}_rating" for side in ("home", "away"))
-    ratings = _replay_in_tasks(small.selectExpr("*", *at_start))
+    small, large = split_large_pools(keyed, VENUES)
+    start = literal(START_RATING)
+    ratings = _replay_in_tasks(small.selectExpr("*", *(f"{start} AS {side}_rating" for side in VENUES)))
     if large is not None:
-        entrants = large.selectExpr("explode(array(home, away)) AS node").distinct()
-        unrated = entrants.selectExpr("node", f"{literal(START_RATING)} AS rating", f"{literal(START_RATING)} AS peak")
-        ratings = ratings.unionByName(_replay_in_stretches(checkpoint(large.drop("pool")), checkpoint(unrated)))
+        entrants = large.selectExpr("explode(array(home, away)) AS node", f"{start} AS rating", f"{start} AS peak")
+        ratings = ratings.unionByName(_replay_in_stretches(large, checkpoint(entrants.distinct())))
 
     sides = games.selectExpr("league_code", "explode(array(home_team, away_team)) AS team")
     teams = sides.groupBy("league_code", "team").agg(*exprs("count(*) AS matches"))
@@ -58,27 +57,25 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
 
 
 def _replay_in_stretches(games: DataFrame, ratings: DataFrame) -> DataFrame:
-    """``ratings`` after all of ``games``, however many those are."""
+    """``ratings`` after ``games`` that hang together too much to be replayed in tasks as they are."""
     first, last = games.selectExpr("min(day)", "max(day)").first()
-    if first is None:
-        return ratings
     if first == last:
         return _updated(ratings, _play_one_date(_with_ratings(games, ratings)))
 
-    groups = connected_components(games.selectExpr("home AS a", "away AS b"))
-    pooled = checkpoint(games.join(groups.toDF("home", "pool"), "home"))
-    small, large = split_by_size(pooled, ["pool"])
-    ratings = _updated(ratings, _replay_in_tasks(_with_ratings(small, ratings)))
-    if large is not None:
-        days = (last - first) // _STRETCHES + 1
-        for start in range(first, last + 1, days):
-            stretch = large.where(f"day >= {start} AND day < {start + days}").drop("pool")
-            ratings = _replay_in_stretches(checkpoint(stretch), ratings)
+    days = (last - first) // _STRETCHES + 1
+    for start in range(first, last + 1, days):
+        stretch = games.where(f"day >= {start} AND day < {start + days}")
+        if stretch.isEmpty():
+            continue
+        small, large = pool_by_component(stretch, VENUES)
+        ratings = _updated(ratings, _replay_in_tasks(_with_ratings(small, ratings)))
+        if large is not None:
+            ratings = _replay_in_stretches(large, ratings)
     return ratings
 
 
 def _with_ratings(games: DataFrame, ratings: DataFrame) -> DataFrame:
-    for side in ("home", "away"):
+    for side in VENUES:
         games = games.join(ratings.selectExpr(f"node AS {side}", f"rating AS {side}_rating"), side)
     return games
 

@@ -50,7 +50,7 @@ def predict_match_goals(sides: DataFrame, cut_off: date = CUT_OFF) -> Forecast:
     usual_rate = f"greatest({mean_goals}, {literal(_LEAST_RATE)})"
 
     rate = f"(sum(goals) + {_PRIOR_MATCHES} * {usual_rate}) / (sum(weight) + {_PRIOR_MATCHES}) AS rate"
-    rates = pairings.groupBy("league_code", "venue").agg(*exprs(rate))
+    rates = checkpoint(pairings.groupBy("league_code", "venue").agg(*exprs(rate)))
     attacks, defences = _fit_strengths(checkpoint(pairings.join(rates, ["league_code", "venue"])))
 
     expected = f"coalesce(rate, {usual_rate}) * coalesce(attack, 1) * coalesce(defence, 1)"

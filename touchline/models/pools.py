@@ -4,24 +4,41 @@ A ``pool`` is a set of rows that can be solved without any others: a league, a s
 teams. Iterating on such a pool in NumPy takes microseconds a step, where a Spark job takes a shuffle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from touchline.runtime import max_group_rows
+from touchline.models.components import connected_components
+from touchline.operators.groups import split_by_size
+from touchline.runtime import checkpoint, max_group_rows, max_pool_rows
 
 
-def solve_pools(rows: DataFrame, solve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``solve`` to packs of whole pools. The caller has made sure that each pool fits one task."""
-    spark = rows.sparkSession
-    packs = max(spark.sparkContext.defaultParallelism, 2 * rows.count() // max_group_rows(spark))
-    packed = rows.selectExpr("* EXCEPT (pool)", f"pmod(xxhash64(pool), {packs}) AS pack")
-    return packed.repartition(packs, "pack").groupBy("pack").applyInArrow(solve, schema)
+def pool_by_component(
+    links: DataFrame, ends: tuple[str, str], near: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame | None]:
+    """Pool checkpointed links between the nodes in two columns by connected component.
+
+    Returns the links whose ``pool`` fits one task, and all others or None.
+    """
+    components = connected_components(links.selectExpr(f"{ends[0]} AS a", f"{ends[1]} AS b", *near), near)
+    pooled = checkpoint(links.drop(*near).join(components.toDF(ends[0], "pool"), ends[0]))
+    fitting, others = split_by_size(pooled, ["pool"], max_pool_rows(links.sparkSession))
+    return fitting, None if others is None else checkpoint(others.drop("pool"))
+
 
+def split_large_pools(links: DataFrame, ends: tuple[str, str]) -> tuple[DataFrame, DataFrame | None]:
+    """Like ``pool_by_component`` for links that have a ``pool`` already: only large pools are taken apart."""
+    small, large = split_by_size(links, ["pool"])
+    if large is None:
+        return small, None
+    fitting, others = pool_by_component(checkpoint(large.drop("pool")), ends)
+    return small.unionByName(fitting), others
 
-def number_nodes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct names in two columns, and both columns as indexes into them."""
-    encoded = pa.concat_arrays(left.chunks + right.chunks).dictionary_encode()
-    return encoded.dictionary, *np.split(encoded.indices.to_numpy(), 2)
+
+def solve_pools(rows: DataFrame, solve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``solve`` to evenly sized packs of whole pools, each of which is known to fit one task."""
+    spark = rows.sparkSession
+    packs = max(spark.sparkContext.defaultParallelism, rows.count() // max_group_rows(spark))
+    packed = rows.selectExpr("* EXCEPT (pool)", f"int(pmod(xxhash64(pool), {packs})) AS pack")
+    return packed.repartitionById(packs, "pack").groupBy("pack").applyInArrow(solve, schema)

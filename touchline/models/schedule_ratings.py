@@ -2,8 +2,8 @@
 
 Each team has one equation: (2 + matches) * rating - its opponents' ratings = 1 + (wins - losses) / 2. The system
 is sparse, symmetric and positive definite, so it is solved by conjugate gradients, scaled by the diagonal: inside
-a task for a season that fits one, and with a join per step for a larger one. Every diagonal exceeds the rest of
-its row by 2, so no rating is further from the exact solution than half the largest residual.
+a task for a season or a connected part of one that fits, and with a join per step otherwise. Every diagonal exceeds
+the rest of its row by 2, so no rating is further from the exact solution than half the largest residual.
 """
 
 import numpy as np
@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.functions.sql import compound_key, exprs, literal
-from touchline.models.pools import number_nodes, solve_pools
-from touchline.operators.groups import split_by_size
+from touchline.models.components import number_nodes
+from touchline.models.pools import solve_pools, split_large_pools
 from touchline.operators.seasons import team_records
 from touchline.runtime import checkpoint
 from touchline.schemas import LEAGUE_SEASON, TEAM_SEASON
@@ -36,10 +36,10 @@ def schedule_adjusted_ratings(sides: DataFrame) -> DataFrame:
         "played",
         "(wins - losses) / 2 AS surplus",
     )
-    small, large = split_by_size(terms, ["pool"])
+    small, large = split_large_pools(terms, ("node", "other"))
     leads = solve_pools(small, _solve_in_task, "node string, lead double")
     if large is not None:
-        leads = leads.unionByName(_solve_with_joins(checkpoint(large.drop("pool"))))
+        leads = leads.unionByName(_solve_with_joins(large))
 
     teams = pairings.groupBy(*TEAM_SEASON).agg(*exprs("sum(played) AS matches", "sum(wins) AS wins", "sum(losses) AS losses"))
     rated = teams.selectExpr("*", f"{_NODE} AS node").join(leads, "node")

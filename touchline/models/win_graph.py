@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.functions.sql import exprs, literal
-from touchline.models.components import connected_components
-from touchline.models.pools import number_nodes, solve_pools
-from touchline.operators.groups import split_by_size
+from touchline.models.components import number_nodes
+from touchline.models.pools import pool_by_component, solve_pools
+from touchline.operators.groups import with_group_measures
 from touchline.runtime import checkpoint
 
 DAMPING = 0.85
@@ -34,9 +34,7 @@ def win_graph_rank(sides: DataFrame) -> DataFrame:
     pairings = checkpoint(sides.groupBy("team", "opponent").agg(*counts))
     links = pairings.where("losses > 0").selectExpr("team AS loser", "opponent AS winner", "losses", "league")
 
-    groups = connected_components(links.selectExpr("loser AS a", "winner AS b", "league"), near=["league"])
-    pooled = checkpoint(links.drop("league").join(groups.toDF("loser", "pool"), "loser"))
-    small, large = split_by_size(pooled, ["pool"])
+    small, large = pool_by_component(links, ("loser", "winner"), near=["league"])
     weights = solve_pools(small, _iterate_in_task, "team string, weight double")
     if large is not None:
         weights = weights.unionByName(_iterate_with_joins(large))
@@ -58,9 +56,9 @@ def _iterate_in_task(links: pa.Table) -> pa.Table:
 
 
 def _iterate_with_joins(links: DataFrame) -> DataFrame:
-    totals = links.groupBy("loser").agg(*exprs("sum(losses) AS all_losses"))
+    totalled = with_group_measures(links, ["loser"], "sum(losses) AS all_losses")
     share = f"{literal(DAMPING)} * losses / all_losses AS share"
-    shares = checkpoint(links.join(totals, "loser").selectExpr("loser AS team", "winner", share))
+    shares = checkpoint(totalled.selectExpr("loser AS team", "winner", share))
     base = checkpoint(links.selectExpr("explode(array(loser, winner)) AS team", "1D AS weight").distinct())
 
     def step(weights: DataFrame) -> DataFrame:

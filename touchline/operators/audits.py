@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.calendar import ALL_SEASONS
 from touchline.functions.matches import IS_PLAYED, UNPLAYED_REASON, is_result_code
 from touchline.functions.sql import exprs
-from touchline.operators.groups import window, window_by_group
+from touchline.operators.groups import window, window_by_group, with_group_measures
 from touchline.operators.staging import MATCH_STATISTICS, VENUES, WHOLE_ROW, latest_first, played_rows
 from touchline.runtime import checkpoint
 from touchline.schemas import LANDING_COLUMNS, LEAGUE_SEASON, TEAM_SEASON
@@ -68,8 +68,8 @@ def near_duplicate_matches(matches: DataFrame) -> DataFrame:
             "timestampdiff(MICROSECOND, loaded_at, TIMESTAMP_NTZ '1970-01-01') AS age",
         )
     )
-    repeated = copies.groupBy(*fixture).agg(*exprs("count(*) AS copies", "min(struct(age, match_id, score)) AS keep"))
-    return copies.join(repeated.where("copies > 1"), fixture).selectExpr(
+    measures = ("count(*) AS copies", "min(struct(age, match_id, score)) AS keep")
+    return with_group_measures(copies, fixture, *measures, having="copies > 1").selectExpr(
         "match_id",
         "league_code",
         "match_date",
@@ -97,7 +97,8 @@ def season_overlaps(landing: DataFrame) -> DataFrame:
 def score_consistency(matches: DataFrame) -> DataFrame:
     """One row per staged match and ``problem`` in which its scores, results and statistics disagree."""
     problems = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in SCORE_PROBLEMS.items())
-    return matches.selectExpr("match_id", f"explode(array_compact(array({problems}))) AS problem", *LEAGUE_SEASON)
+    tested = matches.selectExpr("match_id", f"explode(array({problems})) AS problem", *LEAGUE_SEASON)
+    return tested.where("problem IS NOT NULL")
 
 
 def fixture_completeness(matches: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.matches import RESULT_CODES, is_result_code
 from touchline.functions.odds import are_prices, booksum, implied_chance
-from touchline.functions.sql import exprs, literal
+from touchline.functions.sql import evaluate_once, exprs, literal
 from touchline.operators.groups import split_by_size, top_rows, window_by_group
 from touchline.operators.sides import POINTS_FOR_DRAW, POINTS_FOR_WIN
 from touchline.runtime import checkpoint
@@ -94,15 +94,16 @@ def arbitrage_matches(rows: DataFrame) -> DataFrame:
         names = (f"WHEN {offered(bookmaker, outcome)} THEN '{bookmaker}'" for bookmaker in sorted(BOOKMAKERS))
         return f"CASE best_{outcome} {' '.join(names)} END AS {outcome}_bookmaker"
 
-    best = [f"best_{outcome}" for outcome in _OUTCOMES]
+    best = {
+        f"best_{outcome}": f"greatest({', '.join(offered(bookmaker, outcome) for bookmaker in BOOKMAKERS)})"
+        for outcome in _OUTCOMES
+    }
     quoted = rows.selectExpr("*", *(f"{are_prices(*odds)} AS {name}_quotes" for name, odds in _ODDS_OF.items()))
-    priced = quoted.selectExpr(
-        "*",
-        *(f"greatest({', '.join(offered(name, outcome) for name in BOOKMAKERS)}) AS best_{outcome}" for outcome in _OUTCOMES),
+    return (
+        evaluate_once(quoted, **best)
+        .selectExpr("match_id", "league_code", *best, *map(first_to_offer, _OUTCOMES), f"{booksum(*best)} AS booksum")
+        .where(f"booksum < {literal(ARBITRAGE_BOOKSUM)}")
     )
-    return priced.selectExpr(
-        "match_id", "league_code", *best, *map(first_to_offer, _OUTCOMES), f"{booksum(*best)} AS booksum"
-    ).where(f"booksum < {literal(ARBITRAGE_BOOKSUM)}")
 
 
 def odds_calibration(matches: DataFrame) -> DataFrame:

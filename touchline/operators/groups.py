@@ -32,12 +32,23 @@ def keep_first(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> D
     return top_rows(rows, group, order, 1, "_rank").drop("_rank")
 
 
-def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit one task, and those of the others, or None if all groups fit.
+def with_group_measures(rows: DataFrame, group: Sequence[str], *measures: str, having: str = "true") -> DataFrame:
+    """Add aggregates of its own group to each row, keeping the groups for which ``having`` holds.
+
+    Pass stored or checkpointed rows. The aggregates are checkpointed too: only when both sides of a join come
+    straight from a shuffle can Spark split a hot key over several tasks.
+    """
+    return rows.join(checkpoint(rows.groupBy(*group).agg(*exprs(*measures)).where(having)), list(group))
+
+
+def split_by_size(
+    rows: DataFrame, group: Sequence[str], limit: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``limit`` rows, and those of the others, or None if there are none.
 
     The groups are counted at once, so pass stored or checkpointed rows. Group columns must not be null.
     """
-    limit = max_group_rows(rows.sparkSession)
+    limit = limit or max_group_rows(rows.sparkSession)
     oversized = rows.groupBy(*group).count().where(f"count > {limit}").drop("count")
     if oversized.isEmpty():
         return rows, None

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.calendar import ALL_SEASONS
 from touchline.functions.json_text import json_members, member_as_written
 from touchline.functions.sql import exprs
-from touchline.operators.groups import window, window_by_group
+from touchline.operators.groups import window, window_by_group, with_group_measures
 from touchline.operators.seasons import team_records
 from touchline.operators.sides import team_matches
 from touchline.operators.staging import clean_matches, latest_rows
@@ -37,7 +37,7 @@ def head_to_head_tiebreak(sides: DataFrame) -> DataFrame:
     """
     pairings = checkpoint(team_records(sides, [*TEAM_SEASON, "opponent"]).select(*TEAM_SEASON, "opponent", *_TOTALS))
     records = pairings.groupBy(*TEAM_SEASON).agg(*exprs(*_sums(*_TOTALS)))
-    table = rank_teams(records).select(*TEAM_SEASON, "total_points", "position")
+    table = checkpoint(rank_teams(records).select(*TEAM_SEASON, "total_points", "position"))
 
     on_points = [*LEAGUE_SEASON, "total_points"]
     among_level = (
@@ -47,8 +47,8 @@ def head_to_head_tiebreak(sides: DataFrame) -> DataFrame:
         .join(table.withColumnRenamed("team", "opponent"), [*on_points, "opponent"], "semi")
     )
     mini = among_level.groupBy(*TEAM_SEASON).agg(*exprs(*_sums("points", "goal_difference")))
-    ties = table.groupBy(*on_points).agg(*exprs("count(*) AS tied_teams"))
-    compared = table.join(ties, on_points).join(mini, list(TEAM_SEASON), "left").selectExpr(
+    with_ties = with_group_measures(table, on_points, "count(*) AS tied_teams")
+    compared = with_ties.join(mini, list(TEAM_SEASON), "left").selectExpr(
         *table.columns,
         "tied_teams",
         "coalesce(points, 0) AS mini_points",

@@ -10,6 +10,7 @@ from touchline.operators.sketches import estimate_counts
 from touchline.operators.staging import latest_rows
 from touchline.plans import maintenance
 from touchline.queries.shared import read_updates
+from touchline.runtime import checkpoint, concurrently
 from touchline.schemas import LEAGUE_SEASON
 from touchline.sources.inputs import RAW_MATCHES
 from touchline.sources.warehouse import Warehouse
@@ -52,8 +53,13 @@ def backfill_over_under_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     The filled columns could tip a tie between two rows of one load, so the winning rows are chosen from the source.
     """
     landing = RAW_MATCHES.read(spark, data_dir)
-    maintenance.backfill_over_under(Warehouse.scratch(spark), landing)
-    return with_over_under_odds(latest_rows(landing)).select("match_id", *LEAGUE_SEASON, "bts_over_2_5", "bts_under_2_5")
+    filled = with_over_under_odds(latest_rows(landing))
+    _, odds = concurrently(
+        spark,
+        lambda: maintenance.backfill_over_under(Warehouse.scratch(spark), landing),
+        lambda: checkpoint(filled.select("match_id", *LEAGUE_SEASON, "bts_over_2_5", "bts_under_2_5")),
+    )
+    return odds
 
 
 def approx_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from touchline.operators import referees, rivalries, seasons, standings
 from touchline.operators.staging import FULL_TIME, ODDS, STATISTICS
 from touchline.plans import build, tables
 from touchline.plans.ingest import append_landing_rows
-from touchline.queries.shared import read_matches, read_sides, read_updates
+from touchline.queries.shared import read_sides, read_updates
 from touchline.runtime import checkpoint
 from touchline.sources.inputs import LEAGUES, MATCH_FILES, RAW_MATCHES
 from touchline.sources.warehouse import Warehouse
@@ -18,9 +18,8 @@ _REBUILT = (tables.TEAM_MATCHES, tables.TEAM_SEASONS, tables.LEAGUE_TABLES, tabl
 
 
 def stage_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean row per played match, published as the session's view ``stage_matches``."""
-    read_matches(spark, data_dir, ODDS).createOrReplaceTempView(tables.STAGE_MATCHES.name)
-    return spark.table(tables.STAGE_MATCHES.name)
+    """One clean row per played match, published as the staging view over the landed rows."""
+    return build.publish_staging_view(_warehouse_over_landed_rows(spark, data_dir))
 
 
 def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def referee_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every layer from the landed rows, and describe the seven datasets as published."""
-    warehouse = _warehouse_with_history(spark, data_dir)
+    warehouse = _warehouse_over_landed_rows(spark, data_dir)
     build.build_all(warehouse, LEAGUES.read(spark, data_dir))
     return build.describe_datasets(build.published_datasets(warehouse))
 
@@ -64,7 +63,8 @@ def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each table's size at the three moments, and its final control total.
     """
-    warehouse = _warehouse_with_history(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    append_landing_rows(warehouse, RAW_MATCHES.read(spark, data_dir))
     build.build_all(warehouse)
     before = _table_sizes(warehouse, "rows_before")
 
@@ -87,9 +87,9 @@ def run_files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.LEAGUE_TABLES)
 
 
-def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
+def _warehouse_over_landed_rows(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    append_landing_rows(warehouse, RAW_MATCHES.read(spark, data_dir))
+    warehouse.adopt(tables.LANDING, RAW_MATCHES.path(data_dir), RAW_MATCHES.schema)
     return warehouse
 
 

@@ -14,7 +14,7 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.touchline.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 1_000_000
+MAX_POOL_ROWS = "spark.touchline.maxPoolRows"
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -47,8 +47,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task may be given; larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    """The size above which a group is split over several tasks, so that it holds up no stage."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
+
+
+def max_pool_rows(spark: SparkSession) -> int:
+    """The most rows of one connected problem that a task solves in memory. Beyond it, each step is a shuffle."""
+    return int(spark.conf.get(MAX_POOL_ROWS, "2000000"))
 
 
 def broadcast_if_small(rows: DataFrame, count: int, row_bytes: int = 128) -> DataFrame:

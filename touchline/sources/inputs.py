@@ -16,9 +16,13 @@ class InputTable:
     name: str
     schema: StructType
 
+    def path(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Scan the table. Declaring the schema saves the job that would infer it."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Stream the table's files where they lie, and those that are added to it later."""

@@ -13,7 +13,7 @@ from touchline.functions.calendar import ALL_SEASONS
 from touchline.functions.csv_text import decode_text, field_text, has_value, split_fields, split_records
 from touchline.functions.json_text import json_string, json_value
 from touchline.functions.numbers import parse_double, parse_int
-from touchline.functions.sql import exprs, literals
+from touchline.functions.sql import evaluate_once, exprs, literals
 from touchline.schemas import FILE_COLUMNS
 from touchline.sources.headers import apply_aliases, normalize_headers
 from touchline.sources.manifest import EXTRA_FOLDER
@@ -127,8 +127,7 @@ def loaded_headers(downloads: DataFrame) -> DataFrame:
     Only records up to the first such one are split into fields.
     """
     is_kept = f"exists(array({split_fields('record')}), fields -> {_IS_KEPT})"
-    named = _split_files(downloads).where("fault IS NULL")
-    named = _evaluate_once(named, normalize_headers("header"), "names")
+    named = evaluate_once(_split_files(downloads).where("fault IS NULL"), names=normalize_headers("header"))
     loaded = named.where(f"exists(slice(records, 2, size(records)), record -> {is_kept})")
     return loaded.select(*_FILE, "header", "names")
 
@@ -163,18 +162,13 @@ def unparsable_numbers(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _evaluate_once(rows: DataFrame, expression: str, name: str) -> DataFrame:
-    """Add a costly column. Unlike a projection, a generator is not copied into the filters that follow."""
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
-
-
 def _split_files(downloads: DataFrame) -> DataFrame:
     """One row per download with its ``records``, the fields of its ``header``, and its ``fault`` if any."""
     fetch_fault = """CASE WHEN http_status = 404 THEN 'missing'
         WHEN NOT http_status <=> 200 OR content IS NULL OR league_code IS NULL THEN 'failed' END"""
     fetched = tag_lineage(downloads).selectExpr("*", f"{fetch_fault} AS fault")
     records = f"CASE WHEN fault IS NULL THEN {split_records(decode_text('content'))} END"
-    return _evaluate_once(fetched, records, "records").selectExpr(
+    return evaluate_once(fetched, records=records).selectExpr(
         *_FILE,
         "coalesce(fault, if(records IS NULL, 'unreadable', NULL)) AS fault",
         f"{split_fields('get(records, 0)')} AS header",

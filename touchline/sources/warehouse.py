@@ -41,11 +41,12 @@ class Table:
 
 @dataclass(frozen=True)
 class _Published:
-    """A completed write: its folder, the table's columns and, if it has partitions, where each one lies."""
+    """A completed write: its folder, the table's columns, and where its partitions or adopted files lie."""
 
     folder: str
     columns: str
-    partitions: dict[str, str] | None
+    partitions: dict[str, str] | None = None
+    adopted: str | None = None
 
     @property
     def paths(self) -> list[str]:
@@ -106,6 +107,11 @@ class Warehouse:
         if not self.exists(table):
             self._publish(table, _Published(self._next_folder(table), _columns(schema), {}))
 
+    def adopt(self, table: Table, path: str, schema: StructType) -> None:
+        """Make Parquet data that is kept elsewhere the contents of a table, without copying it."""
+        location = Folder(self.spark, path).uri
+        self._publish(table, _Published(self._next_folder(table), _columns(schema), adopted=location))
+
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows as one load, whole or not at all. A ``load_id`` that the table already has is skipped."""
         loads = self._partitions_to_extend(table, rows) if self.exists(table) else {}
@@ -122,7 +128,7 @@ class Warehouse:
         else:
             folder = self._next_folder(table)
             rows.write.parquet(self._location(table, folder))
-            self._publish(table, _Published(folder, _columns(rows.schema), None))
+            self._publish(table, _Published(folder, _columns(rows.schema)))
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[int]) -> None:
@@ -205,7 +211,7 @@ class Warehouse:
         self._create_layer(table.layer)
         draft = self.catalog_name(Table(table.layer, f"{table.name}_{uuid.uuid4().hex[:8]}"))
         if published.partitions is None:
-            layout = f"LOCATION {literal(self._location(table, published.folder))}"
+            layout = f"LOCATION {literal(published.adopted or self._location(table, published.folder))}"
         else:
             layout = f"PARTITIONED BY ({PARTITION} STRING) LOCATION {literal(self._location(table))}"
         self.spark.sql(f"CREATE TABLE {draft} ({published.columns}) USING parquet {layout}")

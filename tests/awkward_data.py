@@ -128,7 +128,7 @@ def _reloaded(chance: random.Random, row: dict) -> dict:
 
 
 HEADINGS = ["Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "FTR", " AS ", "AvgH", "Referee"]
-ODD_HEADINGS = ["", " ", "fthg", "Home", "HG", "Res", "Avg>2.5", '"Kick, ""Off"""', "NA", "as_", "\tÉTÉ  1\u00a0", "[x]"]
+ODD_HEADINGS = ["", " ", "fthg", "Home", "HG", "Res", "Avg>2.5", '"Kick, ""Off"""', "NA", "as_", "\tÉTÉ  1\xa0", "[x]"]
 FIELDS = {
     "Date": ["14/08/93", "21/08/1993"],
     "HomeTeam": ["Alder", '"Birch, Old Boys"', "Cedar "],
@@ -136,7 +136,8 @@ FIELDS = {
     "FTR": ["H", "D", "A"],
 }
 ODD_FIELDS = [
-    *["", " ", "NA", '"NULL"', "na", '""', "x", "-", '"1,85"', "5/2", "2.0", " 3 ", "2.5", "+1", "-0", "007", ".5", "5."],
+    *["", " ", "NA", '"NULL"', "na", '""'],
+    *["x", "-", '"1,85"', "5/2", "2.0", " 3 ", "2.5", "+1", "-0", "007", ".5", "5."],
     *["1e2", "1e999", "2147483648", "-2147483648", "0x1F", "1d", "Infinity", "\t1", "١", '"two\r\nlines"', "a\rb"],
     *['"a""b"', '"closed"early', 'ends"', "\\", '"]"', '"1\n"'],
 ]

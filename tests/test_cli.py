@@ -32,4 +32,4 @@ def test_files_are_loaded_built_checked_and_later_corrected(warehouse, tmp_path)
 
 def test_a_query_is_run_by_name(spark, small_dir, tmp_path):
     assert cli.main(["query", "load_summary", "--data", small_dir, "--output", str(tmp_path / "result")]) == 0
-    assert values(spark.read.parquet(str(tmp_path / "result")).select("level").distinct(), "level") == [("feed",), ("file",), ("total",)]
+    assert {row.level for row in spark.read.parquet(str(tmp_path / "result")).collect()} == {"feed", "file", "total"}

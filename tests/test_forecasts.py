@@ -51,7 +51,7 @@ def test_result_forecasts_beat_the_outcome_shares(matches):
 
 def test_goal_forecasts_beat_the_mean_score(matches):
     earlier, later = earlier_and_later(matches.toPandas())
-    forecast = predict_match_goals(team_matches(matches))
+    forecast = predict_match_goals(matches)
     found = forecast.predictions.toPandas()
     assert sorted(found.match_id) == sorted(later.match_id)
 
@@ -80,7 +80,7 @@ def test_a_forecast_ignores_its_own_outcome_and_later_ones(matches):
 
     def forecasts(rows):
         results = predict_match_results(rows).predictions
-        both = results.join(predict_match_goals(team_matches(rows)).predictions, "match_id")
+        both = results.join(predict_match_goals(rows).predictions, "match_id")
         return both.join(up_to_then, "match_id", "semi").select("match_id", *CHANCES, *EXPECTED_GOALS)
 
     assert_same_rows(forecasts(rewritten), forecasts(matches), tolerance=1e-6)
@@ -97,7 +97,7 @@ def test_forecasts_stay_valid_on_awkward_rows(spark, awkward_dir):
 def test_forecasts_without_any_history(spark):
     first_match = stage_matches(landing(spark, landed("A", "B", 1, 0, "01/07/2024", hs=9, hst=3, hc=4)))
     assert values(predict_match_results(first_match).predictions, *CHANCES) == [pytest.approx((1 / 3,) * 3)]
-    assert values(predict_match_goals(team_matches(first_match)).predictions, *EXPECTED_GOALS) == [(1.0, 1.0)]
+    assert values(predict_match_goals(first_match).predictions, *EXPECTED_GOALS) == [(1.0, 1.0)]
     assert values(goals_from_shots(team_matches(first_match)).predictions, "expected_goals") == [(0.0,)]
 
 
@@ -110,7 +110,9 @@ def test_planted_faults_are_flagged_and_little_else(matches):
     faulty = altered(faulty, f"match_id = '{brawl}'", home_yellows=45)
 
     reasons = {row["match_id"]: row["main_reason"] for row in records(unusual_matches(faulty))}
-    assert [reasons.get(match) for match in (mistyped, lucky, brawl)] == ["market_margin", "home_goals_against_shots", "cards_against_fouls"]
+    assert reasons[mistyped] == "market_margin"
+    assert reasons[lucky] == "home_goals_against_shots"
+    assert reasons[brawl] == "cards_against_fouls"
     assert len(reasons) < 0.005 * matches.count()
 
 
@@ -120,5 +122,6 @@ def test_what_is_unusual_depends_on_the_league(spark):
         for league, goals in (("Tight", 0), ("Wild", 12))
         for n in range(200)
     ]
-    flagged = unusual_matches(stage_matches(landing(spark, *rows, landed("Rout", "Guests", 12, 0, league_code="Tight"))))
+    rows.append(landed("Rout", "Guests", 12, 0, league_code="Tight"))
+    flagged = unusual_matches(stage_matches(landing(spark, *rows)))
     assert values(flagged, "home_team", "main_reason") == [("Rout", "total_goals")]

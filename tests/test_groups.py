@@ -49,13 +49,14 @@ def test_a_hot_group_is_numbered_by_many_tasks(skewed, limit_groups):
 def test_a_hot_group_of_exact_copies_is_split_too(spark, limit_groups):
     limit_groups(50)
     copies = checkpoint(spark.range(2000).selectExpr("1 AS key", "1 AS score"))
-    numbered = window_by_group(copies, ["key"], ["score"]).selectExpr("row_no", "spark_partition_id() AS task").collect()
+    numbered = window_by_group(copies, ["key"], ["score"]).selectExpr("*", "spark_partition_id() AS task").collect()
     assert sorted(row.row_no for row in numbered) == list(range(1, 2001))
     assert max(Counter(row.task for row in numbered).values()) <= 1000
 
 
 def test_top_rows(skewed):
-    assert values(top_rows(skewed, ["key"], ["id DESC"], 2, "place").where("key = 0"), "place", "id") == [(1, 2997), (2, 2994)]
+    best = top_rows(skewed, ["key"], ["id DESC"], 2, "place")
+    assert values(best.where("key = 0"), "place", "id") == [(1, 2997), (2, 2994)]
 
 
 def test_there_is_a_total_even_without_rows(skewed):

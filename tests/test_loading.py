@@ -64,7 +64,8 @@ def test_a_restarted_load_equals_an_unbroken_one(spark, awkward_dir, tmp_path):
     staged = expected_rows(as_landing_table(tmp_path, rows), "stage_matches")
     expected = []
     for season in {(row["league_code"], row["season_code"]) for row in rows}:
-        own, kept = ([row for row in some if (row["league_code"], row["season_code"]) == season] for some in (rows, staged))
+        own = [row for row in rows if (row["league_code"], row["season_code"]) == season]
+        kept = [row for row in staged if (row["league_code"], row["season_code"]) == season]
         loads = {(row["source_url"], row["loaded_at"]) for row in own}
         expected.append((*season, len(loads), len(own), len(kept), sum(row["home_goals_ft"] for row in kept)))
     assert values(ingestion.ingest_restart(spark, awkward_dir), "*") == sorted(expected)
@@ -72,7 +73,8 @@ def test_a_restarted_load_equals_an_unbroken_one(spark, awkward_dir, tmp_path):
 
 def test_aliases_recover_matches(spark, awkward_dir, tmp_path):
     landed_dir = as_landing_table(tmp_path, plain_csv.landing_rows(awkward_dir, TEAM_AND_SCORE_ALIASES))
-    assert_same_rows(ingestion.ingest_with_header_aliases(spark, awkward_dir), expected_rows(landed_dir, "stage_matches"))
+    expected = expected_rows(landed_dir, "stage_matches")
+    assert_same_rows(ingestion.ingest_with_header_aliases(spark, awkward_dir), expected)
 
 
 def test_files_to_league_tables(spark, medium_dir, tmp_path):
@@ -91,7 +93,8 @@ def test_a_folder_of_files_is_a_source(spark, warehouse, tmp_path):
 
 def test_the_manifest_covers_a_range_of_seasons(feeds):
     urls = values(source_manifest(feeds, 1999, 2000, "https://host.example/", "archive"), "source_url")
-    assert [url.removeprefix("https://host.example/") for (url,) in urls] == ["archive/0001/E0.csv", "archive/9900/E0.csv", "new/ARG.csv"]
+    paths = ["archive/0001/E0.csv", "archive/9900/E0.csv", "new/ARG.csv"]
+    assert urls == [(f"https://host.example/{path}",) for path in paths]
     assert values(source_manifest(feeds, 2000, 1999), "league_code") == [("ARG",)]
 
 
@@ -110,9 +113,9 @@ def test_a_request_that_gets_no_answer_has_no_status(tmp_path):
 
 def test_seeding_replaces_the_leagues_unless_the_file_is_wrong(warehouse, tmp_path):
     header = "league_code,league_name,country,tier\n"
-    versions = [header + "E0,Old,Ardland,1\nE1,Gone,Ardland,2\n", header + 'E0,"",,1\n', header + "E0,Bad,Ardland,top\n"]
+    versions = ["E0,Old,Ardland,1\nE1,Gone,Ardland,2\n", 'E0,"",,1\n', "E0,Bad,Ardland,top\n"]
     for number, text in enumerate(versions):
-        (tmp_path / f"{number}.csv").write_text(text)
+        (tmp_path / f"{number}.csv").write_text(header + text)
     seed_leagues(warehouse, str(tmp_path / "0.csv"))
     seed_leagues(warehouse, str(tmp_path / "1.csv"))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):

@@ -42,7 +42,8 @@ def test_league_table(matches):
         (2, "Cedar", 2, 1, 0, 0, 3),
         (3, "Birch", 3, 0, 1, 1, 1),
     ]
-    assert values(table, "position", "goals_for", "goals_against", "goal_difference", "clean_sheets", "times_favoured") == [
+    goals = ("goals_for", "goals_against", "goal_difference")
+    assert values(table, "position", *goals, "clean_sheets", "times_favoured") == [
         (1, 4, 4, 0, 1, 2),
         (2, 3, 1, 2, 1, 0),
         (3, 1, 3, -2, 0, 0),
@@ -89,7 +90,7 @@ def test_referee_stats(matches):
 
 
 def test_a_referee_needs_ten_matches(spark):
-    rows = [landed(name, f"Guest {n}", 1, 0, referee=name) for name, count in (("Nine", 9), ("Ten", 10)) for n in range(count)]
+    rows = [landed("Hosts", f"Guest {n}", 1, 0, referee=name) for n, name in enumerate(["Nine"] * 9 + ["Ten"] * 10)]
     assert values(referee_stats(sides_of(spark, rows)), "referee") == [("Ten",)]
 
 
@@ -107,7 +108,8 @@ def test_an_opponent_priced_as_not_a_number_makes_no_favourite(spark):
 
 def test_extreme_counts_do_not_overflow(spark):
     most = 2**31 - 1
-    sides = sides_of(spark, [landed("A", "B", most, most, hy=most, ay=most, referee="R"), landed("B", "A", most, -most)])
+    rows = [landed("A", "B", most, most, hy=most, ay=most, referee="R"), landed("B", "A", most, -most)]
+    sides = sides_of(spark, rows)
     assert values(referee_stats(sides, min_matches=1), "total_yellows") == [(2 * most,)]
     assert values(team_seasons(sides), "team", "goals_for") == [("A", 0), ("B", 2 * most)]
 
@@ -134,8 +136,8 @@ def test_zone_rules_can_be_replaced(spark):
 def test_the_report_names_the_three_checks_that_fail(matches):
     sides = team_matches(matches)
     seasons = team_seasons(sides)
-    datasets = {"stage_matches": matches, "team_matches": sides, "team_seasons": seasons, "league_tables": league_tables(seasons)}
-    report = records(quality_report(datasets))
+    datasets = {"stage_matches": matches, "team_matches": sides, "team_seasons": seasons}
+    report = records(quality_report(datasets | {"league_tables": league_tables(seasons)}))
     assert len(report) == 15
     failed = {row["check_name"]: row["violations"] for row in report if not row["passed"]}
     assert failed == {"not_null_match_date": 1, "not_null_result_ft": 1, "results_add_up": 2}
@@ -143,10 +145,16 @@ def test_the_report_names_the_three_checks_that_fail(matches):
 
 def test_each_kind_of_check_finds_its_offenders_and_only_one_minds_nulls(spark):
     rows = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "n int")
-    offenders = {Unique("n"): [1], NotNull("n"): [None, None], Accepted("n", (1,)): [2], Equation("even", "n % 2 = 0"): [1, 1, 1]}
+    offenders = {
+        Unique("n"): [1],
+        NotNull("n"): [None, None],
+        Accepted("n", (1,)): [2],
+        Equation("even", "n % 2 = 0"): [1, 1, 1],
+    }
     for check, expected in offenders.items():
         assert [row.n for row in violations(rows, check).collect()] == expected
 
     report = quality_report({"some": rows, "none": rows.limit(0)}, {"some": list(offenders), "none": list(offenders)})
-    assert values(report.where("NOT passed"), "check_name", "violations") == sorted((c.name, len(n)) for c, n in offenders.items())
+    counts = {check.name: len(found) for check, found in offenders.items()}
+    assert dict(values(report.where("NOT passed"), "check_name", "violations")) == counts
     assert values(report.where("passed"), "dataset") == [("none",)] * 4

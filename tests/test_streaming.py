@@ -58,7 +58,8 @@ def test_a_crash_between_the_gates_two_outputs_stores_no_row_twice(spark, wareho
     good = landed("A", "B", 1, 0)
     with crash_before_publishing(tables.QUARANTINE):
         start_quality_gate(arrive(landing(spark, good, good | {"ftr": "h"})), leagues, warehouse).awaitTermination()
-    start_quality_gate(arrive(landing(spark, good, good | {"league_code": "ZZ"})), leagues, warehouse).awaitTermination()
+    unlisted = good | {"league_code": "ZZ"}
+    start_quality_gate(arrive(landing(spark, good, unlisted)), leagues, warehouse).awaitTermination()
     assert warehouse.read(tables.ACCEPTED_ROWS).count() == 2
     assert values(warehouse.read(tables.QUARANTINE), "verdict") == [("bad_result",), ("unknown_league",)]
 

@@ -32,7 +32,8 @@ def assert_exact_neighbours(found: pd.DataFrame, profiles: pd.DataFrame) -> None
 
     own = profiles.index.get_indexer(pd.MultiIndex.from_frame(found[KEY]))
     other = profiles.index.get_indexer(pd.MultiIndex.from_frame(found[[f"similar_{name}" for name in KEY]]))
-    assert len(found) == len(set(zip(own, other))) == len(set(zip(own, found.neighbour_rank))) == np.isfinite(nearest).sum()
+    assert len(found) == np.isfinite(nearest).sum()
+    assert len(found) == len(set(zip(own, other))) == len(set(zip(own, found.neighbour_rank)))
     np.testing.assert_allclose(found.distance, distances[own, other], atol=1e-9)
     np.testing.assert_allclose(found.distance, nearest[own, found.neighbour_rank - 1], atol=1e-9)
 

@@ -71,7 +71,8 @@ def test_a_patch_rewrites_only_its_partitions_and_can_empty_one(spark, warehouse
     touched = spark.createDataFrame([(10,), (20,), (25,), (31,)], "id long")
     Patch(warehouse, BY_TENS, touched, ["id"]).apply(spark.range(31, 32))
     after = files(warehouse.read(BY_TENS))
-    assert {number: file == before.get(number) for number, file in after.items()} == {0: True, 5: True, 15: False, 31: False}
+    is_untouched = {number: file == before.get(number) for number, file in after.items()}
+    assert is_untouched == {0: True, 5: True, 15: False, 31: False}
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(spark, warehouse):

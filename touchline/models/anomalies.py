@@ -102,8 +102,8 @@ def unusual_matches(matches: DataFrame, threshold: float = THRESHOLD) -> DataFra
     return (
         evaluate_once(judged, score=score)
         .where(f"score > {literal(threshold)}")
-        .selectExpr("*", f"greatest({', '.join(findings)}) AS worst")
-        .selectExpr(*_SHOWN, "era", "readings", "score", "worst.reason AS main_reason", "worst.deviation AS main_deviation")
+        .selectExpr(*_SHOWN, "era", "readings", "score", f"greatest({', '.join(findings)}) AS worst")
+        .selectExpr("* EXCEPT (worst)", "worst.reason AS main_reason", "worst.deviation AS main_deviation")
     )
 
 

@@ -82,7 +82,8 @@ def _with_ratings(games: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def _updated(ratings: DataFrame, played: DataFrame) -> DataFrame:
     both = ratings.join(played.toDF("node", "new_rating", "new_peak"), "node", "left")
-    return checkpoint(both.selectExpr("node", "coalesce(new_rating, rating) AS rating", "greatest(peak, new_peak) AS peak"))
+    latest = both.selectExpr("node", "coalesce(new_rating, rating) AS rating", "greatest(peak, new_peak) AS peak")
+    return checkpoint(latest)
 
 
 def _home_gain(score, home_rating, away_rating):

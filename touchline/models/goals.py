@@ -9,65 +9,64 @@ from pyspark.sql import functions as F
 
 from touchline.functions.sql import exprs, literal
 from touchline.models.forecasts import CUT_OFF, Forecast, evaluate, split_at
+from touchline.operators.groups import window
+from touchline.operators.sides import team_matches
 from touchline.operators.staging import VENUES
-from touchline.runtime import checkpoint
+from touchline.runtime import broadcast_if_small, checkpoint
 
-# A match counts half as much for every so many days that it lies before the cut-off.
+# A match counts half as much for every so many days that have passed since.
 HALF_LIFE_DAYS = 730
 
 # How much evidence it takes to move a league's scoring rate, or a team's strength, halfway from the average.
-_PRIOR_MATCHES = 50
-_PRIOR_GOALS = 12
+_PRIOR_MATCHES = 200
+_PRIOR_GOALS = 20
 
-_FITTING_PASSES = 2
 _LEAST_RATE = 0.01
 
+# Weights are powers of two around the cut-off. Holding the exponent within this keeps mistyped years finite.
+_MAX_HALF_LIVES = 500
 
-def predict_match_goals(sides: DataFrame, cut_off: date = CUT_OFF) -> Forecast:
-    """Expected goals of both teams in every match from ``cut_off`` on, learnt from earlier scores alone.
+_IS_SCORED = "home_goals_ft IS NOT NULL AND away_goals_ft IS NOT NULL"
+
+
+def predict_match_goals(matches: DataFrame, cut_off: date = CUT_OFF) -> Forecast:
+    """Expected goals of both teams in every match from ``cut_off`` on, from scores alone.
 
     A side is expected to score its league's rate at that venue, times its own attack, times its opponent's defence
-    (Maher, 1982). Attacks and defences are fitted in turn. Unseen teams and leagues are average. The error is the
-    mean squared error over both sides.
+    (Maher, 1982). The rates are learnt before the cut-off. Attack and defence follow each team's results up to the
+    day before the match. Unseen teams and leagues are average. The error is the mean squared error over both sides.
     """
-    columns = ("match_id", "match_date", "league_code", "venue", "team", "opponent", "goals_scored", "goals_conceded")
-    earlier, later = split_at(sides.select(*columns), cut_off)
-    weight = f"pow(0.5, datediff(DATE '{cut_off}', match_date) / {HALF_LIFE_DAYS})"
-    pairings = checkpoint(
-        earlier.where("goals_scored IS NOT NULL AND goals_conceded IS NOT NULL")
-        .groupBy("league_code", "venue", "team", "opponent")
-        .agg(
-            *exprs(
-                f"sum({weight}) AS weight",
-                f"sum({weight} * greatest(goals_scored, 0)) AS goals",
-                "count(*) AS all_matches",
-                "sum(goals_scored) AS all_goals",
-            )
-        )
+    earlier, later = split_at(matches, cut_off)
+    training = earlier.where(_IS_SCORED)
+    means = training.selectExpr(*(f"coalesce(avg({venue}_goals_ft), 1D) AS {venue}" for venue in VENUES)).first()
+    usual = {f"{venue}_rate": max(means[venue], _LEAST_RATE) for venue in VENUES}
+
+    def league_rate(venue: str) -> str:
+        prior_goals = literal(_PRIOR_MATCHES * usual[f"{venue}_rate"])
+        return f"(sum(greatest({venue}_goals_ft, 0)) + {prior_goals}) / (count(*) + {_PRIOR_MATCHES}) AS {venue}_rate"
+
+    rates = checkpoint(training.groupBy("league_code").agg(*exprs(*map(league_rate, VENUES))))
+    rates = broadcast_if_small(rates, rates.count())
+    earlier, later = (rows.join(rates, "league_code", "left").fillna(usual) for rows in (earlier, later))
+
+    strengths = _strengths(team_matches(earlier.unionByName(later), *usual), cut_off)
+    for venue in VENUES:
+        of_side = strengths.withColumnsRenamed({name: f"{venue}_{name}" for name in ("team", "attack", "defence")})
+        later = later.join(of_side, ["league_code", f"{venue}_team", "match_date"])
+    predicted = later.selectExpr(
+        "match_id",
+        "home_goals_ft",
+        "away_goals_ft",
+        "home_rate * home_attack * away_defence AS expected_home_goals",
+        "away_rate * away_attack * home_defence AS expected_away_goals",
     )
-    means = dict(pairings.groupBy("venue").agg(*exprs("sum(all_goals) / sum(all_matches)")).collect())
-    mean_goals = f"if(venue = 'home', {literal(means.get('home', 1.0))}, {literal(means.get('away', 1.0))})"
-    usual_rate = f"greatest({mean_goals}, {literal(_LEAST_RATE)})"
-
-    rate = f"(sum(goals) + {_PRIOR_MATCHES} * {usual_rate}) / (sum(weight) + {_PRIOR_MATCHES}) AS rate"
-    rates = checkpoint(pairings.groupBy("league_code", "venue").agg(*exprs(rate)))
-    attacks, defences = _fit_strengths(checkpoint(pairings.join(rates, ["league_code", "venue"])))
-
-    expected = f"coalesce(rate, {usual_rate}) * coalesce(attack, 1) * coalesce(defence, 1)"
-    per_side = (
-        later.join(rates, ["league_code", "venue"], "left")
-        .join(attacks, ["league_code", "team"], "left")
-        .join(defences, ["league_code", "opponent"], "left")
-    )
-    per_match = per_side.groupBy("match_id").agg(
-        *exprs(
-            *(f"max(if(venue = '{venue}', goals_scored, NULL)) AS {venue}_goals_ft" for venue in VENUES),
-            *(f"max(if(venue = '{venue}', {expected}, NULL)) AS expected_{venue}_goals" for venue in VENUES),
-            f"if(count(goals_scored) = 2, avg(pow(goals_scored - {expected}, 2)), NULL) AS error",
-            f"if(count(goals_scored) = 2, avg(pow(goals_scored - {mean_goals}, 2)), NULL) AS baseline",
-        )
+    return evaluate(
+        "Squared error of predicted goals",
+        predicted,
+        loss=_squared_error("expected_home_goals", "expected_away_goals"),
+        baseline_loss=_squared_error(literal(means.home), literal(means.away)),
+        shown=predicted.columns,
     )
-    return evaluate("Squared error of predicted goals", per_match, "error", "baseline", per_match.columns[:-2])
 
 
 def goals_from_shots(sides: DataFrame, cut_off: date = CUT_OFF) -> Forecast:
@@ -79,7 +78,8 @@ def goals_from_shots(sides: DataFrame, cut_off: date = CUT_OFF) -> Forecast:
     chances = ("shots", "shots_on_target", "corners")
     shown = ["match_id", "venue", "team", "goals_scored"]
     earlier, later = split_at(sides.select(*shown, "match_date", *chances).dropna(), cut_off)
-    training = checkpoint(earlier.groupBy("venue", *chances).agg(*exprs("avg(goals_scored) AS label", "count(*) AS weight")))
+    merged = earlier.groupBy("venue", *chances).agg(*exprs("avg(goals_scored) AS label", "count(*) AS weight"))
+    training = checkpoint(merged)
     mean_goals, is_varied = training.selectExpr(
         "coalesce(sum(weight * label) / sum(weight), 0D)", "min(label) < max(label)"
     ).first()
@@ -100,15 +100,37 @@ def goals_from_shots(sides: DataFrame, cut_off: date = CUT_OFF) -> Forecast:
     )
 
 
-def _fit_strengths(pairings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each team's ``attack`` and each opponent's ``defence``: goals seen over goals expected, drawn towards 1."""
+def _squared_error(home: str, away: str) -> str:
+    return f"(pow(home_goals_ft - {home}, 2) + pow(away_goals_ft - {away}, 2)) / 2"
 
-    def fit(rows: DataFrame, side: str, strength: str, given: str) -> DataFrame:
-        ratio = f"(sum(goals) + {_PRIOR_GOALS}) / (sum(weight * rate * {given}) + {_PRIOR_GOALS}) AS {strength}"
-        return checkpoint(rows.groupBy("league_code", side).agg(*exprs(ratio)))
 
-    defences = fit(pairings, "opponent", "defence", given="1")
-    for _ in range(_FITTING_PASSES):
-        attacks = fit(pairings.join(defences, ["league_code", "opponent"]), "team", "attack", given="defence")
-        defences = fit(pairings.join(attacks, ["league_code", "team"]), "opponent", "defence", given="attack")
-    return attacks, defences
+def _strengths(sides: DataFrame, cut_off: date) -> DataFrame:
+    """Each team's ``attack`` and ``defence`` on the morning of its match dates from the cut-off on.
+
+    Both are goals seen over goals usual, faded with age and drawn towards 1. A team has one row per date, so the
+    calendar bounds its window.
+    """
+    counted = {
+        "scored": "greatest(goals_scored, 0)",
+        "conceded": "greatest(goals_conceded, 0)",
+        "usual_scored": "if(venue = 'home', home_rate, away_rate)",
+        "usual_conceded": "if(venue = 'home', away_rate, home_rate)",
+    }
+    sums = (f"sum({value}) FILTER (WHERE goal_difference IS NOT NULL) AS {name}" for name, value in counted.items())
+    half_lives = f"datediff(match_date, DATE '{cut_off}') / {HALF_LIFE_DAYS}"
+    weight = f"pow(2, least(greatest({half_lives}, -{_MAX_HALF_LIVES}), {_MAX_HALF_LIVES}))"
+    days = sides.groupBy("league_code", "team", "match_date").agg(*exprs(f"{weight} AS weight", *sums))
+
+    before = f"{window(['league_code', 'team'], ['match_date'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+    def faded(name: str) -> str:
+        return f"(coalesce(sum(weight * {name}) OVER ({before}), 0) / weight + {_PRIOR_GOALS})"
+
+    strengths = days.selectExpr(
+        "league_code",
+        "team",
+        "match_date",
+        f"{faded('scored')} / {faded('usual_scored')} AS attack",
+        f"{faded('conceded')} / {faded('usual_conceded')} AS defence",
+    )
+    return checkpoint(strengths.where(f"match_date >= DATE '{cut_off}'"))

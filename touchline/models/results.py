@@ -47,7 +47,8 @@ def predict_match_results(matches: DataFrame, cut_off: date = CUT_OFF) -> Foreca
     training = earlier.where("label IS NOT NULL").select("label", "inputs").unionByName(prior)
 
     features = array_to_vector(F.col("inputs"))
-    model = LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-5).fit(training.withColumn("features", features))
+    regression = LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-5)
+    model = regression.fit(training.withColumn("features", features))
     predicted = model.transform(later.withColumn("features", features)).withColumn("p", vector_to_array("probability"))
 
     counts = dict(training.groupBy("label").count().collect())

@@ -41,7 +41,8 @@ def schedule_adjusted_ratings(sides: DataFrame) -> DataFrame:
     if large is not None:
         leads = leads.unionByName(_solve_with_joins(large))
 
-    teams = pairings.groupBy(*TEAM_SEASON).agg(*exprs("sum(played) AS matches", "sum(wins) AS wins", "sum(losses) AS losses"))
+    record = exprs("sum(played) AS matches", "sum(wins) AS wins", "sum(losses) AS losses")
+    teams = pairings.groupBy(*TEAM_SEASON).agg(*record)
     rated = teams.selectExpr("*", f"{_NODE} AS node").join(leads, "node")
     return rated.selectExpr(*teams.columns, "1.5D + lead AS rating_index")
 
@@ -67,7 +68,8 @@ def _solve_with_joins(terms: DataFrame) -> DataFrame:
     while True:
         met = terms.join(state.selectExpr("node AS other", "direction"), "other")
         pulls = met.groupBy("node").agg(*exprs("sum(played * direction) AS pull"))
-        state = checkpoint(state.join(pulls, "node").selectExpr("* EXCEPT (pull)", "diagonal * direction - pull AS effect"))
+        pulled = state.join(pulls, "node")
+        state = checkpoint(pulled.selectExpr("* EXCEPT (pull)", "diagonal * direction - pull AS effect"))
         sums = state.selectExpr(
             "max(abs(residual)) AS worst",
             "sum(residual * residual / diagonal) AS size",

@@ -152,8 +152,9 @@ def biggest_upsets(sides: DataFrame, per_league: int = UPSETS_PER_LEAGUE) -> Dat
         f"result = 'W' AND {are_prices('odds_win_avg', 'odds_lose_avg')} AND odds_win_avg > odds_lose_avg"
     )
     order = ["odds_win_avg DESC", "match_date NULLS LAST", "match_id"]
-    return top_rows(upsets, ["league_code"], order, per_league, "upset_rank").select(
-        "league_code", "upset_rank", "match_id", "season_code", "match_date", "team", "opponent", "venue", "odds_win_avg"
+    shown = ("match_id", "season_code", "match_date", "team", "opponent", "venue", "odds_win_avg")
+    return top_rows(upsets, ["league_code"], order, per_league, "rank").selectExpr(
+        "league_code", "rank AS upset_rank", *shown
     )
 
 

@@ -21,13 +21,14 @@ _COUNTED = ("matches", "teams", "referees")
 
 def odds_quantiles(rows: DataFrame) -> DataFrame:
     """The number of valid prices and five of their quantiles, per season and odds column of landing rows."""
-    prices = rows.selectExpr("season_code", *(f"if({are_prices(name)}, {name}, NULL) AS {name}" for name in ODDS_COLUMNS))
-    levels = f"array({literals(QUANTILES.values())})"
-    spreads = (
-        f"struct(count({name}) AS value_count, percentile_approx({name}, {levels}, {QUANTILE_ACCURACY}) AS at) AS {name}"
-        for name in ODDS_COLUMNS
-    )
-    per_column = prices.groupBy("season_code").agg(*exprs(*spreads)).unpivot("season_code", None, "column_name", "spread")
+
+    def spread(column: str) -> str:
+        price = f"if({are_prices(column)}, {column}, NULL)"
+        quantiles = f"percentile_approx({price}, array({literals(QUANTILES.values())}), {QUANTILE_ACCURACY})"
+        return f"struct(count({price}) AS value_count, {quantiles} AS at) AS {column}"
+
+    per_season = rows.groupBy("season_code").agg(*exprs(*map(spread, ODDS_COLUMNS)))
+    per_column = per_season.unpivot("season_code", None, "column_name", "spread")
     return per_column.where("spread.value_count > 0").selectExpr(
         "season_code",
         "column_name",

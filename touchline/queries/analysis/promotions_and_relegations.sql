@@ -1,5 +1,6 @@
 WITH years AS (
-    SELECT DISTINCT ON (country, team, start_year) *, 1970 + (try_cast(season_code[1:2] AS INT) + 30) % 100 AS start_year
+    SELECT DISTINCT ON (country, team, start_year)
+        *, 1970 + (try_cast(season_code[1:2] AS INT) + 30) % 100 AS start_year
     FROM $standings JOIN leagues USING (league_code)
     WHERE regexp_full_match(season_code, '\d{4}') AND country IS NOT NULL AND tier IS NOT NULL
     ORDER BY played DESC, league_code, season_code

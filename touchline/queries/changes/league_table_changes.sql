@@ -6,4 +6,5 @@ SELECT
     was.position AS old_position, now.position AS new_position,
     was.zone AS old_zone, now.zone AS new_zone
 FROM $standings AS was FULL JOIN $updated_standings AS now USING (league_code, season_code, team)
-WHERE old_played IS DISTINCT FROM new_played OR old_points != new_points OR old_position != new_position OR old_zone != new_zone
+WHERE old_played IS DISTINCT FROM new_played
+    OR old_points != new_points OR old_position != new_position OR old_zone != new_zone

@@ -24,4 +24,5 @@ SELECT
     was.fthg AS old_home_goals, was.ftag AS old_away_goals, was.ftr AS old_result, was.loaded_at AS old_loaded_at,
     now.fthg AS new_home_goals, now.ftag AS new_away_goals, now.ftr AS new_result, now.loaded_at AS new_loaded_at
 FROM (FROM ranked WHERE place = 1) AS now
-LEFT JOIN (SELECT DISTINCT ON (step, match_id) * FROM ranked WHERE is_earlier ORDER BY place) AS was USING (step, match_id)
+LEFT JOIN (SELECT DISTINCT ON (step, match_id) * FROM ranked WHERE is_earlier ORDER BY place) AS was
+    USING (step, match_id)

@@ -9,7 +9,9 @@ SELECT
 FROM (
     SELECT *, try_cast(member.value::VARCHAR AS DOUBLE) AS number
     FROM (
-        SELECT league_code, unnest(map_entries(try_cast(try_cast(_extra_columns AS JSON) AS MAP(VARCHAR, JSON)))) AS member
+        SELECT
+            league_code,
+            unnest(map_entries(try_cast(try_cast(_extra_columns AS JSON) AS MAP(VARCHAR, JSON)))) AS member
         FROM raw_matches
     )
     WHERE json_type(member.value) != 'NULL'

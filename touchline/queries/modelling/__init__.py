@@ -50,7 +50,7 @@ def predict_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_match_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected goals for the matches from July 2024 on, from earlier scores alone."""
-    return goals.predict_match_goals(read_sides(spark, data_dir, FULL_TIME)).predictions
+    return goals.predict_match_goals(read_matches(spark, data_dir, FULL_TIME)).predictions
 
 
 def goals_from_shots(spark: SparkSession, data_dir: str) -> DataFrame:

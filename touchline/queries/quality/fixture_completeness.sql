@@ -6,7 +6,9 @@ SELECT
     repeated_fixtures, fewest_played, most_played,
     missing_fixtures = 0 AND repeated_fixtures = 0 AS is_complete
 FROM (
-    SELECT league_code, season_code, sum(n)::BIGINT AS matches, count(*) AS fixtures, count(*) FILTER (n > 1) AS repeated_fixtures
+    SELECT
+        league_code, season_code,
+        sum(n)::BIGINT AS matches, count(*) AS fixtures, count(*) FILTER (n > 1) AS repeated_fixtures
     FROM (SELECT league_code, season_code, home_team, away_team, count(*) AS n FROM counted GROUP BY ALL)
     GROUP BY ALL
 )

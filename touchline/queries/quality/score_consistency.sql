@@ -2,7 +2,8 @@ SELECT match_id, problem, league_code, season_code
 FROM (
     SELECT
         *,
-        unnest(['full_time_result', 'half_time_result', 'half_time_goals', 'shots_on_target', 'negative_count']) AS problem,
+        unnest(['full_time_result', 'half_time_result', 'half_time_goals', 'shots_on_target', 'negative_count'])
+            AS problem,
         unnest([
             (MAP {'H': 1, 'D': 0, 'A': -1})[result_ft] != sign(home_goals_ft - away_goals_ft),
             (MAP {'H': 1, 'D': 0, 'A': -1})[result_ht] != sign(home_goals_ht - away_goals_ht),

@@ -27,7 +27,8 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True, "ignoreMissingFiles": True}
     files = spark.read.format("binaryFile").options(**options).load(folder)
     in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    return _identified(files.selectExpr("path AS source_url", f"{in_utc} AS fetched_at", "200 AS http_status", "content"))
+    attempts = files.selectExpr("path AS source_url", f"{in_utc} AS fetched_at", "200 AS http_status", "content")
+    return _identified(attempts)
 
 
 def http_get(url: str) -> tuple[int | None, bytes | None]:

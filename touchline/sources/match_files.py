@@ -27,6 +27,7 @@ _FILE = (*DOWNLOAD_KEY, "league_code", "season_code")
 _ADDRESS = r"r'/([^/]+)/([^/]+)\.csv\z'"
 _KNOWN = literals(FILE_COLUMNS)
 
+# Expressions over a block's ``records`` and column ``names``, and over one record's ``fields``.
 _ROWS = f"transform(records, record -> {split_fields('record')})"
 _IS_LONG = "size(fields) > size(names)"
 _IS_KEPT = f"NOT {_IS_LONG} AND exists(fields, field -> {has_value('field')})"
@@ -134,7 +135,8 @@ def loaded_headers(downloads: DataFrame) -> DataFrame:
 
 def header_mapping(downloads: DataFrame) -> DataFrame:
     """One row per header field of each loaded file, with the column name that it gets."""
-    fields = loaded_headers(downloads).selectExpr("file_id", "posexplode(arrays_zip(header, names)) AS (field_no, field)")
+    headers = loaded_headers(downloads)
+    fields = headers.selectExpr("file_id", "posexplode(arrays_zip(header, names)) AS (field_no, field)")
     return fields.selectExpr(
         "file_id",
         "field_no",

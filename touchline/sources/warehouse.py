@@ -52,6 +52,12 @@ class _Published:
     def paths(self) -> list[str]:
         return [self.folder] if self.partitions is None else list(self.partitions.values())
 
+    def extends(self, earlier: _Published) -> bool:
+        """Whether this write has only added partitions to an earlier one."""
+        if self.partitions is None or earlier.partitions is None:
+            return False
+        return earlier.partitions.items() <= self.partitions.items()
+
 
 def _columns(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
@@ -204,23 +210,35 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}_{layer}` LOCATION {location}")
 
     def _register(self, table: Table, published: _Published) -> None:
-        """Point the catalog at a completed write. The tables are external, so dropping one keeps its files."""
+        """Point the catalog at a completed write, by a single statement where that is possible."""
         name = self.catalog_name(table)
-        if self._in_catalog.get(name) == published:
+        known = self._in_catalog.get(name)
+        if known == published:
             return
-        self._create_layer(table.layer)
-        draft = self.catalog_name(Table(table.layer, f"{table.name}_{uuid.uuid4().hex[:8]}"))
-        if published.partitions is None:
-            layout = f"LOCATION {literal(published.adopted or self._location(table, published.folder))}"
+        is_alike = known is not None and known.columns == published.columns
+        if is_alike and known.partitions is None and published.partitions is None:
+            self.spark.sql(f"ALTER TABLE {name} SET {self._layout(table, published)}")
+        elif is_alike and published.extends(known):
+            self._add_partitions(name, table, published.partitions.items() - known.partitions.items())
         else:
-            layout = f"PARTITIONED BY ({PARTITION} STRING) LOCATION {literal(self._location(table))}"
-        self.spark.sql(f"CREATE TABLE {draft} ({published.columns}) USING parquet {layout}")
-        if published.partitions:
+            # The tables are external, so dropping one leaves its files alone.
+            self._create_layer(table.layer)
+            draft = self.catalog_name(Table(table.layer, f"{table.name}_{uuid.uuid4().hex[:8]}"))
+            self.spark.sql(f"CREATE TABLE {draft} ({published.columns}) USING parquet {self._layout(table, published)}")
+            self._add_partitions(draft, table, (published.partitions or {}).items())
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+        self._in_catalog[name] = published
+
+    def _layout(self, table: Table, published: _Published) -> str:
+        if published.partitions is None:
+            return f"LOCATION {literal(published.adopted or self._location(table, published.folder))}"
+        return f"PARTITIONED BY ({PARTITION} STRING) LOCATION {literal(self._location(table))}"
+
+    def _add_partitions(self, name: str, table: Table, partitions: Collection[tuple[str, str]]) -> None:
+        if partitions:
             places = " ".join(
                 f"PARTITION ({PARTITION} = {literal(value)}) LOCATION {literal(self._location(table, path))}"
-                for value, path in published.partitions.items()
+                for value, path in sorted(partitions)
             )
-            self.spark.sql(f"ALTER TABLE {draft} ADD {places}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
-        self._in_catalog[name] = published
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {places}")

@@ -18,9 +18,12 @@ from touchline.runtime import checkpoint
 
 DAMPING = 0.85
 
-# Iteration ends when no weight grows by more than this share in a step.
+# Iteration ends when no weight moves by more than this share in a step.
 TOLERANCE = 1e-10
 
+# The mean weight if no team were unbeaten. Starting there saves the steps that would build it up.
+_FIRST_GUESS = 1 / (1 - DAMPING)
+
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -49,8 +52,8 @@ def _iterate_in_task(links: pa.Table) -> pa.Table:
     teams, loser, winner = number_nodes(links["loser"], links["winner"])
     losses = links["losses"].to_numpy()
     share = DAMPING * losses / np.bincount(loser, losses)[loser]
-    weight, previous = np.ones(len(teams)), 0.0
-    while (weight - previous > TOLERANCE * weight).any():
+    weight, previous = np.full(len(teams), _FIRST_GUESS), 0.0
+    while (np.abs(weight - previous) > TOLERANCE * weight).any():
         weight, previous = 1 + np.bincount(winner, share * weight[loser], len(teams)), weight
     return pa.table({"team": teams, "weight": weight})
 
@@ -65,11 +68,11 @@ def _iterate_with_joins(links: DataFrame) -> DataFrame:
         received = shares.join(weights, "team").selectExpr("winner AS team", "share * weight AS weight")
         return received.unionByName(base).groupBy("team").agg(*exprs("sum(weight) AS weight"))
 
-    weights = base
+    weights = base.selectExpr("team", f"{literal(_FIRST_GUESS)} AS weight")
     while True:
         previous = weights.withColumnRenamed("weight", "previous")
         for _ in range(_STEPS_PER_CHECKPOINT):
             weights = step(weights)
         weights = checkpoint(weights)
-        if weights.join(previous, "team").where(f"weight - previous > {literal(TOLERANCE)} * weight").isEmpty():
+        if weights.join(previous, "team").where(f"abs(weight - previous) > {literal(TOLERANCE)} * weight").isEmpty():
             return weights

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction.
+"""Connected components by repeated merging.
 
 Each task merges the nodes that its own share of the edges connects. A node that several tasks have seen ties
 their merged nodes together, and those ties are the far smaller graph of the next pass. Merged nodes are named
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
     A component is named after an arbitrary member. ``near`` names columns in which the edges of one component
     tend to agree; they only save passes. Pass stored or checkpointed edges.
     """
-    return _contract(edges, near, pass_no=0)
+    return _label(edges, near, pass_no=0)
 
 
 def number_nodes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -31,7 +31,7 @@ def number_nodes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[pa.Arra
     return encoded.dictionary, *np.split(encoded.indices.to_numpy(), 2)
 
 
-def _contract(edges: DataFrame, near: Sequence[str], pass_no: int) -> DataFrame:
+def _label(edges: DataFrame, near: Sequence[str], pass_no: int) -> DataFrame:
     limit = max_pool_rows(edges.sparkSession)
 
     def merge_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +54,7 @@ def _contract(edges: DataFrame, near: Sequence[str], pass_no: int) -> DataFrame:
     ties = checkpoint(ties.distinct())
     if ties.isEmpty():
         return checkpoint(parents.withColumnRenamed("parent", "component"))
-    above = _contract(ties, (), pass_no + 1).withColumnRenamed("node", "parent")
+    above = _label(ties, (), pass_no + 1).withColumnRenamed("node", "parent")
     labelled = parents.join(above, "parent", "left")
     return checkpoint(labelled.selectExpr("node", "coalesce(component, parent) AS component"))
 

@@ -15,6 +15,9 @@ from touchline.runtime import checkpoint
 TIMEOUT_SECONDS = 30
 PAUSE_SECONDS = 0.5
 
+# A folder's downloads keep this column, because a filter on it spares opening the files that fail it.
+FILE_CLOCK = "modificationTime"
+
 Fetch = Callable[[str], tuple[int | None, bytes | None]]
 
 
@@ -22,13 +25,13 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files below a folder, laid out as SEASON/LEAGUE.csv and new/LEAGUE.csv.
 
     A file counts as fetched when it was last modified, so a changed file is loaded again and an unchanged one
-    is not. Files that vanish during the job are skipped.
+    is not. Files without a byte, and those that vanish during the job, are skipped.
     """
     options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True, "ignoreMissingFiles": True}
     files = spark.read.format("binaryFile").options(**options).load(folder)
-    in_utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    attempts = files.selectExpr("path AS source_url", f"{in_utc} AS fetched_at", "200 AS http_status", "content")
-    return _identified(attempts)
+    in_utc = f"timestampadd(MICROSECOND, unix_micros({FILE_CLOCK}), TIMESTAMP_NTZ '1970-01-01')"
+    columns = ("path AS source_url", f"{in_utc} AS fetched_at", "200 AS http_status", "content", FILE_CLOCK)
+    return _identified(files.selectExpr(*columns))
 
 
 def http_get(url: str) -> tuple[int | None, bytes | None]:

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.support import assert_same_rows, values
-from touchline.operators.groups import split_by_size, top_rows, window_by_group, with_subtotals
+from touchline.operators.groups import split_by_size, top_rows, window_by_group, with_group_measures, with_subtotals
 from touchline.runtime import checkpoint
 
 
@@ -54,6 +54,16 @@ def test_a_hot_group_of_exact_copies_is_split_too(spark, limit_groups):
     assert max(Counter(row.task for row in numbered).values()) <= 1000
 
 
+def test_a_hot_group_gets_its_totals_in_many_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    rows = checkpoint(spark.range(100_000, numPartitions=8).selectExpr("id", "if(id % 20 = 0, id, 1) AS key"))
+    totalled = with_group_measures(rows, ["key"], "count(*) AS size").selectExpr("*", "spark_partition_id() AS task")
+    hot = totalled.toPandas().query("key == 1")
+    assert set(hot["size"]) == {95_000} and hot.task.nunique() >= 4
+
+
 def test_top_rows(skewed):
     best = top_rows(skewed, ["key"], ["id DESC"], 2, "place")
     assert values(best.where("key = 0"), "place", "id") == [(1, 2997), (2, 2994)]

@@ -1,7 +1,7 @@
 """Splitting CSV text that sits in a column, where Spark's CSV reader cannot reach it.
 
 ``from_csv`` needs one record per row and one schema for all rows, while every results file has its own
-header. All repetition in the patterns is possessive, so matching takes linear time and constant stack
+header. Every repeated group in the patterns is possessive, so matching takes linear time and constant stack
 however long a field is.
 """
 
@@ -13,15 +13,15 @@ NULL_MARKERS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _RECORD_PARTS = (
-    r'[^"\r\n]++',  # ordinary text and commas
+    r'[^"\r\n]+',  # ordinary text and commas
     rf'(?<![^,\n])"{_INSIDE_QUOTES}"',  # a quoted field, which may span lines
     r'(?<=[^,\n])"',  # a quote inside a field, which is literal
     r"\r(?!\n)",  # a carriage return that ends no line
 )
 _NEXT_RECORD = rf"\G(?:\r?\n)*+((?:{'|'.join(_RECORD_PARTS)})*+)(?=\r?\n|\z)"
-_NEXT_FIELD = rf',((?:"{_INSIDE_QUOTES}")?+[^,]*+)'
+_NEXT_FIELD = rf',((?:"{_INSIDE_QUOTES}")?+[^,]*)'
 _QUOTED_START = rf'^"({_INSIDE_QUOTES})"'
 
 

@@ -35,8 +35,8 @@ def keep_first(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> D
 def with_group_measures(rows: DataFrame, group: Sequence[str], *measures: str, having: str = "true") -> DataFrame:
     """Add aggregates of its own group to each row, keeping the groups for which ``having`` holds.
 
-    Pass stored or checkpointed rows. The aggregates are checkpointed too: only when both sides of a join come
-    straight from a shuffle can Spark split a hot key over several tasks.
+    Pass stored or checkpointed rows without null keys. The aggregates are checkpointed too: only when both sides
+    of a join come straight from a shuffle can Spark split a hot key over several tasks.
     """
     return rows.join(checkpoint(rows.groupBy(*group).agg(*exprs(*measures)).where(having)), list(group))
 

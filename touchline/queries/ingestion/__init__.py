@@ -10,14 +10,14 @@ from touchline.functions.sql import exprs
 from touchline.operators import profiling
 from touchline.operators.staging import FULL_TIME, stage_matches
 from touchline.plans import ingest
-from touchline.plans.tables import LANDING, LOAD_LOG
+from touchline.plans.tables import LANDING
 from touchline.runtime import scratch_folder
 from touchline.schemas import LEAGUE_SEASON
 from touchline.sources import manifest, match_files
 from touchline.sources.headers import TEAM_AND_SCORE_ALIASES
 from touchline.sources.inputs import LEAGUE_FEEDS, LEAGUES, MATCH_FILES, RAW_MATCHES
 from touchline.sources.leagues import write_leagues_csv
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import PARTITION, Warehouse
 
 
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,22 +75,19 @@ def ingest_with_header_aliases(
 
 def append_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the downloads to a landing table with earlier loads, and account for each address's rows."""
-    history = RAW_MATCHES.read(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    ingest.append_landing_rows(warehouse, history)
+    ingest.append_landing_rows(warehouse, RAW_MATCHES.read(spark, data_dir), load_id="history")
     ingest.load_downloads(warehouse, MATCH_FILES.read(spark, data_dir))
 
-    stored = warehouse.read(LANDING).groupBy("source_url").agg(
-        *exprs(
-            "count(*) AS rows_after",
-            "count(DISTINCT loaded_at) AS loads",
-            f"count_if({IS_PLAYED}) AS played_rows",
-            "max(loaded_at) AS last_loaded_at",
-        )
+    measures = exprs(
+        f"count_if({PARTITION} = 'history') AS rows_before",
+        f"count_if({PARTITION} != 'history') AS rows_added",
+        "count(*) AS rows_after",
+        "count(DISTINCT loaded_at) AS loads",
+        f"count_if({IS_PLAYED}) AS played_rows",
+        "max(loaded_at) AS last_loaded_at",
     )
-    added = warehouse.read(LOAD_LOG).groupBy("source_url").agg(*exprs("sum(kept_rows) AS rows_added"))
-    counts = stored.join(added, "source_url", "left").fillna({"rows_added": 0})
-    return counts.selectExpr("source_url", "rows_after - rows_added AS rows_before", "rows_added", *stored.columns[1:])
+    return spark.table(warehouse.catalog_name(LANDING)).groupBy("source_url").agg(*measures)
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,17 @@
 """Matches whose odds, score and statistics do not fit together.
 
-A match gives a dozen readings, most of which should follow from another one: goals from shots on target, cards
+A match gives a number of readings, most of which should follow from another one: goals from shots on target, cards
 from fouls, the margin of victory from the odds. For each league and era a straight line and a spread are learnt
 for every reading, and learnt again without the readings that were far off, so that the faults to be found do not
 widen the norm. A match is flagged when its deviations together are too large to be chance, however many of the
-readings it has.
+readings it has. Plain contradictions need no learning and are left to the score consistency audit.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import both_sides
-from touchline.functions.odds import are_prices, booksum
-from touchline.functions.sql import evaluate_once, exprs, literal
+from touchline.functions.odds import are_prices
+from touchline.functions.sql import evaluate_once, exprs, literal, literals
 from touchline.runtime import broadcast_if_small, checkpoint
 
 ERA_YEARS = 5
@@ -27,35 +26,38 @@ _FAR_OFF = 4
 # Odds are rounded, so no reading is expected to be more exact than this.
 _LEAST_SPREAD = 0.02
 
+_ODDS_SOURCES = ("avg", "b365", "pinnacle", "max")
+_OUTCOMES = ("home", "draw", "away")
+
 
 def _steady(count: str) -> str:
-    """A count on a scale where chance moves small and large counts about equally far."""
-    return f"signum({count} + 0.375D) * sqrt(abs({count} + 0.375D))"
+    """A count on a scale where chance moves small and large counts about equally far (Anscombe, 1948)."""
+    return f"sqrt(abs({count} + 0.375D))"
 
 
 def _total(name: str) -> str:
-    return _steady(both_sides(f"home_{name}", f"away_{name}"))
-
-
-def _price(outcome: str, source: str) -> str:
-    """Odds as given, with impossible ones read as a dead certainty so that they stand out."""
-    odds = f"odds_{outcome}_{source}"
-    return f"CASE WHEN {are_prices(odds)} THEN {odds} WHEN {odds} IS NOT NULL THEN 1D END"
+    return _steady(f"double(home_{name}) + away_{name}")
 
 
 def _book(source: str) -> str:
-    return f"ln({booksum(*(_price(outcome, source) for outcome in ('home', 'draw', 'away')))})"
+    return "ln(" + " + ".join(f"{outcome}_chance_{source}" for outcome in _OUTCOMES) + ")"
 
 
 def _home_edge(source: str) -> str:
-    return f"ln({_price('away', source)} / {_price('home', source)})"
+    return f"ln(home_chance_{source} / away_chance_{source})"
+
+
+def _chance(outcome: str, source: str) -> str:
+    """The reciprocal of some odds. Impossible odds are read as a dead certainty, so that they stand out."""
+    odds = f"odds_{outcome}_{source}"
+    return f"if(NOT {are_prices(odds)}, 1D, 1 / {odds}) AS {outcome}_chance_{source}"
 
 
 # Each reading, and the one that it should follow from, if any.
 READINGS = {
     "market_margin": (_book("avg"), None),
-    "bookmaker_margin": (_book("b365"), None),
-    "bookmaker_against_market": (_home_edge("b365"), _home_edge("avg")),
+    **{f"{source}_margin": (_book(source), None) for source in _ODDS_SOURCES[1:]},
+    **{f"{source}_against_market": (_home_edge(source), _home_edge("avg")) for source in _ODDS_SOURCES[1:]},
     "score_against_odds": ("double(home_goals_ft) - away_goals_ft", _home_edge("avg")),
     "total_goals": (_total("goals_ft"), None),
     "half_time_against_full_time": (_total("goals_ht"), _total("goals_ft")),
@@ -80,30 +82,33 @@ def unusual_matches(matches: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     The score is in standard deviations of what chance gives. ``era`` is a first year, or 0 for undated matches.
     """
+    priced = matches.selectExpr("*", *(_chance(outcome, source) for source in _ODDS_SOURCES for outcome in _OUTCOMES))
     points = ", ".join(f"struct({given or '0D'} AS x, {value} AS y)" for value, given in READINGS.values())
     era = f"coalesce(int(year(match_date) DIV {ERA_YEARS}) * {ERA_YEARS}, 0)"
-    rows = checkpoint(matches.selectExpr(*_SHOWN, f"{era} AS era", f"array({points}) AS points"))
+    rows = checkpoint(priced.selectExpr(*_SHOWN, f"{era} AS era", f"array({points}) AS points"))
 
     rough = _one_per_reading(rows.join(_learn_norms(_one_per_reading(rows)), _CONTEXT))
-    norms = _learn_norms(rough, is_usable=f"abs({_deviation('reading_no')}) <= {_FAR_OFF}")
+    norms = _learn_norms(rough, is_usable=f"abs({_deviation('norms[reading_no]')}) <= {_FAR_OFF}")
 
-    deviations = rows.join(norms, _CONTEXT).selectExpr(
-        *_SHOWN, "era", *(f"{_deviation(number)} AS {name}" for number, name in enumerate(READINGS))
-    )
-    findings = (f"struct(abs({name}) AS size, '{name}' AS reason, {name} AS deviation)" for name in READINGS)
-    judged = deviations.selectExpr(
-        "*",
-        " + ".join(f"int({name} IS NOT NULL)" for name in READINGS) + " AS readings",
-        " + ".join(f"coalesce({name} * {name}, 0)" for name in READINGS) + " AS squares",
+    deviations = f"zip_with(points, norms, (point, norm) -> {_deviation('norm')}) AS deviations"
+    judged = evaluate_once(
+        rows.join(norms, _CONTEXT).selectExpr(*_SHOWN, "era", deviations),
+        readings="size(array_compact(deviations))",
+        squares="aggregate(deviations, 0D, (total, deviation) -> total + coalesce(deviation * deviation, 0))",
     )
     # The cube root of a chi-squared sum's mean is close to normal (Wilson and Hilferty, 1931).
     variance = "try_divide(2, 9 * readings)"
-    score = f"(cbrt(try_divide(squares, readings)) - 1 + {variance}) / sqrt({variance})"
-    return (
-        evaluate_once(judged, score=score)
-        .where(f"score > {literal(threshold)}")
-        .selectExpr(*_SHOWN, "era", "readings", "score", f"greatest({', '.join(findings)}) AS worst")
-        .selectExpr("* EXCEPT (worst)", "worst.reason AS main_reason", "worst.deviation AS main_deviation")
+    scored = judged.selectExpr(
+        *_SHOWN,
+        "era",
+        "readings",
+        f"(cbrt(try_divide(squares, readings)) - 1 + {variance}) / sqrt({variance}) AS score",
+        "array_max(transform(deviations, (deviation, i) -> struct(abs(deviation), i, deviation))) AS worst",
+    )
+    return scored.where(f"score > {literal(threshold)}").selectExpr(
+        "* EXCEPT (worst)",
+        f"get(array({literals(READINGS)}), worst.i) AS main_reason",
+        "worst.deviation AS main_deviation",
     )
 
 
@@ -111,10 +116,9 @@ def _one_per_reading(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "posexplode(points) AS (reading_no, point)").selectExpr("*", "point.*")
 
 
-def _deviation(reading_no: int | str) -> str:
-    """How many spreads a reading lies from its line; null for a reading that the match lacks."""
-    point, norm = f"points[{reading_no}]", f"norms[{reading_no}]"
-    return f"({point}.y - {norm}.intercept - {norm}.slope * {point}.x) / {norm}.spread"
+def _deviation(norm: str) -> str:
+    """How many spreads a ``point`` lies from its line; null for a reading that the match lacks."""
+    return f"(point.y - {norm}.intercept - {norm}.slope * point.x) / {norm}.spread"
 
 
 def _learn_norms(readings: DataFrame, is_usable: str = "x + y IS NOT NULL") -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams under late rows, restarts and crashes in the middle of a batch."""
 
+import os
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -81,6 +82,16 @@ def test_a_running_monitor_counts_a_very_late_row_in_its_own_hour(spark, warehou
     ]
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_not_skipped(spark, warehouse, arrive, tmp_path):
+    rows = landing(spark, landed("A", "B", 1, 0))
+    start_load_monitor(arrive(rows), warehouse).awaitTermination()
+    stream = arrive(rows)
+    for file in (tmp_path / "inbox").glob("*.parquet"):
+        os.utime(file, (10**9, 10**9))
+    start_load_monitor(stream, warehouse).awaitTermination()
+    assert values(warehouse.read(tables.HOURLY_LOADS), "landed_rows") == [(2,)]
+
+
 def test_a_late_row_joins_two_sessions(spark, warehouse, arrive):
     def sessions_after(*loads: tuple[str, float]) -> list[tuple]:
         rows = [landed("A", "B", 1, 0, league_code=league, loaded_at=minute(at)) for league, at in loads]

@@ -18,6 +18,16 @@ def parse_match_date(text: str) -> str:
         THEN try_cast(concat_ws('-', {year}, substr({text}, 4, 2), substr({text}, 1, 2)) AS DATE) END"""
 
 
+def guess_date(text: str) -> str:
+    """The date that a text probably means, also if it is ISO, dotted, dashed, unpadded or padded with blanks."""
+    day_first = rf"regexp_replace({text}, r'^\s*(\d{{4}})[-./](\d\d?)[-./](\d\d?)\s*\z', '$3/$2/$1')"
+    day, month, year = (
+        rf"regexp_extract({day_first}, r'^\s*(\d\d?)[-./](\d\d?)[-./]((?:[1-9]\d)?\d\d)\s*\z', {part})"
+        for part in (1, 2, 3)
+    )
+    return f"try_cast(concat_ws('-', {_four_digit_year(year)}, {month}, {day}) AS DATE)"
+
+
 def season_code(start_year: str) -> str:
     """The code of the season that starts in a year: 1999 gives '9900'."""
     return f"format_string('%02d%02d', {start_year} % 100, ({start_year} + 1) % 100)"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.calendar import ALL_SEASONS
-from touchline.functions.matches import IS_PLAYED, UNPLAYED_REASON, is_result_code
+from touchline.functions.calendar import ALL_SEASONS, guess_date
+from touchline.functions.matches import HAS_BAD_DATE, IS_PLAYED, UNPLAYED_REASON, is_result_code
 from touchline.functions.sql import exprs
 from touchline.operators.groups import window, window_by_group, with_group_measures
 from touchline.operators.staging import MATCH_STATISTICS, VENUES, WHOLE_ROW, latest_first, played_rows
@@ -54,6 +54,17 @@ def staging_reconciliation(landing: DataFrame, left_out: DataFrame) -> DataFrame
     return rows.groupBy(*LEAGUE_SEASON).agg(*measures)
 
 
+def unreadable_dates(rows: DataFrame) -> DataFrame:
+    """Per file, the ways of writing a date that staging cannot read, among the winning landing ``rows``.
+
+    ``shape`` is the text with every digit as 9. ``repairable`` counts the matches whose date is clear nonetheless.
+    """
+    unread = rows.where(f"date IS NOT NULL AND {HAS_BAD_DATE}")
+    shape = "translate(date, '012345678', '999999999') AS shape"
+    measures = exprs("count(*) AS matches", f"count({guess_date('date')}) AS repairable", "min(date) AS example")
+    return unread.groupBy(*exprs("source_url", shape)).agg(*measures)
+
+
 def near_duplicate_matches(matches: DataFrame) -> DataFrame:
     """Staged matches that are one fixture written in several ways, each with the copy worth keeping."""
     fixture = ["league_code", "match_date", "home", "away"]

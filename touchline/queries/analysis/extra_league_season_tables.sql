@@ -1,3 +1,4 @@
+-- DuckDB respells numbers such as 19.20 and 1e3, so this agrees with the query only for plainly written seasons.
 SELECT
     *,
     row_number() OVER (

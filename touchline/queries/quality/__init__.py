@@ -49,6 +49,11 @@ def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_staging(Warehouse.scratch(spark), RAW_MATCHES.read(spark, data_dir))
 
 
+def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why matches lack a date: each file's unreadable date formats, and how many dates could be repaired."""
+    return audits.unreadable_dates(read_latest_rows(spark, data_dir, through="date"))
+
+
 def near_duplicate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches that were staged twice because their date or names are written differently."""
     return audits.near_duplicate_matches(read_matches(spark, data_dir, FULL_TIME))

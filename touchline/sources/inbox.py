@@ -10,12 +10,15 @@ from touchline.sources.folders import Folder
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+# By default Spark ignores an arriving file that was last modified a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that appear anywhere below a folder. A backlog comes in batches of bounded size."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes_per_batch}
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": _ANY_AGE}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 

@@ -57,15 +57,18 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def change(key: str, value) -> None:
-        changed.append(key)
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -54,8 +54,8 @@ def test_a_hot_group_of_exact_copies_is_split_too(spark, limit_groups):
     assert max(Counter(row.task for row in numbered).values()) <= 1000
 
 
-def test_a_hot_group_gets_its_totals_in_many_tasks(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_a_hot_group_gets_its_totals_in_many_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr("touchline.runtime.MAX_BROADCAST_BYTES", 0)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     rows = checkpoint(spark.range(100_000, numPartitions=8).selectExpr("id", "if(id % 20 = 0, id, 1) AS key"))

@@ -56,8 +56,9 @@ def test_files_are_decoded_once_and_parsed_in_the_jvm(spark, small_dir, plan_of)
         assert not re.search("Python|Arrow", " ".join(steps(plan)))
 
 
-def test_only_small_sides_are_broadcast(spark, plan_of, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+@pytest.mark.parametrize("own_limit", ["-1", "1t"])
+def test_only_small_sides_are_broadcast_whatever_spark_would_choose(spark, plan_of, configure, own_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", own_limit)
     for count, is_broadcast in ((10**3, True), (10**9, False)):
         joined = spark.range(10**10).join(broadcast_if_small(spark.range(count), count), "id")
         assert ("BroadcastHashJoin" in steps(plan_of(joined))) == is_broadcast

@@ -8,7 +8,6 @@ readings it has. Plain contradictions need no learning and are left to the score
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions.odds import are_prices
 from touchline.functions.sql import evaluate_once, exprs, literal, literals
@@ -133,8 +132,8 @@ def _learn_norms(readings: DataFrame, is_usable: str = "x + y IS NOT NULL") -> D
     spread = f"sqrt(greatest(({unexplained}) / greatest(n - 2, 1), {literal(_LEAST_SPREAD**2)}))"
     line = f"struct((y - {slope} * x) / n AS intercept, {slope} AS slope, {spread} AS spread)"
 
-    general = F.broadcast(pooled.selectExpr("reading_no", f"{line} AS general"))
+    general = broadcast_if_small(pooled.selectExpr("reading_no", f"{line} AS general"), count=len(READINGS))
     chosen = local.join(general, "reading_no").selectExpr("*", f"if(n >= {MIN_READINGS}, {line}, general) AS norm")
     in_order = "sort_array(collect_list(struct(reading_no, norm))).norm AS norms"
     norms = checkpoint(chosen.groupBy(*_CONTEXT).agg(*exprs(in_order)))
-    return broadcast_if_small(norms, norms.count(), row_bytes=64 * len(READINGS))
+    return broadcast_if_small(norms, row_bytes=64 * len(READINGS))

@@ -15,7 +15,7 @@ from touchline.functions.sql import compound_key, exprs, literal
 from touchline.models.components import number_nodes
 from touchline.models.pools import pool_by_component, solve_pools, split_large_pools
 from touchline.operators.staging import VENUES
-from touchline.runtime import checkpoint
+from touchline.runtime import checkpoint, written
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
@@ -83,7 +83,7 @@ def _with_ratings(games: DataFrame, ratings: DataFrame) -> DataFrame:
 def _updated(ratings: DataFrame, played: DataFrame) -> DataFrame:
     both = ratings.join(played.toDF("node", "new_rating", "new_peak"), "node", "left")
     latest = both.selectExpr("node", "coalesce(new_rating, rating) AS rating", "greatest(peak, new_peak) AS peak")
-    return checkpoint(latest)
+    return written(latest)
 
 
 def _home_gain(score, home_rating, away_rating):

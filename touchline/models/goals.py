@@ -45,8 +45,7 @@ def predict_match_goals(matches: DataFrame, cut_off: date = CUT_OFF) -> Forecast
         prior_goals = literal(_PRIOR_MATCHES * usual[f"{venue}_rate"])
         return f"(sum(greatest({venue}_goals_ft, 0)) + {prior_goals}) / (count(*) + {_PRIOR_MATCHES}) AS {venue}_rate"
 
-    rates = checkpoint(training.groupBy("league_code").agg(*exprs(*map(league_rate, VENUES))))
-    rates = broadcast_if_small(rates, rates.count())
+    rates = broadcast_if_small(checkpoint(training.groupBy("league_code").agg(*exprs(*map(league_rate, VENUES)))))
     earlier, later = (rows.join(rates, "league_code", "left").fillna(usual) for rows in (earlier, later))
 
     strengths = _strengths(team_matches(earlier.unionByName(later), *usual), cut_off)
@@ -133,4 +132,4 @@ def _strengths(sides: DataFrame, cut_off: date) -> DataFrame:
         f"{faded('scored')} / {faded('usual_scored')} AS attack",
         f"{faded('conceded')} / {faded('usual_conceded')} AS defence",
     )
-    return checkpoint(strengths.where(f"match_date >= DATE '{cut_off}'"))
+    return broadcast_if_small(checkpoint(strengths.where(f"match_date >= DATE '{cut_off}'")))

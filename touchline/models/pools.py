@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from touchline.models.components import connected_components
 from touchline.operators.groups import split_by_size
-from touchline.runtime import checkpoint, max_group_rows, max_pool_rows
+from touchline.runtime import broadcast_if_small, checkpoint, max_group_rows, max_pool_rows
 
 
 def pool_by_component(
@@ -22,7 +22,7 @@ def pool_by_component(
     Returns the links whose ``pool`` fits one task, and all others or None.
     """
     components = connected_components(links.selectExpr(f"{ends[0]} AS a", f"{ends[1]} AS b", *near), near)
-    pooled = checkpoint(links.drop(*near).join(components.toDF(ends[0], "pool"), ends[0]))
+    pooled = checkpoint(links.drop(*near).join(broadcast_if_small(components.toDF(ends[0], "pool")), ends[0]))
     fitting, others = split_by_size(pooled, ["pool"], max_pool_rows(links.sparkSession))
     return fitting, None if others is None else checkpoint(others.drop("pool"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.sql import exprs, literal
-from touchline.runtime import checkpoint
+from touchline.runtime import broadcast_if_small, checkpoint
 from touchline.schemas import TEAM_SEASON
 
 MIN_PLAYED = 10
@@ -57,5 +57,5 @@ def team_style_clusters(profiles: DataFrame, styles: int = STYLES, seed: int = 0
     grouped = model.transform(vectors).drop("features")
     means = (f"sum(weight * {axis}) / sum(weight) AS mean_{axis}" for axis in AXES)
     squares = " + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in AXES)
-    placed = grouped.join(F.broadcast(grouped.groupBy("style").agg(*exprs(*means))), "style")
+    placed = grouped.join(broadcast_if_small(grouped.groupBy("style").agg(*exprs(*means)), count=styles), "style")
     return profiles.join(placed, list(AXES)).selectExpr(*TEAM_SEASON, "style", f"sqrt({squares}) AS distance")

@@ -38,7 +38,8 @@ def with_group_measures(rows: DataFrame, group: Sequence[str], *measures: str, h
     Pass stored or checkpointed rows without null keys. The aggregates are checkpointed too: only when both sides
     of a join come straight from a shuffle can Spark split a hot key over several tasks.
     """
-    return rows.join(checkpoint(rows.groupBy(*group).agg(*exprs(*measures)).where(having)), list(group))
+    totals = checkpoint(rows.groupBy(*group).agg(*exprs(*measures)).where(having))
+    return rows.join(broadcast_if_small(totals, row_bytes=256), list(group))
 
 
 def split_by_size(
@@ -52,8 +53,7 @@ def split_by_size(
     oversized = rows.groupBy(*group).count().where(f"count > {limit}").drop("count")
     if oversized.isEmpty():
         return rows, None
-    oversized = checkpoint(oversized)
-    keys = broadcast_if_small(oversized, oversized.count())
+    keys = broadcast_if_small(checkpoint(oversized))
     small, large = (rows.join(keys, list(group), how).select(rows.columns) for how in ("anti", "semi"))
     return small, large
 
@@ -143,7 +143,7 @@ def _cumulate_in_ranges(
     return (
         _cumulate(ranges, piece, order, totals)
         .drop("group_rows")
-        .join(carried, piece)
+        .join(carried.hint("merge"), piece)
         .withColumns({name: F.expr(f"{name} + _before_{name}") for name in summed})
         .drop("_range", *(f"_before_{name}" for name in summed))
     )

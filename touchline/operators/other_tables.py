@@ -80,7 +80,7 @@ def extra_league_season_tables(landing: DataFrame) -> DataFrame:
     # A row under another season code may supersede one of these leagues' rows, so only leagues are pre-selected.
     is_extra = f"season_code = '{ALL_SEASONS}'"
     leagues = checkpoint(landing.where(is_extra).select("league_code").distinct())
-    candidates = landing.join(broadcast_if_small(leagues, leagues.count()), "league_code", "semi")
+    candidates = landing.join(broadcast_if_small(leagues), "league_code", "semi")
     rows = latest_rows(candidates).where(is_extra).selectExpr("*", f"{json_members('_extra_columns')} AS members")
 
     label = member_as_written("_extra_columns", "members", "season")

@@ -25,7 +25,6 @@ LEFT_OUT_ROWS = Table("staging", "left_out_rows")
 # The date is part of a match's key, so a correction never moves a match to another partition.
 SETTLED_MATCHES = Table("staging", "settled_matches", _period("year(match_date)"))
 RECENT_MATCHES = Table("staging", "recent_matches")
-CURRENT_MATCHES = Table("staging", "current_matches")
 MERGED_LOADS = Table("staging", "merged_loads")
 
 TEAM_SEASONS = Table("analytics", "team_seasons")

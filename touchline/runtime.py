@@ -46,6 +46,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, as Parquet, for rows that a loop keeps joining with themselves.
+
+    A checkpoint inherits Spark's estimate of its size. Each self-join squares that number, until merely planning
+    the next step takes minutes. Files have their real size.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The size above which a group is split over several tasks, so that it holds up no stage."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
@@ -56,12 +67,14 @@ def max_pool_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_POOL_ROWS, "2000000"))
 
 
-def broadcast_if_small(rows: DataFrame, count: int, row_bytes: int = 128) -> DataFrame:
-    """Mark ``count`` rows for broadcast if they are small enough for that; otherwise leave the join to Spark.
+def broadcast_if_small(rows: DataFrame, count: int | None = None, row_bytes: int = 128) -> DataFrame:
+    """Mark one side of a join for broadcast if it is small, and for a shuffle if not.
 
-    The default width is ample for a row of keys.
+    Without a ``count`` the rows are counted, so they should be stored or checkpointed. Spark's own guess goes by
+    compressed file sizes and can be far too low. The default width is ample for a row of keys.
     """
-    return F.broadcast(rows) if count * row_bytes <= MAX_BROADCAST_BYTES else rows
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count * row_bytes <= MAX_BROADCAST_BYTES else rows.hint("merge")
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

@@ -37,7 +37,7 @@ def start_match_merge(rows: DataFrame, matches: CurrentMatches, every: str | Non
 
 def with_verdict(rows: DataFrame, leagues: DataFrame) -> DataFrame:
     """Add to each landing row the first reason for setting it aside as ``verdict``, or 'accepted'."""
-    listed = broadcast_if_small(leagues.selectExpr("league_code", "true AS is_listed"), leagues.count())
+    listed = broadcast_if_small(leagues.selectExpr("league_code", "true AS is_listed"))
     verdict = f"""coalesce({UNPLAYED_REASON}, CASE
         WHEN {HAS_BAD_DATE} THEN 'bad_date'
         WHEN {HAS_BAD_RESULT} THEN 'bad_result'

@@ -78,7 +78,7 @@ def start_score_conflicts(rows: DataFrame, warehouse: Warehouse, every: str | No
     def alert(batch: DataFrame, load_id: str) -> None:
         reported = checkpoint(batch.distinct())
         warehouse.create(tables.REPORTED_SCORES, reported.schema)
-        matches = broadcast_if_small(reported.select("match_id"), reported.count())
+        matches = broadcast_if_small(reported.select("match_id"))
         known = warehouse.read(tables.REPORTED_SCORES).join(matches, "match_id", "semi")
         marked = known.selectExpr("*", "false AS is_new").unionByName(reported.selectExpr("*", "true AS is_new"))
         scores = checkpoint(marked.groupBy(*reported.columns).agg(*exprs("bool_and(is_new) AS is_new")))
@@ -109,4 +109,5 @@ def _new_conflicts(scores: DataFrame) -> DataFrame:
         for n in (1, 2)
     )
     in_order = "array(home_goals_1, away_goals_1) < array(home_goals_2, away_goals_2)"
-    return lesser.join(greater, "match_id").where(f"{in_order} AND (is_new_1 OR is_new_2)").drop("is_new_1", "is_new_2")
+    pairs = lesser.join(greater.hint("merge"), "match_id")
+    return pairs.where(f"{in_order} AND (is_new_1 OR is_new_2)").drop("is_new_1", "is_new_2")

@@ -23,11 +23,11 @@ def odds_quantiles(rows: DataFrame) -> DataFrame:
     """The number of valid prices and five of their quantiles, per season and odds column of landing rows."""
 
     def spread(column: str) -> str:
-        price = f"if({are_prices(column)}, {column}, NULL)"
-        quantiles = f"percentile_approx({price}, array({literals(QUANTILES.values())}), {QUANTILE_ACCURACY})"
-        return f"struct(count({price}) AS value_count, {quantiles} AS at) AS {column}"
+        quantiles = f"percentile_approx({column}, array({literals(QUANTILES.values())}), {QUANTILE_ACCURACY})"
+        return f"struct(count({column}) AS value_count, {quantiles} AS at) AS {column}"
 
-    per_season = rows.groupBy("season_code").agg(*exprs(*map(spread, ODDS_COLUMNS)))
+    prices = (f"if({are_prices(column)}, {column}, NULL) AS {column}" for column in ODDS_COLUMNS)
+    per_season = rows.selectExpr("season_code", *prices).groupBy("season_code").agg(*exprs(*map(spread, ODDS_COLUMNS)))
     per_column = per_season.unpivot("season_code", None, "column_name", "spread")
     return per_column.where("spread.value_count > 0").selectExpr(
         "season_code",

@@ -3,7 +3,7 @@
 Each task merges the nodes that its own share of the edges connects. A node that several tasks have seen ties
 their merged nodes together, and those ties are the far smaller graph of the next pass. Merged nodes are named
 after a member picked by a fresh hash, so even a long chain shrinks by a constant factor in every pass. No task
-needs all edges of a node, let alone of a component.
+needs all edges of a node, let alone of a component. The passes end when the ties fit one task's share.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +17,7 @@ from touchline.runtime import checkpoint, max_pool_rows
 
 
 def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFrame:
-    """The ``component`` of every ``node`` that occurs in the string columns ``a`` or ``b`` of the edges.
+    """The ``component`` of every ``node`` that occurs in the columns ``a`` or ``b`` of the edges.
 
     A component is named after an arbitrary member. ``near`` names columns in which the edges of one component
     tend to agree; they only save passes. Pass stored or checkpointed edges.
@@ -31,6 +31,16 @@ def number_nodes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[pa.Arra
     return encoded.dictionary, *np.split(encoded.indices.to_numpy(), 2)
 
 
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of some numbered nodes, the lowest one that the edges ``a``, ``b`` connect it to."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _label(edges: DataFrame, near: Sequence[str], pass_no: int) -> DataFrame:
     limit = max_pool_rows(edges.sparkSession)
 
@@ -41,13 +51,17 @@ def _label(edges: DataFrame, near: Sequence[str], pass_no: int) -> DataFrame:
             if sum(map(len, share)) >= limit:
                 yield _merge(pa.Table.from_batches(share))
                 share = []
-        if share:
+        if sum(map(len, share)):
             yield _merge(pa.Table.from_batches(share))
 
     order = [*near, "a", "b"]
-    shares = edges.repartitionByRange(*order).sortWithinPartitions(*order)
+    last_pass = edges.count() <= limit
+    shares = edges.coalesce(1) if last_pass else edges.repartitionByRange(*order).sortWithinPartitions(*order)
     drawn = shares.selectExpr("a", "b", f"xxhash64({pass_no}, a) AS a_lot", f"xxhash64({pass_no}, b) AS b_lot")
-    merged = checkpoint(drawn.mapInArrow(merge_shares, "node string, root string"))
+    node_type = edges.schema["a"].dataType.simpleString()
+    merged = checkpoint(drawn.mapInArrow(merge_shares, f"node {node_type}, root {node_type}"))
+    if last_pass:
+        return merged.withColumnRenamed("root", "component")
 
     parents = merged.groupBy("node").agg(*exprs("min(root) AS parent"))
     ties = merged.join(parents, "node").where("root != parent").selectExpr("parent AS a", "root AS b")
@@ -66,11 +80,5 @@ def _merge(edges: pa.Table) -> pa.RecordBatch:
     lots[a], lots[b] = edges["a_lot"].to_numpy(), edges["b_lot"].to_numpy()
     by_lot = np.argsort(lots)
     place = np.argsort(by_lot)
-    a, b = place[a], place[b]
-
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = lowest_connected(len(nodes), place[a], place[b])
     return pa.record_batch({"node": nodes.take(by_lot), "root": nodes.take(by_lot[root])})

@@ -1,0 +1,14 @@
+"""Bounded, repeatable samples to fit models on."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_sample(rows: DataFrame, size: int, *key: str, total: int | None = None) -> DataFrame:
+    """At most ``size`` rows, drawn and ordered by a hash of the key; all rows if there are no more than that.
+
+    Rows are thinned where they lie, so that only about twice ``size`` meet in one task. ``total`` saves counting them.
+    """
+    stride = max((rows.count() if total is None else total) // (2 * size), 1)
+    lot = F.xxhash64(*key)
+    return rows.where(F.pmod(lot, stride) == 0).orderBy(lot).limit(size)

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.support import expected_rows, values
+from touchline.models import styles
 from touchline.models.neighbours import similar_team_seasons
 from touchline.models.styles import AXES, style_profiles, team_style_clusters
 from touchline.queries import modelling
@@ -83,3 +84,20 @@ def test_few_distinct_profiles_get_a_style_each(spark, distinct):
     found = team_style_clusters(style_profiles(spark.createDataFrame(seasons))).toPandas()
     assert found["style"].value_counts().tolist() == [4] * distinct
     np.testing.assert_allclose(found.distance, 0, atol=1e-9)
+
+
+@pytest.mark.parametrize(("size", "draw"), [(size, draw) for size in (10, 50, 51, 500) for draw in range(3)])
+def test_five_separate_groups_are_found_at_every_size(spark, monkeypatch, size, draw):
+    monkeypatch.setattr(styles, "SEED_PROFILES", 100)
+    groups = np.arange(size) % 5
+    averages = 20 * np.eye(5, 4)[groups] + np.random.default_rng(draw).normal(10, 0.5, (size, 4))
+    profiles = style_profiles(spark.createDataFrame(made_up_seasons(list(map(str, groups)), averages)))
+    pairs = set(values(team_style_clusters(profiles, seed=draw), "team", "style"))
+    assert sorted(style for _, style in pairs) == [0, 1, 2, 3, 4]
+
+
+def test_a_style_that_starts_without_profiles_is_refilled(spark, monkeypatch):
+    monkeypatch.setattr(styles, "_fit_sample", lambda *_: (0, np.arange(20.0).reshape(5, 4) * 100))
+    seasons = made_up_seasons(["A"] * 30, np.random.default_rng(0).normal(10, 2, (30, 4)))
+    found = team_style_clusters(style_profiles(spark.createDataFrame(seasons)))
+    assert set(values(found, "style")) == {(style,) for style in range(5)}

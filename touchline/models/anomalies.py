@@ -16,8 +16,8 @@ from touchline.runtime import broadcast_if_small, checkpoint
 ERA_YEARS = 5
 THRESHOLD = 4.0
 
-# With fewer readings than this, a league and era is judged by the norm of all leagues and eras.
-MIN_READINGS = 30
+# Every league and era learns from its own readings and this many that are like those of all leagues and eras.
+POOLED_READINGS = 10
 
 # Readings further off than this many spreads are left out of the second fit.
 _FAR_OFF = 4
@@ -125,15 +125,16 @@ def _learn_norms(readings: DataFrame, is_usable: str = "x + y IS NOT NULL") -> D
     marked = readings.selectExpr(*_CONTEXT, "reading_no", "x", "y", f"{is_usable} AS is_usable")
     sums = (f"sum({term}) FILTER (WHERE is_usable) AS {name}" for name, term in _SUMS.items())
     local = checkpoint(marked.groupBy(*_CONTEXT, "reading_no").agg(*exprs(*sums)))
-    pooled = local.groupBy("reading_no").agg(*exprs(*(f"sum({name}) AS {name}" for name in _SUMS)))
+    means = (f"try_divide(sum({name}), sum(n)) AS usual_{name}" for name in _SUMS)
+    pooled = broadcast_if_small(local.groupBy("reading_no").agg(*exprs(*means)), count=len(READINGS))
+    blended = (f"coalesce({name}, 0) + {POOLED_READINGS} * usual_{name} AS {name}" for name in _SUMS)
+    steadied = local.join(pooled, "reading_no").selectExpr(*_CONTEXT, "reading_no", *blended)
 
     slope = "if(xx - x * x / n > 1e-9 * n, (xy - x * y / n) / (xx - x * x / n), 0)"
     unexplained = f"yy - y * y / n - {slope} * (xy - x * y / n)"
     spread = f"sqrt(greatest(({unexplained}) / greatest(n - 2, 1), {literal(_LEAST_SPREAD**2)}))"
     line = f"struct((y - {slope} * x) / n AS intercept, {slope} AS slope, {spread} AS spread)"
 
-    general = broadcast_if_small(pooled.selectExpr("reading_no", f"{line} AS general"), count=len(READINGS))
-    chosen = local.join(general, "reading_no").selectExpr("*", f"if(n >= {MIN_READINGS}, {line}, general) AS norm")
-    in_order = "sort_array(collect_list(struct(reading_no, norm))).norm AS norms"
-    norms = checkpoint(chosen.groupBy(*_CONTEXT).agg(*exprs(in_order)))
+    in_order = f"sort_array(collect_list(struct(reading_no, {line} AS norm))).norm AS norms"
+    norms = checkpoint(steadied.groupBy(*_CONTEXT).agg(*exprs(in_order)))
     return broadcast_if_small(norms, row_bytes=64 * len(READINGS))

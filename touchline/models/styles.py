@@ -2,20 +2,24 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from touchline.functions.sql import exprs, literal
-from touchline.runtime import broadcast_if_small, checkpoint
+from touchline.functions.sql import exprs, literal, literals
+from touchline.operators.sampling import bounded_sample
+from touchline.runtime import checkpoint
 from touchline.schemas import TEAM_SEASON
 
 MIN_PLAYED = 10
 STYLES = 5
 AXES = ("shots", "shots_on_target", "corners", "fouls")
 
-_PROFILES_PER_TASK = 20_000
+# The first centres are the best of several fits on at most this many distinct profiles.
+SEED_PROFILES = 10_000
+_SEED_TRIES = 10
+
+# Fitting ends when a step lowers the squared distances by less than this share.
+_TOLERANCE = 1e-4
 
 
 def style_profiles(seasons: DataFrame, min_played: int = MIN_PLAYED) -> DataFrame:
@@ -39,23 +43,62 @@ def style_profiles(seasons: DataFrame, min_played: int = MIN_PLAYED) -> DataFram
 def team_style_clusters(profiles: DataFrame, styles: int = STYLES, seed: int = 0) -> DataFrame:
     """Each profile's ``style``, learnt by k-means, and its ``distance`` from the mean profile of that style.
 
-    Equal profiles are clustered once, with their number as weight. They are laid out in a fixed order, so that the
-    same input gives the same groups however it is partitioned.
+    Equal profiles are clustered once, with their number as weight. Centres are seeded by k-means++ on a bounded
+    sample, and then moved to the means of all profiles until they settle. Sums are exact decimals, so the same input
+    gives the same groups however it is partitioned.
     """
     points = checkpoint(profiles.groupBy(*AXES).agg(*exprs("count(*) AS weight")))
-    distinct = points.count()
-    if distinct <= 1:
+    sample = np.array(bounded_sample(points, SEED_PROFILES, *AXES).collect())
+    if len(sample) <= 1:
         return profiles.selectExpr(*TEAM_SEASON, "0 AS style", "0D AS distance")
 
-    laid_out = points.repartition(math.ceil(distinct / _PROFILES_PER_TASK), *AXES).sortWithinPartitions(*AXES)
-    vectors = checkpoint(laid_out).withColumn("features", array_to_vector(F.array(*AXES)))
-    # Drawing without replacement makes every point a centre when there are no more points than styles.
-    start = "random" if distinct <= 10 * styles else "k-means||"
-    k_means = KMeans(k=min(styles, distinct), seed=seed, initMode=start, initSteps=3, weightCol="weight")
-    model = k_means.setPredictionCol("style").fit(vectors)
-
-    grouped = model.transform(vectors).drop("features")
-    means = (f"sum(weight * {axis}) / sum(weight) AS mean_{axis}" for axis in AXES)
-    squares = " + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in AXES)
-    placed = grouped.join(broadcast_if_small(grouped.groupBy("style").agg(*exprs(*means)), count=styles), "style")
-    return profiles.join(placed, list(AXES)).selectExpr(*TEAM_SEASON, "style", f"sqrt({squares}) AS distance")
+    chance = np.random.default_rng(seed)
+    tries = (_fit_sample(sample[:, :-1], sample[:, -1], min(styles, len(sample)), chance) for _ in range(_SEED_TRIES))
+    centres, means = _settle(points, min(tries, key=lambda fit: fit[0])[1])
+    squares = " + ".join(f"pow({axis} - array({literals(mean)})[style], 2)" for axis, mean in zip(AXES, means.T))
+    placed = profiles.selectExpr("*", f"{_nearest(centres)}.style AS style")
+    return placed.selectExpr(*TEAM_SEASON, "style", f"sqrt({squares}) AS distance")
+
+
+def _fit_sample(
+    points: np.ndarray, weights: np.ndarray, styles: int, chance: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The squared distances and the centres of one run of k-means++ (Arthur and Vassilvitskii, 2007)."""
+
+    def squares(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    centres, odds = np.empty((0, points.shape[1])), weights
+    for _ in range(styles):
+        centres = np.vstack([centres, chance.choice(points, p=odds / odds.sum())])
+        odds = weights * squares(centres).min(axis=1)
+    before = math.inf
+    while (cost := weights @ (distances := squares(centres)).min(axis=1)) < (1 - _TOLERANCE) * before:
+        before, nearest = cost, distances.argmin(axis=1)
+        for style in np.unique(nearest):
+            centres[style] = np.average(points[nearest == style], axis=0, weights=weights[nearest == style])
+    return cost, centres
+
+
+def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The final centres, and the means of their points. A centre without points moves to the worst placed one."""
+    sums = [f"sum(cast(weight * {value} AS DECIMAL(28, 12)))" for value in ("1", "squares", *AXES)]
+    before = math.inf
+    while True:
+        placed = points.selectExpr("*", f"inline(array({_nearest(centres)}))")
+        totals = np.array(sorted(placed.groupBy("style").agg(*exprs(*sums)).collect()), dtype=float)
+        cost, means = totals[:, 2].sum(), totals[:, 3:] / totals[:, 1:2]
+        if len(means) < len(centres):
+            worst = placed.selectExpr(f"max(array(squares, {', '.join(AXES)}))").first()[0]
+            centres[np.setdiff1d(np.arange(len(centres)), totals[:, 0])[0]] = worst[1:]
+        elif cost < (1 - _TOLERANCE) * before:
+            before, centres = cost, means
+        else:
+            return centres, means
+
+
+def _nearest(centres: np.ndarray) -> str:
+    """The ``squares`` of a profile's distance from the nearest centre, and that centre's number as ``style``."""
+    sums = (" + ".join(f"pow({axis} - {literal(at)}, 2)" for axis, at in zip(AXES, centre)) for centre in centres)
+    options = ", ".join(f"struct({squares} AS squares, {style} AS style)" for style, squares in enumerate(sums))
+    return f"array_min(array({options}))"

@@ -18,10 +18,16 @@ def parse_double(text: str) -> str:
 
 
 def parse_int(text: str) -> str:
-    """Like ``parse_double`` for whole values that fit an int: '2.0' is 2 and '2.5' is null."""
-    value = f"try_cast({text} AS DOUBLE)"
+    """Like ``parse_double`` for whole values that fit an int: '2.0' is 2 and '2.5' is null.
+
+    A numeral is whole if its exponent moves the point past its last non-zero digit. A double could not tell.
+    """
+    mantissa = rf"regexp_extract({text}, r'[\d.]+', 0)"
+    digits = f"trim(TRAILING '0' FROM replace({mantissa}, '.', ''))"
+    exponent = rf"coalesce(try_cast(regexp_extract({text}, r'[eE]([+-]?\d+)') AS DOUBLE), 0)"
+    is_whole = f"({digits} = '' OR length({digits}) <= length(substring_index({mantissa}, '.', 1)) + {exponent})"
     return f"""CASE WHEN {text} RLIKE {_SHORT_WHOLE} THEN try_cast({text} AS INT)
-        WHEN {text} RLIKE {_NUMERAL} AND {value} % 1 = 0 THEN try_cast({value} AS INT) END"""
+        WHEN {text} RLIKE {_NUMERAL} AND {is_whole} THEN try_cast(try_cast({text} AS DOUBLE) AS INT) END"""
 
 
 def both_sides(home: str, away: str) -> str:

@@ -76,7 +76,7 @@ def near_duplicate_matches(matches: DataFrame) -> DataFrame:
             "lower(home_team) AS home",
             "lower(away_team) AS away",
             "struct(home_goals_ft, away_goals_ft) AS score",
-            "timestampdiff(MICROSECOND, loaded_at, TIMESTAMP_NTZ '1970-01-01') AS age",
+            "TIMESTAMP_NTZ '1970-01-01' - loaded_at AS age",
         )
     )
     measures = ("count(*) AS copies", "min(struct(age, match_id, score)) AS keep")

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -97,7 +98,7 @@ def crash_before_publishing(table: Table) -> Iterator[None]:
     publish = Warehouse._publish
 
     def publish_or_crash(warehouse, written, published):
-        if written == table and published.paths:
+        if written == table and published.paths():
             raise RuntimeError("crashed on purpose")
         publish(warehouse, written, published)
 
@@ -106,6 +107,27 @@ def crash_before_publishing(table: Table) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def storage_traffic() -> Iterator[tuple[dict[Table, set[str]], dict[Table, set[str]]]]:
+    """The partitions of each table that the enclosed job reads, and those that it writes, by their folders' names."""
+    read, publish = Warehouse.read, Warehouse._publish
+    was_read, was_written = defaultdict(set), defaultdict(set)
+
+    def noting_read(warehouse, table, partitions=None):
+        rows = read(warehouse, table, partitions)
+        was_read[table] |= {file.split("/")[-2] for file in rows.inputFiles()}
+        return rows
+
+    def noting_publish(warehouse, table, version):
+        was_written[table] |= {path.split("/")[-1] for path in version.paths() if int(path[:8]) == version.number}
+        publish(warehouse, table, version)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "read", noting_read)
+        patch.setattr(Warehouse, "_publish", noting_publish)
+        yield was_read, was_written
+
+
 def _same(one, other, tolerance: float) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)

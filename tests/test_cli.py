@@ -30,6 +30,14 @@ def test_files_are_loaded_built_checked_and_later_corrected(warehouse, tmp_path)
     assert table() == [(1, "Birch", 4), (2, "Alder", 1)]
 
 
+def test_a_refresh_needs_no_build_before_the_checks(warehouse, tmp_path):
+    (tmp_path / "files" / "9394").mkdir(parents=True)
+    (tmp_path / "files" / "9394" / "E0.csv").write_text(HEADER + "14/08/93,Alder,Birch,1,0,H\n")
+    for command in (["load", "--files", str(tmp_path / "files")], ["refresh"], ["check", "--strict"]):
+        assert cli.main([*command, "--warehouse", warehouse.root.uri]) == 0
+    assert warehouse.read(tables.QUALITY_REPORT).count() == 15
+
+
 def test_a_query_is_run_by_name(spark, small_dir, tmp_path):
     assert cli.main(["query", "load_summary", "--data", small_dir, "--output", str(tmp_path / "result")]) == 0
     assert {row.level for row in spark.read.parquet(str(tmp_path / "result")).collect()} == {"feed", "file", "total"}

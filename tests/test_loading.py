@@ -77,6 +77,29 @@ def test_aliases_recover_matches(spark, awkward_dir, tmp_path):
     assert_same_rows(ingestion.ingest_with_header_aliases(spark, awkward_dir), expected)
 
 
+def test_aliases_reload_just_the_files_that_need_them_and_only_once(spark, warehouse, caplog):
+    files = downloads(spark, download(1, ONE_MATCH), download(2, b"Home,Away,HG\nElm,Fir,2\n", "new/ARG.csv"))
+    load_downloads(warehouse, files)
+    report_loads(warehouse)
+    assert "1 files have no HomeTeam column" in caplog.text
+    for aliases in (TEAM_AND_SCORE_ALIASES, TEAM_AND_SCORE_ALIASES, None):
+        load_downloads(warehouse, files, aliases)
+    assert values(warehouse.read(tables.LANDING), "hometeam") == [(None,), ("Alder",), ("Elm",)]
+
+
+def test_a_load_reads_each_download_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = downloads(spark, download(1, ONE_MATCH), download(2, ONE_MATCH, "new/ARG.csv"))
+    load_downloads(warehouse, files.mapInArrow(counted, files.schema))
+    assert reads.value == 2
+
+
 def test_files_to_league_tables(spark, medium_dir, tmp_path):
     landed_dir = as_landing_table(tmp_path, plain_csv.landing_rows(medium_dir))
     assert_same_rows(marts.run_files_to_marts(spark, medium_dir), expected_rows(landed_dir, "league_tables"))

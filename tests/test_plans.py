@@ -41,11 +41,11 @@ def test_staging_reads_only_played_rows_and_the_columns_asked_for(spark, small_d
     assert re.search(r"ReadSchema: .*ftr:string>", plan)
 
 
-@pytest.mark.parametrize(("mart", "shuffles"), [(team_seasons, 2), (head_to_head, 3), (referee_stats, 3)])
-def test_a_mart_takes_one_scan_and_no_join(spark, small_dir, plan_of, mart, shuffles):
+@pytest.mark.parametrize("mart", [team_seasons, head_to_head, referee_stats])
+def test_a_mart_takes_one_scan_one_more_shuffle_and_no_join(spark, small_dir, plan_of, mart):
     plan = steps(plan_of(mart(read_sides(spark, small_dir, ODDS))))
-    assert (plan.count("Scan"), plan.count("Exchange")) == (1, shuffles)
-    assert not re.search("Join|Python|Arrow", " ".join(plan))
+    assert (plan.count("Scan"), plan.count("Exchange")) == (1, 2)
+    assert not re.search("Join|Expand|Python|Arrow", " ".join(plan))
 
 
 def test_files_are_decoded_once_and_parsed_in_the_jvm(spark, small_dir, plan_of):

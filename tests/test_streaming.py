@@ -3,15 +3,27 @@
 import os
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import combinations
 
 import pytest
 
 from tests import plain_csv
-from tests.support import crash_before_publishing, day, download, downloads, frame, landed, landing, values
+from tests.support import (
+    crash_before_publishing,
+    day,
+    download,
+    downloads,
+    frame,
+    landed,
+    landing,
+    storage_traffic,
+    values,
+)
 from touchline.plans import tables
 from touchline.queries import streams
 from touchline.schemas import LEAGUES_SCHEMA
 from touchline.sources.inbox import read_inbox
+from touchline.sources.warehouse import Warehouse
 from touchline.streaming.loading import start_file_ingest, start_quality_gate
 from touchline.streaming.monitoring import start_load_monitor, start_load_sessions, start_score_conflicts
 
@@ -116,3 +128,35 @@ def test_each_conflict_is_stored_once_across_a_crash(spark, warehouse, arrive):
     report((1, 5), (2, 0), (10, 0))
     alerts = warehouse.read(tables.SCORE_CONFLICTS).drop("match_id")
     assert values(alerts, "*") == [(1, 5, 2, 0), (1, 5, 10, 0), (2, 0, 10, 0)]
+
+
+def test_a_match_with_many_scores_is_paired_in_slices(spark, warehouse, arrive, limit_groups):
+    limit_groups(50)
+    scores = [(home, away) for home in range(6) for away in range(6)]
+    for reported in (scores[::2], scores):
+        rows = landing(spark, *(landed("A", "B", *score) for score in reported))
+        start_score_conflicts(arrive(rows), warehouse).awaitTermination()
+    alerts = warehouse.read(tables.SCORE_CONFLICTS).drop("match_id")
+    assert values(alerts, "*") == [(*lesser, *greater) for lesser, greater in combinations(scores, 2)]
+
+
+def test_a_batch_that_is_handled_again_adds_no_rows_to_a_session(spark, warehouse, arrive, monkeypatch):
+    for loads in (1, 2):
+        stream = arrive(landing(spark, landed("A", "B", 1, 0)))
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="attach"):
+            patch.delattr(Warehouse, "attach")
+            start_load_sessions(stream, warehouse).awaitTermination()
+        start_load_sessions(stream, warehouse).awaitTermination()
+        assert values(spark.table(warehouse.catalog_name(tables.LOAD_SESSIONS)), "landed_rows") == [(loads,)]
+
+
+@pytest.mark.parametrize("start", [start_load_sessions, start_score_conflicts])
+def test_one_arriving_row_touches_one_partition(spark, warehouse, arrive, start):
+    history = [landed("A", "B", 1, 0, f"14/08/{1990 + n}", league_code=f"L{n}") for n in range(30)]
+    start(arrive(landing(spark, *history)), warehouse).awaitTermination()
+    with storage_traffic() as (was_read, was_written):
+        query = start(arrive(landing(spark, history[0] | {"fthg": 5})), warehouse)
+        query.awaitTermination()
+    (table,) = was_read
+    assert len(warehouse.partitions(table)) > 5 and not query.lastProgress.stateOperators
+    assert len(was_read[table]) == 1 and was_written[table] == was_read[table]

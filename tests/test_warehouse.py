@@ -1,29 +1,56 @@
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from tests.support import values
 from touchline.plans.patch import Patch
-from touchline.sources.warehouse import Table, Warehouse
+from touchline.runtime import TABLE_BUCKETS
+from touchline.sources.folders import Folder
+from touchline.sources.warehouse import Layout, Table, Warehouse
 
 WHOLE = Table("layer", "whole")
-BY_TENS = Table("layer", "by_tens", "id DIV 10")
+BY_TENS = Table("layer", "by_tens", Layout(("id DIV 10",), "id DIV 10"))
 
 
 def ids(rows) -> list[int]:
     return [number for (number,) in values(rows, "id")]
 
 
+def store(warehouse, table, rows):
+    (warehouse.replace_partitions if table.layout else warehouse.replace)(table, rows)
+    return warehouse.read(table)
+
+
+@pytest.fixture
+def statements(spark, monkeypatch):
+    """Collects the statements that change the catalog. The one after the first ``limit`` crashes."""
+
+    class Statements(list):
+        limit = None
+
+    def sql(text):
+        if text.split()[0] in ("CREATE", "ALTER", "DROP"):
+            if len(issued) == issued.limit:
+                raise RuntimeError("crashed on purpose")
+            issued.append(text)
+        return run(text)
+
+    issued, run = Statements(), spark.sql
+    monkeypatch.setattr(spark, "sql", sql)
+    return issued
+
+
 @pytest.mark.parametrize("table", [WHOLE, BY_TENS])
 def test_a_table_can_be_replaced_by_rows_made_from_itself(spark, warehouse, table):
-    stored = warehouse.replace(table, spark.range(30))
+    stored = store(warehouse, table, spark.range(30))
     warehouse.replace(table, stored.where("id < 3"))
     assert ids(spark.sql(f"SELECT * FROM {warehouse.name}_layer.{table.name}")) == [0, 1, 2]
 
 
 @pytest.mark.parametrize("table", [WHOLE, BY_TENS])
 def test_an_empty_table_keeps_its_columns(spark, warehouse, table):
-    stored = warehouse.replace(table, spark.range(0))
+    stored = store(warehouse, table, spark.range(0))
     assert (stored.dtypes, stored.count()) == ([("id", "bigint")], 0)
 
 
@@ -38,9 +65,59 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
 
 
 def test_tables_are_found_again_without_the_catalog(spark, warehouse):
-    warehouse.replace(BY_TENS, spark.range(8, 12))
-    spark.sql(f"DROP TABLE {warehouse.catalog_name(BY_TENS)}")
-    assert ids(Warehouse(spark, warehouse.root.uri).read(BY_TENS)) == [8, 9, 10, 11]
+    store(warehouse, BY_TENS, spark.range(8, 12))
+    reopened = Warehouse(spark, warehouse.root.uri, name=f"{warehouse.name}_again")
+    assert ids(reopened.read(BY_TENS)) == ids(spark.table(reopened.attach(BY_TENS))) == [8, 9, 10, 11]
+
+
+def test_reading_changes_nothing_in_the_catalog(spark, warehouse, statements):
+    view = Table("layer", "view")
+    for table in (WHOLE, BY_TENS):
+        store(warehouse, table, spark.range(12))
+    warehouse.replace_view(view, " SELECT 1 AS id ")
+    statements.clear()
+    reader = Warehouse(spark, warehouse.root.uri)
+    for table in (WHOLE, BY_TENS):
+        assert reader.read(table).count() == spark.table(reader.attach(table)).count() == 12
+    reader.replace_view(view, " SELECT 1 AS id ")
+    assert statements == []
+
+
+@pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.replace_partitions, Warehouse.append])
+def test_a_crash_at_any_statement_leaves_the_table_readable_by_name(spark, warehouse, statements, write):
+    write(warehouse, BY_TENS, spark.range(1))
+    for limit in count():
+        before = ids(warehouse.read(BY_TENS))
+        statements.clear()
+        statements.limit = limit
+        try:
+            write(warehouse, BY_TENS, spark.range(9, 12 + limit))
+            break
+        except RuntimeError:
+            assert ids(spark.table(warehouse.catalog_name(BY_TENS))) == before
+        statements.limit = None
+        assert ids(spark.table(warehouse.attach(BY_TENS))) == ids(warehouse.read(BY_TENS)) != before
+    assert limit > 0 and ids(spark.table(warehouse.catalog_name(BY_TENS))) == ids(warehouse.read(BY_TENS))
+
+
+def test_an_append_neither_lists_nor_repeats_earlier_loads(spark, warehouse, statements, monkeypatch, tmp_path):
+    monkeypatch.delattr(Folder, "names")
+    for number in range(7):
+        statements.clear()
+        warehouse.append(WHOLE, spark.range(number, number + 1, numPartitions=1), f"load {number}")
+    notes = sorted((tmp_path / "warehouse/layer/whole/_versions").glob("*.json"))
+    assert len({note.stat().st_size for note in notes[1:]}) == 1
+    assert " ".join(statements).count("PARTITION (") == 1
+    assert ids(warehouse.read(WHOLE)) == ids(spark.table(warehouse.catalog_name(WHOLE))) == list(range(7))
+
+
+def test_a_table_keeps_its_buckets_until_it_is_replaced_whole(spark, warehouse, configure):
+    store(warehouse, BY_TENS, spark.range(30))
+    configure(TABLE_BUCKETS, 3)
+    Patch(warehouse, BY_TENS, spark.range(10, 30), ["id"]).apply(spark.range(20, 21))
+    assert (warehouse.buckets(BY_TENS), ids(warehouse.read(BY_TENS))) == (8, [*range(10), 20])
+    warehouse.replace(BY_TENS, spark.range(30))
+    assert warehouse.buckets(BY_TENS) == 3
 
 
 def test_a_missing_table_is_named(warehouse):
@@ -50,10 +127,10 @@ def test_a_missing_table_is_named(warehouse):
 
 
 def test_a_load_id_is_appended_only_once(spark, warehouse):
-    for load_id in ("first", "first", None, None):
+    for load_id in ("first", "first", None, None, "first"):
         warehouse.append(WHOLE, spark.range(1), load_id)
     assert ids(warehouse.read(WHOLE)) == [0, 0, 0]
-    assert ids(warehouse.read(WHOLE, ["first"])) == [0]
+    assert ids(warehouse.read(WHOLE, [min(warehouse.partitions(WHOLE))])) == [0]
 
 
 def test_appended_rows_must_have_the_declared_columns(spark, warehouse):
@@ -67,7 +144,7 @@ def test_a_patch_rewrites_only_its_partitions_and_can_empty_one(spark, warehouse
     def files(rows):
         return dict(values(rows.selectExpr("id", "input_file_name() AS file"), "id", "file"))
 
-    before = files(warehouse.replace(BY_TENS, spark.range(0, 30, 5)))
+    before = files(store(warehouse, BY_TENS, spark.range(0, 30, 5)))
     touched = spark.createDataFrame([(10,), (20,), (25,), (31,)], "id long")
     Patch(warehouse, BY_TENS, touched, ["id"]).apply(spark.range(31, 32))
     after = files(warehouse.read(BY_TENS))
@@ -76,13 +153,13 @@ def test_a_patch_rewrites_only_its_partitions_and_can_empty_one(spark, warehouse
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(spark, warehouse):
-    warehouse.replace(BY_TENS, spark.range(9, 11))
+    store(warehouse, BY_TENS, spark.range(9, 11))
     with pytest.raises(ValueError, match="not being replaced"):
         warehouse.replace_partitions(BY_TENS, spark.range(15, 16), [0])
     assert ids(warehouse.read(BY_TENS)) == [9, 10]
 
 
 def test_the_root_may_have_awkward_characters(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "it's 100% a folder"))
-    assert ids(warehouse.replace(BY_TENS, spark.range(9, 11))) == [9, 10]
-    assert ids(warehouse.replace(WHOLE, spark.range(1))) == [0]
+    warehouse = Warehouse(spark, str(tmp_path / "it's 100% a {folder}"))
+    assert ids(store(warehouse, BY_TENS, spark.range(9, 11))) == [9, 10]
+    assert ids(warehouse.replace(WHOLE, spark.range(1))) == ids(spark.table(warehouse.catalog_name(WHOLE))) == [0]

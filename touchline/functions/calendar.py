@@ -28,6 +28,21 @@ def guess_date(text: str) -> str:
     return f"try_cast(concat_ws('-', {_four_digit_year(year)}, {month}, {day}) AS DATE)"
 
 
+def standard_date(text: str) -> str:
+    """A real date written YYYY-MM-DD, D/M/Y or D.M.Y, outer spaces aside, as DD/MM/YYYY; other text as it is."""
+    day_first = rf"regexp_replace(trim({text}), r'^(\d{{4}})-(\d\d)-(\d\d)\z', '$3/$2/$1')"
+    day, month, year = (
+        rf"regexp_extract({day_first}, r'^(\d\d?)([./])(\d\d?)\2((?!0000)(?:\d\d)?\d\d)\z', {part})"
+        for part in (1, 3, 4)
+    )
+    parts = [f"lpad({day}, 2, '0')", f"lpad({month}, 2, '0')", _four_digit_year(year)]
+    is_real = f"try_cast(concat_ws('-', {', '.join(reversed(parts))}) AS DATE) IS NOT NULL"
+    # Nearly all dates need at most their century, and skip the costlier patterns.
+    return f"""CASE WHEN {parse_match_date(text)} IS NOT NULL
+            THEN concat(left({text}, 6), {_four_digit_year(f"substr({text}, 7)")})
+        WHEN {is_real} THEN concat_ws('/', {", ".join(parts)}) ELSE {text} END"""
+
+
 def season_code(start_year: str) -> str:
     """The code of the season that starts in a year: 1999 gives '9900'."""
     return f"format_string('%02d%02d', {start_year} % 100, ({start_year} + 1) % 100)"

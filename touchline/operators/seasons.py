@@ -43,9 +43,12 @@ _AS_FAVOURITE = (
 _SPAN = ("min(match_date) AS season_start_date", "max(match_date) AS season_end_date")
 
 
-def team_records(sides: DataFrame, keys: Sequence[str] = TEAM_SEASON) -> DataFrame:
-    """Results, points and goals of team-match rows per ``keys``: all that a league table needs."""
-    return sides.groupBy(*keys).agg(*exprs(*_RECORD))
+def team_records(sides: DataFrame, keys: Sequence[str] = TEAM_SEASON, *also: str) -> DataFrame:
+    """Results, points and goals of team-match rows per ``keys``: all that a league table needs.
+
+    ``also`` are further aggregates.
+    """
+    return sides.groupBy(*keys).agg(*exprs(*_RECORD, *also))
 
 
 def team_seasons(sides: DataFrame) -> DataFrame:

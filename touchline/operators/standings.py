@@ -45,12 +45,13 @@ DEFAULT_ZONE = "Mid-table"
 ZONES = (*dict.fromkeys(rule.zone for rule in ZONE_RULES), DEFAULT_ZONE)
 
 
-def rank_teams(records: DataFrame, group: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
+def rank_teams(records: DataFrame, group: Sequence[str] = LEAGUE_SEASON, is_stored: bool = False) -> DataFrame:
     """Add each team's ``position`` within ``group``, and the group's size as ``teams_in_league``.
 
-    The records are checkpointed, so that a league too large for one task can be found and ranked in ranges.
+    The records are read twice, so that a league too large for one task can be found and ranked in ranges. Unless
+    they come from a stored table, they are checkpointed first.
     """
-    ranked = window_by_group(checkpoint(records), group, TABLE_ORDER)
+    ranked = window_by_group(records if is_stored else checkpoint(records), group, TABLE_ORDER)
     return ranked.selectExpr(*records.columns, "int(row_no) AS position", "group_rows AS teams_in_league")
 
 
@@ -60,9 +61,9 @@ def assign_zones(ranked: DataFrame, rules: Sequence[ZoneRule] = ZONE_RULES) -> D
     return ranked.selectExpr("*", f"coalesce({', '.join([*by_rule, literal(DEFAULT_ZONE)])}) AS zone")
 
 
-def league_tables(seasons: DataFrame, rules: Sequence[ZoneRule] = ZONE_RULES) -> DataFrame:
+def league_tables(seasons: DataFrame, rules: Sequence[ZoneRule] = ZONE_RULES, is_stored: bool = False) -> DataFrame:
     """Team seasons with their position, the size of their league and their zone."""
-    return assign_zones(rank_teams(seasons), rules)
+    return assign_zones(rank_teams(seasons, is_stored=is_stored), rules)
 
 
 def standings(matches: DataFrame) -> DataFrame:

@@ -1,42 +1,72 @@
 """Every dataset of the warehouse, by layer."""
 
 from touchline.functions.calendar import season_start_year
-from touchline.sources.warehouse import Table
+from touchline.plans import descriptions
+from touchline.schemas import LEAGUE_SEASON
+from touchline.sources.warehouse import Layout, Table
 
-# New results concern recent years, so tables that are merged into are partitioned by time.
-YEARS_PER_PARTITION = 2
+# A correction concerns one league and new results concern recent years, so layouts go by both.
+YEARS_PER_PARTITION = 5
 
 
 def _period(year: str) -> str:
-    return f"coalesce(int({year} DIV {YEARS_PER_PARTITION}) * {YEARS_PER_PARTITION}, 0)"
-
-
-LANDING = Table("raw", "raw_matches")
-LOAD_LOG = Table("raw", "load_log")
-LEAGUES = Table("raw", "leagues")
-COMPACTED_LANDING = Table("raw", "raw_matches_compacted")
-BACKFILLED_LANDING = Table("raw", "raw_matches_backfilled")
-ACCEPTED_ROWS = Table("raw", "accepted_rows")
-QUARANTINE = Table("raw", "quarantine")
-
-STAGE_MATCHES = Table("staging", "stage_matches")
-TEAM_MATCHES = Table("staging", "team_matches")
-LEFT_OUT_ROWS = Table("staging", "left_out_rows")
-# The date is part of a match's key, so a correction never moves a match to another partition.
-SETTLED_MATCHES = Table("staging", "settled_matches", _period("year(match_date)"))
-RECENT_MATCHES = Table("staging", "recent_matches")
-MERGED_LOADS = Table("staging", "merged_loads")
-
-TEAM_SEASONS = Table("analytics", "team_seasons")
-LEAGUE_TABLES = Table("analytics", "league_tables", _period(season_start_year("season_code")))
-LIVE_STANDINGS = Table("analytics", "live_standings", LEAGUE_TABLES.partition_by)
-HEAD_TO_HEAD = Table("analytics", "head_to_head")
-REFEREE_STATS = Table("analytics", "referee_stats")
-
-QUALITY_REPORT = Table("monitoring", "quality_report")
-LANDING_SKETCHES = Table("monitoring", "landing_sketches")
-HOURLY_LOADS = Table("monitoring", "hourly_loads")
-LOAD_SLOTS = Table("monitoring", "load_slots")
-LOAD_SESSIONS = Table("monitoring", "load_sessions")
-REPORTED_SCORES = Table("monitoring", "reported_scores")
-SCORE_CONFLICTS = Table("monitoring", "score_conflicts")
+    return f"coalesce({year} DIV {YEARS_PER_PARTITION}, 0)"
+
+
+# League and date are part of a match's key, so a correction never moves a match to another partition.
+BY_MATCH_DATE = Layout(("league_code", "match_date"), _period("year(match_date)"))
+BY_SEASON = Layout(LEAGUE_SEASON, _period(season_start_year("season_code")))
+BY_LEAGUE = Layout(("league_code",))
+BY_REFEREE = Layout(("referee",))
+
+LANDING = Table(
+    "raw",
+    "raw_matches",
+    description="Every line of every loaded results file, once for each time that the file was loaded.",
+    columns=descriptions.RAW_MATCHES,
+)
+LEAGUES = Table("raw", "leagues", description="The hand-kept list of leagues.", columns=descriptions.LEAGUES)
+LOAD_LOG = Table("raw", "load_log", description="What became of each download, and the columns it was read under.")
+COMPACTED_LANDING = Table("raw", "raw_matches_compacted", description="The landed rows without superseded loads.")
+BACKFILLED_LANDING = Table("raw", "raw_matches_backfilled", description="The landed rows with over/under odds.")
+REPAIRED_LANDING = Table("raw", "raw_matches_repaired", description="The landed rows with one spelling of everything.")
+REPAIR_LOG = Table("raw", "repair_log", description="Each value that the repair changed in a landed row.")
+ACCEPTED_ROWS = Table("raw", "accepted_rows", description="Streamed rows that passed the quality gate.")
+QUARANTINE = Table("raw", "quarantine", description="Streamed rows that the quality gate set aside, with the reason.")
+
+STAGE_MATCHES = Table(
+    "staging",
+    "stage_matches",
+    description="One cleaned row per played match, from its latest load.",
+    columns=descriptions.STAGE_MATCHES,
+)
+TEAM_MATCHES = Table(
+    "staging", "team_matches", BY_MATCH_DATE, "Each match twice, once as each side saw it.", descriptions.TEAM_MATCHES
+)
+LEFT_OUT_ROWS = Table("staging", "left_out_rows", description="The landed rows that staging drops, with the reason.")
+CURRENT_MATCHES = Table("staging", "current_matches", BY_MATCH_DATE, "The staged matches that loads are merged into.")
+REFEREE_STINTS = Table("staging", "referee_stints", BY_REFEREE, "Each referee's sums per league and season.")
+REFRESH_PROGRESS = Table("staging", "refresh_progress", description="The landing version that was last refreshed from.")
+
+TEAM_SEASONS = Table(
+    "analytics", "team_seasons", BY_SEASON, "A team's record in one league and season.", descriptions.TEAM_SEASONS
+)
+LEAGUE_TABLES = Table(
+    "analytics", "league_tables", BY_SEASON, "Team seasons ranked within their league.", descriptions.LEAGUE_TABLES
+)
+LIVE_STANDINGS = Table(
+    "analytics", "live_standings", BY_SEASON, "Short league tables that a stream keeps.", descriptions.LEAGUE_TABLES
+)
+HEAD_TO_HEAD = Table(
+    "analytics", "head_to_head", BY_LEAGUE, "Two clubs that met at least twice in a league.", descriptions.HEAD_TO_HEAD
+)
+REFEREE_STATS = Table(
+    "analytics", "referee_stats", BY_REFEREE, "A referee's career of ten matches or more.", descriptions.REFEREE_STATS
+)
+
+QUALITY_REPORT = Table("monitoring", "quality_report", description="The violations that each declared check found.")
+LANDING_SKETCHES = Table("monitoring", "landing_sketches", description="Sketches of each season's distinct values.")
+HOURLY_LOADS = Table("monitoring", "hourly_loads", description="Landed and unusable rows per feed and hour.")
+LOAD_SESSIONS = Table("monitoring", "load_sessions", BY_LEAGUE, "Each league's runs of loads without a long pause.")
+REPORTED_SCORES = Table("monitoring", "reported_scores", BY_MATCH_DATE, "The distinct scores reported for each match.")
+SCORE_CONFLICTS = Table("monitoring", "score_conflicts", description="Each two different scores of one match.")

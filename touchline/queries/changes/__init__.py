@@ -1,28 +1,40 @@
 """Later loads: merging them, refreshing what they touch, and telling what they changed."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.functions.sql import exprs
 from touchline.operators import changes
 from touchline.operators.staging import FULL_TIME, ODDS, STATISTICS, stage_matches
 from touchline.operators.standings import standings
-from touchline.plans import refresh
+from touchline.plans import build, refresh, tables
+from touchline.plans.ingest import append_landing_rows
 from touchline.plans.refresh import CurrentMatches, Mart
 from touchline.queries.shared import read_updates
 from touchline.runtime import concurrently
 from touchline.sources.inputs import RAW_MATCH_UPDATES, RAW_MATCHES
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Table, Warehouse
 
 AUDIT_MOMENT = datetime(2025, 6, 1)
 
+# The tables that a refresh keeps, each with a column whose sum moves when a match is corrected.
+_VALUE_COLUMNS = {
+    tables.TEAM_MATCHES: "goals_scored",
+    tables.TEAM_SEASONS: "goals_for",
+    tables.LEAGUE_TABLES: "total_points",
+    tables.HEAD_TO_HEAD: "team_1_total_goals",
+    tables.REFEREE_STATS: "total_yellows",
+}
+
 
 def upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later batches in turn into a stored match table, the last one twice as after a stop."""
     matches = CurrentMatches(Warehouse.scratch(spark))
     matches.merge(RAW_MATCHES.read(spark, data_dir))
     updates = RAW_MATCH_UPDATES.read(spark, data_dir)
-    batches = sorted(row.batch_no for row in updates.select("batch_no").distinct().collect())
+    batches = _batch_numbers(updates)
     for batch_no in batches + batches[-1:]:
         matches.merge(updates.where(f"batch_no = {batch_no}"))
     return matches.read()
@@ -48,6 +60,23 @@ def refresh_referee_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed(spark, data_dir, refresh.REFEREE_STATS, STATISTICS)
 
 
+def refresh_from_landing(spark: SparkSession, data_dir: str, last_early_batch: int = 3) -> DataFrame:
+    """Refresh all five tables after the history, the early batches and the rest, and measure them each time."""
+    warehouse = Warehouse.scratch(spark)
+    updates = RAW_MATCH_UPDATES.read(spark, data_dir)
+    appends = [[RAW_MATCHES.read(spark, data_dir)], [], []]
+    for batch_no in _batch_numbers(updates):
+        appends[1 if batch_no <= last_early_batch else 2].append(updates.where(f"batch_no = {batch_no}"))
+    measured = []
+    for refresh_no, loads in enumerate(appends, start=1):
+        for rows in loads:
+            append_landing_rows(warehouse, rows)
+        refresh.refresh_from_landing(warehouse)
+        measured += [_league_totals(warehouse, table, refresh_no) for table in _VALUE_COLUMNS]
+    build.check_published(warehouse)
+    return reduce(DataFrame.unionByName, measured)
+
+
 def league_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams that gain or lose matches, points, places or zones through the later loads."""
     history = RAW_MATCHES.read(spark, data_dir)
@@ -76,3 +105,20 @@ def _refreshed(spark: SparkSession, data_dir: str, mart: Mart, through: str) ->
     matches.merge(RAW_MATCHES.read(spark, data_dir))
     matches.merge(read_updates(spark, data_dir))
     return warehouse.read(mart.table)
+
+
+def _batch_numbers(updates: DataFrame) -> list[int]:
+    return sorted(row.batch_no for row in updates.select("batch_no").distinct().collect())
+
+
+def _league_totals(warehouse: Warehouse, table: Table, refresh_no: int) -> DataFrame:
+    """The size and two sums per league of a table as it is stored right now."""
+    rows = warehouse.read(table)
+    league = "league_code" if "league_code" in rows.columns else "string(NULL) AS league_code"
+    totals = exprs(
+        "count(*) AS row_count",
+        f"coalesce(sum({build.CONTROL_COLUMNS[table]}), 0) AS control_total",
+        f"coalesce(sum({_VALUE_COLUMNS[table]}), 0) AS value_total",
+    )
+    measured = rows.groupBy(*exprs(league)).agg(*totals)
+    return measured.selectExpr(f"{refresh_no} AS refresh_no", f"'{table.name}' AS dataset", "*")

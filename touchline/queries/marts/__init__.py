@@ -58,6 +58,14 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.describe_datasets(build.published_datasets(warehouse))
 
 
+def describe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the landing table and build on it, and return the data dictionary that a SQL user then sees."""
+    warehouse = Warehouse.scratch(spark)
+    append_landing_rows(warehouse, RAW_MATCHES.read(spark, data_dir))
+    build.build_all(warehouse, LEAGUES.read(spark, data_dir))
+    return build.data_dictionary(warehouse)
+
+
 def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: build, land later rows, stop a rebuild after its first table, and build again.
 
@@ -95,8 +103,9 @@ def _warehouse_over_landed_rows(spark: SparkSession, data_dir: str) -> Warehouse
 
 def _table_sizes(warehouse: Warehouse, name: str) -> DataFrame:
     """The rows that each rebuilt table holds right now."""
+    datasets = build.published_datasets(warehouse)
     sizes = [
-        warehouse.read(table).selectExpr(f"{literal(table.name)} AS dataset", f"count(*) AS {name}")
+        datasets[table.name].selectExpr(f"{literal(table.name)} AS dataset", f"count(*) AS {name}")
         for table in _REBUILT
     ]
     return checkpoint(reduce(DataFrame.unionByName, sizes))

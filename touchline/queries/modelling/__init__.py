@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.models import anomalies, elo, goals, neighbours, networks, results, schedule_ratings, styles, win_graph
+from touchline.models import (
+    anomalies,
+    elo,
+    goals,
+    neighbours,
+    networks,
+    results,
+    schedule_ratings,
+    simulation,
+    styles,
+    win_graph,
+)
 from touchline.operators.seasons import team_seasons
 from touchline.operators.staging import FULL_TIME, ODDS, STATISTICS
 from touchline.queries.shared import read_matches, read_sides
@@ -58,6 +69,11 @@ def goals_from_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.goals_from_shots(read_sides(spark, data_dir, STATISTICS)).predictions
 
 
+def simulate_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chances of the title, the European places and relegation, had its season followed the odds."""
+    return simulation.simulate_seasons(read_matches(spark, data_dir, ODDS))
+
+
 def unusual_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches whose odds, score and statistics together look wrong for their league and era."""
     return anomalies.unusual_matches(read_matches(spark, data_dir, ODDS))

@@ -15,6 +15,7 @@ T = TypeVar("T")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.touchline.maxGroupRows"
 MAX_POOL_ROWS = "spark.touchline.maxPoolRows"
+TABLE_BUCKETS = "spark.touchline.tableBuckets"
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -67,6 +68,11 @@ def max_pool_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_POOL_ROWS, "2000000"))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """The number of buckets in which tables that take merges are laid out. A merge rewrites only those it touches."""
+    return int(spark.conf.get(TABLE_BUCKETS, "8"))
+
+
 def broadcast_if_small(rows: DataFrame, count: int | None = None, row_bytes: int = 128) -> DataFrame:
     """Mark one side of a join for broadcast if it is small, and for a shuffle if not.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,10 +25,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._storage.getContentSummary(self._path).getLength()
-
     def has(self, name: str) -> bool:
         """Whether an entry exists."""
         return self._storage.exists(self._entry(name))
@@ -41,7 +39,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
-        draft = f"{name}.draft"
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._storage.create(self._entry(draft), False)
         try:
             stream.write(text.encode())

@@ -65,20 +65,18 @@ def record_blocks(downloads: DataFrame, block_records: int = BLOCK_RECORDS) -> D
     )
 
 
-def file_outcomes(blocks: DataFrame) -> DataFrame:
+def file_outcomes(blocks: DataFrame, *also: str) -> DataFrame:
     """What became of each file, and how many of its records were kept, too long or blank.
 
-    ``status`` is 'missing', 'failed', 'unreadable', 'empty' or 'loaded'.
+    ``status`` is 'missing', 'failed', 'unreadable', 'empty' or 'loaded'. ``also`` names further columns of the file.
     """
     fate = f"CASE WHEN {_IS_LONG} THEN 'long' WHEN {_IS_KEPT} THEN 'kept' ELSE 'blank' END"
-    fates = blocks.selectExpr(*_FILE, "fault", f"transform({_ROWS}, fields -> {fate}) AS fates")
-    kinds = ("kept", "long", "blank")
-    counted = fates.selectExpr(
-        *_FILE, "fault", *(f"size(filter(fates, fate -> fate = '{kind}')) AS {kind}_rows" for kind in kinds)
-    )
-    files = counted.groupBy(*_FILE, "fault").agg(*exprs(*(f"sum({kind}_rows) AS {kind}_rows" for kind in kinds)))
+    file, kinds = (*_FILE, "fault", *also), ("kept", "long", "blank")
+    fates = blocks.selectExpr(*file, f"transform({_ROWS}, fields -> {fate}) AS fates")
+    counted = fates.selectExpr(*file, *(f"size(filter(fates, fate -> fate = '{kind}')) AS {kind}" for kind in kinds))
+    files = counted.groupBy(*file).agg(*exprs(*(f"sum({kind}) AS {kind}_rows" for kind in kinds)))
     status = "coalesce(fault, if(kept_rows > 0, 'loaded', 'empty')) AS status"
-    return files.selectExpr(*_FILE, status, *(f"{kind}_rows" for kind in kinds))
+    return files.selectExpr(*_FILE, status, *(f"{kind}_rows" for kind in kinds), *also)
 
 
 def landing_rows(blocks: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:

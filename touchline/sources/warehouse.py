@@ -1,79 +1,110 @@
 """Parquet tables under one root folder, published by name in Spark's catalog.
 
-Overwriting a Parquet table in place destroys it first and writes it afterwards, so a job that dies in
-between leaves nothing to read. Here every write goes to a new numbered folder, and the catalog is pointed at
-it only when it is complete. A note in that folder lets a later session find the table again without a
-metastore. Nothing is ever deleted; ``unused_folders`` tells a retention job what may go.
+Overwriting a Parquet table in place destroys it first and writes it afterwards, so a job that dies in between leaves
+nothing to read. Here every write goes to a new folder, and becomes the table's next version when a small numbered
+note about it appears. Reading follows the latest note and changes nothing.
+
+For SQL, a table's name is a view of its current folders, and one statement points it at the next version.
+Nothing is ever deleted; ``unused_folders`` tells a retention job what may go.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+import re
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.sql import literal
-from touchline.runtime import scratch_folder
+from touchline.functions.sql import exprs, literal, literals
+from touchline.runtime import scratch_folder, table_buckets
+from touchline.sources import catalog
 from touchline.sources.folders import Folder
 
 PARTITION = "_partition"
-_NOTE = "_published.json"
+
+WHOLE, ADOPTED, PARTITIONED, APPENDED = "whole", "adopted", "partitioned", "appended"
 
 
 @dataclass(frozen=True)
-class Table:
-    """A dataset's place in the warehouse.
+class Layout:
+    """How a table is cut into partitions that can be replaced singly.
 
-    ``partition_by`` is a SQL expression that gives each row a non-null integer. A table that has one can
-    have single partitions replaced.
+    Rows go into buckets by a hash of the first ``sort_by`` key, and within a bucket by ``period``, a non-null integer.
+    All are SQL expressions. Files are sorted, so that filters on those keys skip most of them.
     """
 
+    sort_by: tuple[str, ...]
+    period: str = "0"
+
+    def partition(self, buckets: int) -> str:
+        """The number of a row's partition, in SQL. Its remainder by ``buckets`` is the bucket."""
+        return f"{self.period} * {buckets} + pmod(xxhash64({self.sort_by[0]}), {buckets})"
+
+
+@dataclass(frozen=True)
+class Table:
+    """A dataset's place in the warehouse, and what the catalog says about it and its columns."""
+
     layer: str
     name: str
-    partition_by: str | None = None
+    layout: Layout | None = None
+    description: str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict, compare=False)
 
 
 @dataclass(frozen=True)
-class _Published:
-    """A completed write: its folder, the table's columns, and where its partitions or adopted files lie."""
+class _Version:
+    """A completed write, with the ``folders`` of the table's partitions.
 
-    folder: str
-    columns: str
-    partitions: dict[str, str] | None = None
-    adopted: str | None = None
+    A table that is written whole has one partition, numbered like the version. A table that is appended to has one
+    for each version after the first, and lists only those that an abandoned attempt kept from their usual name.
+    """
 
-    @property
-    def paths(self) -> list[str]:
-        return [self.folder] if self.partitions is None else list(self.partitions.values())
+    number: int
+    kind: str
+    types: dict[str, str]
+    folders: dict[str, str]
+    buckets: int = 0
+    load_id: str | None = None
 
-    def extends(self, earlier: _Published) -> bool:
-        """Whether this write has only added partitions to an earlier one."""
-        if self.partitions is None or earlier.partitions is None:
-            return False
-        return earlier.partitions.items() <= self.partitions.items()
+    def paths(self, partitions: Collection[int] | None = None) -> list[str]:
+        present = self.partitions()
+        chosen = present if partitions is None else [number for number in partitions if number in present]
+        return [self.folders.get(str(number), _numbered(number)) for number in sorted(chosen)]
 
+    def partitions(self) -> Collection[int]:
+        return range(2, self.number + 1) if self.kind == APPENDED else set(map(int, self.folders))
 
-def _columns(schema: StructType) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+
+def _numbered(version: int) -> str:
+    return f"{version:08d}"
+
+
+def _note(version: int) -> str:
+    return f"_versions/{_numbered(version)}.json"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
 
 
 class Warehouse:
     """The tables under ``root``. Each layer is the catalog database ``<name>_<layer>``.
 
-    ``name`` defaults to one derived from ``root``. A table takes one writer at a time.
+    ``name`` defaults to one derived from ``root``. A table takes one writer at a time. A write that is given a
+    ``load_id`` is skipped if the table has had one with that id, which makes it safe to repeat.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
-        self.name = name or "touchline_" + hashlib.sha256(self.root.uri.encode()).hexdigest()[:12]
-        self._in_catalog: dict[str, _Published] = {}
+        self.name = name or f"touchline_{_digest(self.root.uri)[:12]}"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -84,83 +115,85 @@ class Warehouse:
         """The name under which SQL finds a table or view."""
         return f"`{self.name}_{table.layer}`.`{table.name}`"
 
+    def version(self, table: Table) -> int:
+        """The number of completed writes, found by bisection rather than by listing them."""
+        folder, known, step = self._folder(table), 0, 1
+        while folder.has(_note(known + step)):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * folder.has(_note(known + step))
+        return known
+
     def exists(self, table: Table) -> bool:
         """Whether any write of the table has completed."""
-        return self._latest(table) is not None
-
-    def attach(self, table: Table) -> None:
-        """Make sure that this session's catalog knows the table as it was last written."""
-        self._register(table, self._required(table))
+        return self._folder(table).has(_note(1))
 
-    def partitions(self, table: Table) -> list[str]:
-        """The table's partitions. For a table that is appended to, they are the ids of its loads."""
-        return list(self._required(table).partitions or {})
+    def partitions(self, table: Table) -> Collection[int]:
+        """The table's partitions. For a table that is appended to, they are the versions that its loads made."""
+        return self._latest(table).partitions()
 
-    def size_in_bytes(self, table: Table) -> int:
-        """The size of the table's files."""
-        return sum(Folder(self.spark, self._location(table, path)).size() for path in self._required(table).paths)
+    def buckets(self, table: Table) -> int:
+        """The number of buckets that the table is laid out in; 0 if it is absent or not stored by its layout."""
+        return self._latest(table).buckets if self.exists(table) else 0
 
-    def read(self, table: Table, partitions: Collection[int | str] | None = None) -> DataFrame:
-        """The rows of a table, or only those of some of its partitions."""
-        self.attach(table)
-        rows = self.spark.table(self.catalog_name(table))
-        if partitions is not None:
-            rows = rows.where(F.col(PARTITION).isin([str(value) for value in partitions]))
-        return rows.drop(PARTITION)
+    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows that a table, or some of its partitions, has now. Later writes do not change them."""
+        latest = self._latest(table)
+        paths = (path if latest.kind == ADOPTED else self._location(table, path) for path in latest.paths(partitions))
+        reader = self.spark.read.schema(catalog.column_list(latest.types, {}))
+        return reader.parquet(*(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths))
 
     def create(self, table: Table, schema: StructType) -> None:
         """Create an empty table to append to, unless it exists."""
         if not self.exists(table):
-            self._publish(table, _Published(self._next_folder(table), _columns(schema), {}))
+            self._publish(table, _Version(1, APPENDED, {one.name: one.dataType.simpleString() for one in schema}, {}))
 
     def adopt(self, table: Table, path: str, schema: StructType) -> None:
         """Make Parquet data that is kept elsewhere the contents of a table, without copying it."""
-        location = Folder(self.spark, path).uri
-        self._publish(table, _Published(self._next_folder(table), _columns(schema), adopted=location))
+        number, types = self.version(table) + 1, {one.name: one.dataType.simpleString() for one in schema}
+        self._publish(table, _Version(number, ADOPTED, types, {str(number): Folder(self.spark, path).uri}))
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows as one load, whole or not at all. A ``load_id`` that the table already has is skipped."""
-        loads = self._partitions_to_extend(table, rows) if self.exists(table) else {}
-        load_id = load_id or uuid.uuid4().hex
-        if load_id not in loads:
-            folder = self._next_folder(table)
+        """Add rows as one load, whole or not at all."""
+        self.create(table, rows.schema)
+        if not self._has_load(table, load_id):
+            stored = self._extended(table, APPENDED, rows)
+            number, folder = self._next_folder(table)
             rows.write.parquet(self._location(table, folder))
-            self._publish(table, _Published(folder, _columns(rows.schema), loads | {load_id: folder}))
+            unusual = {} if folder == _numbered(number) else {str(number): folder}
+            self._publish(table, _Version(number, APPENDED, stored.types, stored.folders | unusual, load_id=load_id))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace all rows, which may be derived from the table itself, and return the table as stored."""
-        if table.partition_by:
-            self._write_partitions(table, rows, kept={})
+        """Replace all rows, which may be derived from the table itself, and return the table as stored.
+
+        A layout costs a shuffle, so it is followed only by a table whose partitions have been replaced before.
+        """
+        if self.buckets(table):
+            self.replace_partitions(table, rows)
         else:
-            folder = self._next_folder(table)
+            number, folder = self._next_folder(table)
             rows.write.parquet(self._location(table, folder))
-            self._publish(table, _Published(folder, _columns(rows.schema)))
+            self._publish(table, _Version(number, WHOLE, dict(rows.dtypes), {str(number): folder}))
         return self.read(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[int]) -> None:
-        """Make ``rows`` the contents of ``partitions``. The files of other partitions are not touched."""
-        replaced = {str(value) for value in partitions}
-        stored = self._partitions_to_extend(table, rows)
-        self._write_partitions(table, rows, {key: path for key, path in stored.items() if key not in replaced})
-
-    def replace_view(self, view: Table, query: str) -> DataFrame:
-        """Publish a SQL query as a view and return the view."""
-        self._create_layer(view.layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(view)} AS {query}")
-        return self.spark.table(self.catalog_name(view))
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """The folders of replaced or abandoned writes, which no longer hold any row of the table."""
-        latest = self._required(table)
-        in_use = {path.split("/")[0] for path in latest.paths}
-        earlier = [name for name in self._folder(table).names() if name.isdigit() and name < latest.folder]
-        return [self._location(table, name) for name in earlier if name not in in_use]
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None, load_id: str | None = None
+    ) -> None:
+        """Make ``rows`` the contents of ``partitions``, leaving the files of the others as they are.
 
-    def _write_partitions(self, table: Table, rows: DataFrame, kept: dict[str, str]) -> None:
-        folder = self._next_folder(table)
+        Without ``partitions`` the whole table is laid out anew, in as many buckets as the session now asks for.
+        """
+        if self._has_load(table, load_id):
+            return
+        buckets, kept = table_buckets(self.spark), {}
+        if partitions is not None:
+            stored, replaced = self._extended(table, PARTITIONED, rows), set(map(str, partitions))
+            buckets, kept = stored.buckets, {key: path for key, path in stored.folders.items() if key not in replaced}
+        number, folder = self._next_folder(table)
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        placed = rows.withColumn(PARTITION, F.expr(table.partition_by)).hint("rebalance", PARTITION)
-        placed.write.partitionBy(PARTITION).parquet(self._location(table, folder))
+        placed = rows.withColumn(PARTITION, F.expr(table.layout.partition(buckets))).hint("rebalance", PARTITION)
+        ordered = placed.sortWithinPartitions(PARTITION, *exprs(*table.layout.sort_by))
+        ordered.write.partitionBy(PARTITION).parquet(self._location(table, folder))
         written = {
             name.removeprefix(f"{PARTITION}="): f"{folder}/{name}"
             for name in Folder(self.spark, self._location(table, folder)).names()
@@ -168,15 +201,44 @@ class Warehouse:
         }
         if strays := sorted(written.keys() & kept.keys()):
             raise ValueError(f"Rows for {table.name} lie in partitions that are not being replaced: {strays}")
-        self._publish(table, _Published(folder, _columns(rows.schema), kept | written))
+        self._publish(table, _Version(number, PARTITIONED, dict(rows.dtypes), kept | written, buckets, load_id))
+
+    def replace_view(self, view: Table, query: str) -> DataFrame:
+        """Publish a SQL query as a view, unless the catalog has just that, and return the view."""
+        name = self.catalog_name(view)
+        if catalog.view_text(self.spark, name) != query.strip():
+            self._create_layer(view.layer)
+            columns = catalog.column_list(dict.fromkeys(self.spark.sql(query).columns, ""), view.columns)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}){catalog.comment(view.description)} AS {query}")
+        return self.spark.table(name)
+
+    def attach(self, table: Table) -> str:
+        """Point the table's name at its latest version, unless the catalog does so already, and return the name.
+
+        Folders are first added to an external table that only the view reads. Whichever statement fails, the name
+        shows either the earlier version or this one.
+        """
+        name, latest = self.catalog_name(table), self._latest(table)
+        shown, wanted = catalog.view_text(self.spark, name), self._view(table, latest)
+        if shown == wanted:
+            return name
+        files = self._create_file_table(table, latest)
+        if latest.kind != ADOPTED:
+            paths = latest.paths()
+            if latest.number > 1 and shown == self._view(table, self._read_note(table, latest.number - 1)):
+                paths = [path for path in paths if path.startswith(_numbered(latest.number))]
+            catalog.add_folders(self.spark, files, self._location(table), paths)
+        self._create_layer(table.layer)
+        start = f"ALTER VIEW {name}" if shown else f"CREATE VIEW {name}{catalog.comment(table.description)}"
+        self.spark.sql(f"{start} AS {wanted}")
+        return name
 
-    def _partitions_to_extend(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        stored = self._required(table)
-        if stored.partitions is None:
-            raise ValueError(f"{table.name} was written whole and can only be replaced whole.")
-        if stored.columns != _columns(rows.schema):
-            raise ValueError(f"{table.name} has the columns {stored.columns}, not {_columns(rows.schema)}.")
-        return stored.partitions
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders of replaced or abandoned writes, which no longer hold any row of the table."""
+        latest = self._latest(table)
+        in_use = {path.split("/")[0] for path in latest.paths()}
+        earlier = [name for name in self._folder(table).names() if name < _numbered(latest.number + 1)]
+        return [self._location(table, name) for name in earlier if name[0].isdigit() and name not in in_use]
 
     def _location(self, table: Table, *below: str) -> str:
         return "/".join((self.root.uri, table.layer, table.name, *below))
@@ -184,61 +246,68 @@ class Warehouse:
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, self._location(table))
 
-    def _next_folder(self, table: Table) -> str:
-        taken = [int(name) for name in self._folder(table).names() if name.isdigit()]
-        return f"{max(taken, default=0) + 1:08d}"
+    def _next_folder(self, table: Table) -> tuple[int, str]:
+        number, folder = self.version(table) + 1, self._folder(table)
+        names = (f"{_numbered(number)}-{attempt}" if attempt else _numbered(number) for attempt in count())
+        return number, next(name for name in names if not folder.has(name))
 
-    def _latest(self, table: Table) -> _Published | None:
-        folder = self._folder(table)
-        for name in reversed(folder.names()):
-            if name.isdigit() and folder.has(f"{name}/{_NOTE}"):
-                return _Published(**json.loads(folder.read_text(f"{name}/{_NOTE}")))
-        return None
+    def _read_note(self, table: Table, number: int) -> _Version:
+        return _Version(**json.loads(self._folder(table).read_text(_note(number))))
 
-    def _required(self, table: Table) -> _Published:
-        latest = self._latest(table)
-        if latest is None:
+    def _latest(self, table: Table) -> _Version:
+        if not (number := self.version(table)):
             raise LookupError(f"{table.layer}.{table.name} has not been stored under {self.root.uri}.")
-        return latest
+        return self._read_note(table, number)
+
+    def _extended(self, table: Table, kind: str, rows: DataFrame) -> _Version:
+        """The latest version, after checking that ``rows`` may be stored beside its own."""
+        stored = self._latest(table)
+        if stored.kind != kind:
+            raise ValueError(f"{table.name} is stored as a {stored.kind} table, not a {kind} one.")
+        if list(stored.types.items()) != rows.dtypes:
+            raise ValueError(f"{table.name} has the columns {stored.types}, not {dict(rows.dtypes)}.")
+        return stored
+
+    def _has_load(self, table: Table, load_id: str | None) -> bool:
+        """Whether a write has been completed before. It may have stopped short of the catalog, which is caught up."""
+        if load_id is None or not self.exists(table):
+            return False
+        is_known = load_id == self._latest(table).load_id or self._folder(table).has(f"_loads/{_digest(load_id)}")
+        if is_known:
+            self.attach(table)
+        return is_known
 
-    def _publish(self, table: Table, published: _Published) -> None:
-        self._folder(table).write_text(f"{published.folder}/{_NOTE}", json.dumps(asdict(published)))
-        self._register(table, published)
+    def _publish(self, table: Table, version: _Version) -> None:
+        """The latest note holds its own load id. Before it is superseded, that id gets a file of its own."""
+        folder = self._folder(table)
+        previous_id = version.number > 1 and self._read_note(table, version.number - 1).load_id
+        if previous_id and not folder.has(marker := f"_loads/{_digest(previous_id)}"):
+            folder.write_text(marker, previous_id)
+        folder.write_text(_note(version.number), json.dumps(asdict(version)))
+        self.attach(table)
 
     def _create_layer(self, layer: str) -> None:
-        location = literal(f"{self.root.uri}/{layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}_{layer}` LOCATION {location}")
-
-    def _register(self, table: Table, published: _Published) -> None:
-        """Point the catalog at a completed write, by a single statement where that is possible."""
-        name = self.catalog_name(table)
-        known = self._in_catalog.get(name)
-        if known == published:
-            return
-        is_alike = known is not None and known.columns == published.columns
-        if is_alike and known.partitions is None and published.partitions is None:
-            self.spark.sql(f"ALTER TABLE {name} SET {self._layout(table, published)}")
-        elif is_alike and published.extends(known):
-            self._add_partitions(name, table, published.partitions.items() - known.partitions.items())
-        else:
-            # The tables are external, so dropping one leaves its files alone.
-            self._create_layer(table.layer)
-            draft = self.catalog_name(Table(table.layer, f"{table.name}_{uuid.uuid4().hex[:8]}"))
-            self.spark.sql(f"CREATE TABLE {draft} ({published.columns}) USING parquet {self._layout(table, published)}")
-            self._add_partitions(draft, table, (published.partitions or {}).items())
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
-        self._in_catalog[name] = published
-
-    def _layout(self, table: Table, published: _Published) -> str:
-        if published.partitions is None:
-            return f"LOCATION {literal(published.adopted or self._location(table, published.folder))}"
-        return f"PARTITIONED BY ({PARTITION} STRING) LOCATION {literal(self._location(table))}"
-
-    def _add_partitions(self, name: str, table: Table, partitions: Collection[tuple[str, str]]) -> None:
-        if partitions:
-            places = " ".join(
-                f"PARTITION ({PARTITION} = {literal(value)}) LOCATION {literal(self._location(table, path))}"
-                for value, path in sorted(partitions)
-            )
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {places}")
+        catalog.create_database(self.spark, f"`{self.name}_{layer}`", f"{self.root.uri}/{layer}")
+
+    def _file_table(self, table: Table, version: _Version) -> tuple[str, str]:
+        """The name and definition of the external table over a version's files. Other columns give another one."""
+        place = f"PARTITIONED BY ({catalog.FOLDER} STRING) LOCATION {literal(self._location(table))}"
+        if version.kind == ADOPTED:
+            place = f"LOCATION {literals(version.paths())}"
+        definition = f"({catalog.column_list(version.types, table.columns)}) USING parquet {place}"
+        return self.catalog_name(Table("files", f"{table.name}_{_digest(definition)[:12]}")), definition
+
+    def _create_file_table(self, table: Table, version: _Version) -> str:
+        name, definition = self._file_table(table, version)
+        self._create_layer("files")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        return name
+
+    def _view(self, table: Table, version: _Version) -> str:
+        columns = ", ".join(f"`{name}`" for name in version.types)
+        rows = f"SELECT {columns} FROM {self._file_table(table, version)[0]}"
+        if version.kind == APPENDED:
+            return f"{rows} WHERE {catalog.FOLDER} < '{_numbered(version.number + 1)}'"
+        if version.kind == ADOPTED:
+            return rows
+        return f"{rows} WHERE {catalog.FOLDER} IN ({literals(version.paths() or [''])})"

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions.calendar import feed_of
+from touchline.functions.calendar import feed_of, parse_match_date
 from touchline.functions.matches import HAS_BAD_DATE, HAS_BAD_RESULT, IS_PLAYED
 from touchline.functions.sql import exprs
-from touchline.operators.groups import window
+from touchline.operators.groups import window, with_group_measures
 from touchline.operators.staging import played_rows
 from touchline.plans import tables
 from touchline.plans.patch import Patch, upsert
-from touchline.runtime import broadcast_if_small, checkpoint
+from touchline.runtime import checkpoint, max_group_rows
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.batches import start_batches
 
@@ -41,58 +41,58 @@ def start_load_sessions(
 ) -> StreamingQuery:
     """Keep each league's load runs: stretches of load time without a pause of more than ``gap_minutes``.
 
-    The stream counts rows per league and slot of one gap's length, inside which no run can end. The runs of the
-    leagues that a batch touches are then joined up again from their slots, so a late row can bridge two runs and
-    even the busiest league has only one row per slot.
+    A batch is summed up per league and slot of one gap's length, inside which no run can end. Its slots are then
+    joined up with the stored runs of their leagues, so a late row can bridge two runs and even the busiest league has
+    only one row per slot. The stored runs are the only state.
     """
-    slots = rows.groupBy("league_code", F.window("loaded_at", f"{gap_minutes} minutes")).agg(
-        *exprs(
-            "min(loaded_at) AS first_loaded_at",
-            "max(loaded_at) AS last_loaded_at",
-            "count(*) AS landed_rows",
-            f"count_if({IS_PLAYED}) AS played_rows",
-        )
+    slot = F.window("loaded_at", f"{gap_minutes} minutes")
+    measures = exprs(
+        "min(loaded_at) AS first_loaded_at",
+        "max(loaded_at) AS last_loaded_at",
+        "count(*) AS landed_rows",
+        f"count_if({IS_PLAYED}) AS played_rows",
     )
 
-    def store(changed: DataFrame, _: str) -> None:
-        changed = checkpoint(changed)
-        upsert(warehouse, tables.LOAD_SLOTS, changed, ["league_code", "slot"])
-        stored_slots = warehouse.read(tables.LOAD_SLOTS)
-        if warehouse.exists(tables.LOAD_SESSIONS):
-            patch = Patch(warehouse, tables.LOAD_SESSIONS, changed, ["league_code"])
-            patch.apply(_join_slots(patch.select(stored_slots), gap_minutes))
-        else:
-            warehouse.replace(tables.LOAD_SESSIONS, _join_slots(stored_slots, gap_minutes))
+    def store(batch: DataFrame, load_id: str) -> None:
+        slots = batch.groupBy("league_code", slot).agg(*measures).drop("window")
+        if not warehouse.exists(tables.LOAD_SESSIONS):
+            warehouse.replace_partitions(tables.LOAD_SESSIONS, _join_runs(slots, gap_minutes), load_id=load_id)
+            return
+        slots = checkpoint(slots)
+        leagues = Patch(warehouse, tables.LOAD_SESSIONS, slots, ["league_code"])
+        leagues.apply(_join_runs(slots.unionByName(leagues.stored_rows()), gap_minutes), load_id)
 
-    counts = slots.selectExpr("window.start AS slot", "* EXCEPT (window)")
-    return start_batches(counts, warehouse, "load_sessions", store, every, output_mode="update")
+    loads = rows.select("league_code", "loaded_at", "hometeam", "awayteam", "fthg")
+    return start_batches(loads, warehouse, "load_sessions", store, every)
 
 
 def start_score_conflicts(rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append one alert for each two different scores of a match, as soon as the second has arrived.
 
     Reports are reduced to distinct scores first, and only a score that is new for its match is compared with
-    the others, so no number of repeated reports adds a pair. The scores seen so far are kept in a table.
+    the others, so no number of repeated reports adds a pair. The scores seen so far are kept in a table, of which a
+    batch reads the partitions of its matches and rewrites those that gain a score.
     """
 
     def alert(batch: DataFrame, load_id: str) -> None:
-        reported = checkpoint(batch.distinct())
-        warehouse.create(tables.REPORTED_SCORES, reported.schema)
-        matches = broadcast_if_small(reported.select("match_id"))
-        known = warehouse.read(tables.REPORTED_SCORES).join(matches, "match_id", "semi")
-        marked = known.selectExpr("*", "false AS is_new").unionByName(reported.selectExpr("*", "true AS is_new"))
-        scores = checkpoint(marked.groupBy(*reported.columns).agg(*exprs("bool_and(is_new) AS is_new")))
+        scores = checkpoint(batch.distinct().selectExpr("*", "true AS is_new"))
+        if warehouse.exists(tables.REPORTED_SCORES):
+            known = Patch(warehouse, tables.REPORTED_SCORES, scores, ["match_id"]).stored_rows()
+            marked = scores.unionByName(known.selectExpr("*", "false AS is_new"))
+            scores = checkpoint(marked.groupBy(*batch.columns).agg(*exprs("bool_and(is_new) AS is_new")))
         warehouse.append(tables.SCORE_CONFLICTS, _new_conflicts(scores), load_id)
-        warehouse.append(tables.REPORTED_SCORES, scores.where("is_new").drop("is_new"), load_id)
+        upsert(warehouse, tables.REPORTED_SCORES, scores.where("is_new").drop("is_new"), ["match_id", "fthg", "ftag"])
 
-    reports = played_rows(rows).where("ftag IS NOT NULL").select("match_id", "fthg", "ftag")
+    reports = played_rows(rows).where("ftag IS NOT NULL")
+    reports = reports.selectExpr("match_id", "league_code", f"{parse_match_date('date')} AS match_date", "fthg", "ftag")
     return start_batches(reports, warehouse, "score_conflicts", alert, every)
 
 
-def _join_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    in_order = window(["league_code"], ["slot"])
-    continues = f"first_loaded_at <= lag(last_loaded_at) OVER ({in_order}) + INTERVAL {gap_minutes} MINUTES"
-    marked = slots.selectExpr("*", f"if({continues}, 0, 1) AS starts")
+def _join_runs(runs: DataFrame, gap_minutes: int) -> DataFrame:
+    """Merge the runs of a league that overlap or are at most a gap apart."""
+    in_order = window(["league_code"], ["first_loaded_at"])
+    reach = f"max(last_loaded_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = runs.selectExpr("*", f"if(first_loaded_at <= {reach} + INTERVAL {gap_minutes} MINUTES, 0, 1) AS starts")
     numbered = marked.selectExpr("*", f"sum(starts) OVER ({in_order}) AS session_no")
     measures = exprs(
         "min(first_loaded_at) AS first_loaded_at",
@@ -104,10 +104,21 @@ def _join_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def _new_conflicts(scores: DataFrame) -> DataFrame:
-    lesser, greater = (
-        scores.selectExpr("match_id", f"fthg AS home_goals_{n}", f"ftag AS away_goals_{n}", f"is_new AS is_new_{n}")
-        for n in (1, 2)
+    """Pair each new score with the others of its match.
+
+    A match's new scores are dealt into as many slices as keep the pairs of one slice within a task's share.
+    """
+    scored = scores.selectExpr("match_id", "struct(fthg, ftag) AS score", "is_new")
+    n_slices = f"ceil(count_if(is_new) * count(*) / {max_group_rows(scores.sparkSession)}) AS slices"
+    disputed = with_group_measures(scored, ["match_id"], n_slices, "count(*) AS n", having="n > 1 AND slices > 0")
+    new = disputed.where("is_new").selectExpr("match_id", "pmod(xxhash64(score), slices) AS slice", "score AS new")
+    others = disputed.selectExpr("match_id", "explode(sequence(0, slices - 1)) AS slice", "score", "is_new")
+    pairs = new.join(others.hint("merge"), ["match_id", "slice"]).where("NOT is_new OR score < new")
+    return pairs.selectExpr(
+        "match_id",
+        *(
+            f"{pick}(score, new).{raw} AS {side}_goals_{n}"
+            for n, pick in ((1, "least"), (2, "greatest"))
+            for side, raw in (("home", "fthg"), ("away", "ftag"))
+        ),
     )
-    in_order = "array(home_goals_1, away_goals_1) < array(home_goals_2, away_goals_2)"
-    pairs = lesser.join(greater.hint("merge"), "match_id")
-    return pairs.where(f"{in_order} AND (is_new_1 OR is_new_2)").drop("is_new_1", "is_new_2")

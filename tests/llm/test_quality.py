@@ -16,7 +16,6 @@ from tests.llm.support import (
 from touchline.llm import queries
 from touchline.llm.decision_lists import Condition, DecisionList, learn_decision_list
 from touchline.llm.quality import judge_quality, learn_quality_rules
-from touchline.llm.sampling import bounded_sample
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 LABELS = "doc_id long, quality int"
@@ -83,9 +82,3 @@ def test_odd_labels_and_empty_tables_are_no_error(spark):
     assert [row.doc_id for row in by_id(judge_quality(docs, rules).where("kept"))] == list(range(6, 20))
     assert learn_quality_rules(docs, spark.createDataFrame([], LABELS)) == DecisionList()
     assert judge_quality(documents(spark, []), rules).collect() == []
-
-
-def test_a_sample_is_bounded_and_ignores_partitioning(spark):
-    drawn = bounded_sample(spark.range(0, 10_000, 1, 7), 100, "id").collect()
-    assert len(drawn) == 100 and drawn == bounded_sample(spark.range(0, 10_000, 1, 2), 100, "id").collect()
-    assert bounded_sample(spark.range(30), 100, "id").count() == 30

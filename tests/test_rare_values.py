@@ -12,7 +12,7 @@ from touchline.operators.profiling import extra_columns_profile
 from touchline.operators.repairs import with_over_under_odds
 from touchline.queries import changes, quality, streams
 
-WHOLE_NUMERALS = {"2.0": 2, " +3. ": 3, "-0.0e-999": 0, "1.5e1": 15, "1200e-2": 12, ".07E+2": 7, "-2147483648": -(2**31)}
+WHOLE_NUMERALS = {"2.0": 2, " +3. ": 3, "-0e-999": 0, "1.5e1": 15, "1200e-2": 12, ".07E+2": 7, "2147483647": 2**31 - 1}
 OTHER_NUMERALS = ["0.99999999999999999", "2.0000000000000001", "1e-400", "1250e-2", "2147483648", "1e99999999999"]
 
 MEMBERS = '"season":"2018","avg>2.5":2,"avg<2.5":3'

@@ -42,9 +42,10 @@ def plain_mended(row):
         members = {**json.loads(row["_extra_columns"])}
     except (TypeError, ValueError):
         members = {}
-    kinds = {field: int if field in ("hg", "ag") else str for field in TEAM_AND_SCORE_ALIASES}
-    stranded = {TEAM_AND_SCORE_ALIASES[field]: members[field] for field in kinds if type(members.get(field)) is kinds[field]}
-    return row | {name: value for name, value in stranded.items() if row[name] is None} | {"date": plain_date(row["date"])}
+    for field, name in TEAM_AND_SCORE_ALIASES.items():
+        if row[name] is None and type(members.get(field)) is (int if field in ("hg", "ag") else str):
+            row[name] = members[field]
+    return row | {"date": plain_date(row["date"])}
 
 
 def test_the_archive_equals_a_plain_rewrite(spark, data_dir, tmp_path_factory):
@@ -62,7 +63,8 @@ def test_the_archive_equals_a_plain_rewrite(spark, data_dir, tmp_path_factory):
 
 def test_only_real_dates_are_rewritten(spark):
     texts = spark.createDataFrame([(text,) for text in (*REWRITTEN_DATES, *KEPT_DATES)], "text string")
-    assert dict(texts.selectExpr("text", standard_date("text")).collect()) == REWRITTEN_DATES | {t: t for t in KEPT_DATES}
+    found = dict(texts.selectExpr("text", standard_date("text")).collect())
+    assert found == REWRITTEN_DATES | {text: text for text in KEPT_DATES}
 
 
 def test_every_change_is_logged(spark, warehouse):

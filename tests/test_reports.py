@@ -16,10 +16,12 @@ def priced(**sources) -> dict:
 
 # B and A end on three points, D and C on one, in that order.
 SEASON = [
-    landed("A", "B", 1, 0, "01/08/93", hthg=0, htag=0, htr="D", **priced(avg=(2, 4, 4), b365=(2, 4, 4), bw=(1.6, 4, 4))),
-    landed("B", "C", 5, 0, "08/08/93", hthg=2, htag=0, htr="H", **priced(avg=(4, 4, 2), b365=(4, 2, 2), bw=(2, 5, 2.5))),
-    landed("C", "D", 1, 1, "11/08/93", hthg=1, htag=0, htr="H", **priced(avg=(2.5, 5, 2.5), b365=(2, 2, 2))),
+    landed("A", "B", 1, 0, "01/08/93", hthg=0, htag=0, htr="D") | priced(avg=(2, 4, 4), b365=(2, 4, 4)),
+    landed("B", "C", 5, 0, "08/08/93", hthg=2, htag=0, htr="H") | priced(avg=(4, 4, 2), b365=(4, 2, 2)),
+    landed("C", "D", 1, 1, "11/08/93", hthg=1, htag=0, htr="H") | priced(avg=(2.5, 5, 2.5), b365=(2, 2, 2)),
 ]
+SEASON[0] |= priced(bw=(1.6, 4, 4))
+SEASON[1] |= priced(bw=(2, 5, 2.5))
 
 # A wins twice, draws, loses, has a match without a result code and wins twice more, every other day.
 SCORES = [(1, 0), (2, 0), (0, 0), (0, 3), (1, None), (2, 1), (4, 0)]

@@ -151,7 +151,7 @@ REFEREE_STATS = {
     "first_match": "Day of the earliest dated match.",
     "last_match": "Day of the latest dated match.",
     "avg_goals_per_match": "Goals of both sides per match.",
-    **{f"avg_{name}_per_match": f"{_STATISTICS[name]} by both sides per match." for name in ("yellows", "reds", "fouls")},
+    **{f"avg_{name}_per_match": f"{_STATISTICS[name]} per match, in all." for name in ("yellows", "reds", "fouls")},
     **{f"total_{name}": f"{_STATISTICS[name]} by both sides, where both are known." for name in ("yellows", "reds")},
     "home_win_pct": "Percentage of the matches that the hosts won.",
     "draw_pct": "Percentage of the matches that were drawn.",

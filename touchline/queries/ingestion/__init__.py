@@ -17,7 +17,7 @@ from touchline.sources import manifest, match_files
 from touchline.sources.headers import TEAM_AND_SCORE_ALIASES
 from touchline.sources.inputs import LEAGUE_FEEDS, LEAGUES, MATCH_FILES, RAW_MATCHES
 from touchline.sources.leagues import write_leagues_csv
-from touchline.sources.warehouse import PARTITION, Warehouse
+from touchline.sources.warehouse import Warehouse
 
 
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,18 +76,21 @@ def ingest_with_header_aliases(
 def append_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the downloads to a landing table with earlier loads, and account for each address's rows."""
     warehouse = Warehouse.scratch(spark)
-    ingest.append_landing_rows(warehouse, RAW_MATCHES.read(spark, data_dir), load_id="history")
+    ingest.append_landing_rows(warehouse, RAW_MATCHES.read(spark, data_dir))
+    history = warehouse.partitions(LANDING)
     ingest.load_downloads(warehouse, MATCH_FILES.read(spark, data_dir))
 
+    added = warehouse.read(LANDING, [load for load in warehouse.partitions(LANDING) if load not in history])
+    stored = warehouse.read(LANDING, history).selectExpr("*", "false AS is_added").union(added.selectExpr("*", "true"))
     measures = exprs(
-        f"count_if({PARTITION} = 'history') AS rows_before",
-        f"count_if({PARTITION} != 'history') AS rows_added",
+        "count_if(NOT is_added) AS rows_before",
+        "count_if(is_added) AS rows_added",
         "count(*) AS rows_after",
         "count(DISTINCT loaded_at) AS loads",
         f"count_if({IS_PLAYED}) AS played_rows",
         "max(loaded_at) AS last_loaded_at",
     )
-    return spark.table(warehouse.catalog_name(LANDING)).groupBy("source_url").agg(*measures)
+    return stored.groupBy("source_url").agg(*measures)
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:

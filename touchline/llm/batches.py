@@ -1,17 +1,21 @@
 """Running NumPy code on text columns, a bounded slice at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
+MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+BATCH_BYTES = 6 * 10**6
 SLICE_BYTES = 2**20
 ROW_BYTES = 256
 
@@ -86,19 +90,38 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for wide rows, such as whole documents."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(partial(_releasing, function), schema)
+
+
 def with_computed(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str, **inputs: Column) -> DataFrame:
     """Add or replace the columns of ``schema``, which ``compute`` derives row for row from the named inputs.
 
     Only the inputs travel to Python. The results are spread by a generator, which keeps Spark from running
     ``compute`` a second time for a later filter on them.
     """
+    _limit_batches(rows.sparkSession)
     results = StructType.fromDDL(schema)
 
     @F.arrow_udf(results)
     def computed(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in compute(map(pa.RecordBatch.from_struct_array, arrays)):
+        for batch in _releasing(compute, map(pa.RecordBatch.from_struct_array, arrays)):
             yield batch.to_struct_array()
 
     others = [column(name) for name in rows.columns if name.lower() not in results.names]
     given = F.struct(*(value.alias(name) for name, value in inputs.items()))
     return rows.select(*others, F.inline(F.array(computed(given))))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, lower Spark's: a batch lies outside the heap in several copies."""
+    if spark.conf.get(MAX_BATCH_BYTES, None) is None:
+        spark.conf.set(MAX_BATCH_BYTES, BATCH_BYTES)
+
+
+def _releasing(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """A Python worker outlives its task, and would keep the memory that Arrow has freed."""
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()

@@ -5,6 +5,7 @@ vocabulary. No merge can cross such a forced boundary, so the fragments are enco
 concatenated. Fragments are short and recur, which lets a task merge each distinct one once. Nothing is shuffled.
 """
 
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
@@ -19,18 +20,23 @@ from touchline.llm.batches import Batches, binary_array, flat_bytes, slices, wit
 from touchline.llm.fragments import byte_level_cuts, forced_cuts, impossible_pairs, word_level_cuts
 from touchline.llm.vocabulary import ID, Memo, Vocabulary, joined
 
-TEXT_SLICE_BYTES = 2 * 2**20
 
-
-def encode_texts(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
-    """Add the packed ``token_ids`` of each whole ``text``. Null and empty texts have no ids.
+def text_encoder(tokenizer: str | Path) -> Callable[[pa.Array], pa.BinaryArray]:
+    """A function for tasks that gives the packed ids of some texts. Null and empty texts have no ids.
 
     The tokenizer file is byte-level, or marks word ends and drops case and white space. No special tokens are added,
     but one that is spelt out in a text gets its id.
     """
     vocabulary = Vocabulary(tokenizer)
-    encode = _encode_bytes if _is_byte_level(vocabulary) else _encode_words
-    return with_computed(docs, partial(encode, vocabulary), "token_ids binary", text=F.col("text"))
+    if _is_byte_level(vocabulary):
+        memo = Memo(partial(_encode_distinct_fragments, vocabulary))
+        return partial(_encode_bytes, vocabulary.specials, impossible_pairs(vocabulary.tokens), memo)
+    return partial(_encode_words, vocabulary.specials, Memo(partial(_encode_distinct_words, vocabulary)))
+
+
+def encode_texts(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
+    """Add the packed ``token_ids`` that ``text_encoder`` gives each whole ``text``. All rows stay."""
+    return with_computed(docs, partial(_encode, text_encoder(tokenizer)), "token_ids binary", text=F.col("text"))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: str | Path) -> DataFrame:
@@ -57,27 +63,30 @@ def _is_byte_level(vocabulary: Vocabulary) -> bool:
     raise ValueError("This tokenizer normalises or splits text in a way that is not supported.")
 
 
-def _encode_bytes(vocabulary: Vocabulary, batches: Batches) -> Batches:
-    impossible = impossible_pairs(vocabulary.tokens)
-    encode = Memo(lambda fragments: vocabulary.with_specials(fragments, vocabulary.encode(fragments)))
-    for batch in slices(batches, max_bytes=TEXT_SLICE_BYTES):
-        data, bounds = flat_bytes(batch["text"])
-        cuts = np.flatnonzero(byte_level_cuts(data, bounds, vocabulary.specials) | forced_cuts(data, impossible))
-        yield pa.record_batch({"token_ids": joined(encode(binary_array(data, cuts)), np.searchsorted(cuts, bounds))})
+def _encode(encode: Callable[[pa.Array], pa.BinaryArray], batches: Batches) -> Batches:
+    for batch in slices(batches):
+        yield pa.record_batch({"token_ids": encode(batch["text"])})
+
+
+def _encode_bytes(specials: list[bytes], impossible: np.ndarray, encode: Memo, texts: pa.Array) -> pa.BinaryArray:
+    data, bounds = flat_bytes(texts)
+    cuts = np.flatnonzero(byte_level_cuts(data, bounds, specials) | forced_cuts(data, impossible))
+    return joined(encode(binary_array(data, cuts)), np.searchsorted(cuts, bounds))
+
+
+def _encode_distinct_fragments(vocabulary: Vocabulary, fragments: pa.BinaryArray) -> pa.BinaryArray:
+    return vocabulary.with_specials(fragments, vocabulary.encode(fragments))
 
 
-def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
+def _encode_words(specials: list[bytes], encode: Memo, texts: pa.Array) -> pa.BinaryArray:
     """Tokens hold no white space here, so it forces the boundaries, and only distinct words need normalising."""
-    encode = Memo(partial(_encode_distinct_words, vocabulary))
-    for batch in slices(batches, max_bytes=TEXT_SLICE_BYTES):
-        texts = batch["text"].cast(pa.string()).fill_null("")
-        raw = flat_bytes(texts)[0].tobytes()
-        for special in vocabulary.specials:
-            if special in raw:
-                texts = pc.replace_substring(texts, special, b" " + special + b" ")
-        words = pc.ascii_split_whitespace(texts)
-        encoded = encode(words.flatten().view(pa.binary()))
-        yield pa.record_batch({"token_ids": joined(encoded, words.offsets.to_numpy())})
+    texts = texts.cast(pa.string()).fill_null("")
+    raw = flat_bytes(texts)[0].tobytes()
+    for special in specials:
+        if special in raw:
+            texts = pc.replace_substring(texts, special, b" " + special + b" ")
+    words = pc.ascii_split_whitespace(texts)
+    return joined(encode(words.flatten().view(pa.binary())), words.offsets.to_numpy())
 
 
 def _encode_distinct_words(vocabulary: Vocabulary, words: pa.BinaryArray) -> pa.BinaryArray:

@@ -7,6 +7,7 @@ that knows the largest share wins.
 """
 
 import unicodedata
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +22,7 @@ from touchline.llm.batches import (
     bounds_of,
     code_points,
     flat_bytes,
+    map_batches,
     map_characters,
     slices,
     with_computed,
@@ -33,6 +35,7 @@ UNDETERMINED = "und"
 GRAM_BASE = np.uint32(0x9E3779B1)
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 TEXT_SLICE_BYTES = 2**18
+COUNTS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,7 @@ def learn_languages(
     large the corpus. Rows with a null text or language teach nothing; repeated rows count each time.
     """
     labelled = docs.selectExpr("CAST(lang AS string) AS lang", "text").dropna()
-    counted = labelled.mapInArrow(partial(_count_grams, orders), "lang string, gram int, n long")
+    counted = map_batches(labelled, partial(_count_grams, orders), "lang string, gram int, n long")
     counts = written(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = written(counts.groupBy("lang").agg(F.sum("n").alias("total")))
     languages = tuple(row.lang for row in sorted(totals.collect(), key=lambda row: (-row.total, row.lang)))
@@ -123,16 +126,26 @@ def _grams(texts: pa.Array, orders: tuple[int, ...]) -> list[tuple[np.ndarray, n
 
 
 def _count_grams(orders: tuple[int, ...], batches: Batches) -> Batches:
+    """Count slice by slice, and add up a bounded number of such counts before handing them to Spark."""
+    counts, held = defaultdict(list), 0
     for batch in batches:
         for language in batch["lang"].unique():
-            parts = [
-                np.unique(grams, return_counts=True)
-                for texts in slices([batch.filter(pc.equal(batch["lang"], language))])
-                for grams, _ in _grams(texts["text"], orders)
-            ]
-            grams, places = np.unique(np.concatenate([grams for grams, _ in parts]), return_inverse=True)
-            counts = np.bincount(places, np.concatenate([counts for _, counts in parts])).astype(np.int64)
-            yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int32), "n": counts})
+            for texts in slices([batch.filter(pc.equal(batch["lang"], language))]):
+                for grams, _ in _grams(texts["text"], orders):
+                    counts[language.as_py()].append(counted := np.unique(grams, return_counts=True))
+                    held += len(counted[0])
+        if held >= COUNTS_AT_ONCE:
+            yield from _added_up(counts)
+            counts, held = defaultdict(list), 0
+    yield from _added_up(counts)
+
+
+def _added_up(counts: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> Batches:
+    for language, parts in counts.items():
+        all_grams, all_counts = map(np.concatenate, zip(*parts))
+        grams, places = np.unique(all_grams, return_inverse=True)
+        totals = np.bincount(places, all_counts).astype(np.int64)
+        yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int32), "n": totals})
 
 
 def _identify(model: LanguageFilter, rates: np.ndarray, batches: Batches) -> Batches:

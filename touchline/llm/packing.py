@@ -8,6 +8,7 @@ and remembers only the open sequences.
 """
 
 import zlib
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -17,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import Batches, binary_array, bounds_of, flat_bytes, groups, slices
-from touchline.llm.bpe import encode_texts
+from touchline.llm.batches import Batches, binary_array, bounds_of, flat_bytes, groups, map_batches, slices
+from touchline.llm.bpe import text_encoder
 from touchline.llm.vocabulary import ID
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids binary"
@@ -82,15 +83,15 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    encoded = encode_texts(docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text"), tokenizer).drop("text")
-    pieces = encoded.mapInArrow(partial(_cut, capacity, end_id), PIECES)
+    texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
+    pieces = map_batches(texts, partial(_cut, text_encoder(tokenizer), capacity, end_id), PIECES)
     if not with_tokens:
         pieces = pieces.drop("token_ids")
     n_shards = 1 + docs.count() // shard_docs
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), n_shards))
     ordered = dealt.repartition("shard").sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece", "ids_crc32")
     schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
-    return ordered.mapInArrow(partial(_pack, capacity, open_early, n_shards), schema)
+    return map_batches(ordered, partial(_pack, capacity, open_early, n_shards), schema)
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
@@ -108,9 +109,9 @@ def training_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(capacity: int, end_id: int, batches: Batches) -> Batches:
-    for batch in slices(batches, "token_ids"):
-        data, bounds = flat_bytes(batch["token_ids"])
+def _cut(encode: Callable[[pa.Array], pa.BinaryArray], capacity: int, end_id: int, batches: Batches) -> Batches:
+    for batch in slices(batches):
+        data, bounds = flat_bytes(encode(batch["text"]))
         ids = np.insert(data.view(ID), bounds[1:] // ID.itemsize, end_id)
         sizes = np.diff(bounds) // ID.itemsize + 1
         n_pieces = -(-sizes // capacity)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchline.llm.batches import Batches, slices, with_computed
+from touchline.llm.batches import Batches, map_batches, slices, with_computed
 from touchline.llm.forest import RandomForest, fit_forest
 from touchline.operators.sampling import bounded_sample
 
@@ -108,7 +108,7 @@ class SecretModel:
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate, to be labelled: ``doc_id``, ``start`` (in characters) and the fields of ``Finding``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col(path).cast("string").alias("path"))
-    return texts.mapInArrow(partial(_list_candidates, to_arrow_schema(StructType.fromDDL(CANDIDATES))), CANDIDATES)
+    return map_batches(texts, partial(_list_candidates, to_arrow_schema(StructType.fromDDL(CANDIDATES))), CANDIDATES)
 
 
 def train_secret_model(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchline.llm.batches import ROW_BYTES, SLICE_BYTES, Batches, slices
+from touchline.llm.batches import ROW_BYTES, SLICE_BYTES, Batches, map_batches, slices
 from touchline.operators.sampling import bounded_sample
 from touchline.runtime import broadcast_if_small, written
 from touchline.sources.folders import Folder
@@ -91,7 +91,7 @@ def write_archives(
     """
     records = warc_records(pages, date or datetime.now(UTC), min_revisit_bytes)
     dictionary = train_dictionary(records, dictionary_bytes, max_samples, total=pages.count())
-    files = records.select("record").mapInArrow(partial(_compress, dictionary, level, file_bytes), "content binary")
+    files = map_batches(records.select("record"), partial(_compress, dictionary, level, file_bytes), "content binary")
 
     # The text writer stores a value's bytes as they are, followed by a separator: here a frame that readers skip.
     writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
@@ -110,7 +110,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
-    return files.select("path", "content").mapInArrow(partial(_read_files, schema), RECORDS)
+    return map_batches(files.select("path", "content"), partial(_read_files, schema), RECORDS)
 
 
 def restore_pages(records: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Dropping boilerplate lines by the templates of a fixed-depth parse tree, as in log parsing (He et al., 2017).
 
 A line's words with digits are masked as ``<*>``. The tree then sends it by its number of words and its leading words
-to a leaf. Within a leaf, a word is a constant if enough documents have it at that place, and otherwise a variable
+to a leaf. Within a leaf, a word is a constant if enough of its lines have it at that place, and otherwise a variable
 field, masked too. Lines whose template recurs in enough documents are dropped.
 
 A log parser finds the variable fields by comparing each line with those that came before. Counting them instead makes
@@ -11,6 +11,7 @@ the result independent of order and partitioning, and leaves no step that needs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.sql import exprs
 from touchline.llm.batches import unused_name
 from touchline.runtime import broadcast_if_small, written
 
@@ -26,13 +27,13 @@ def recurring_lines(
     numbered from 0, and those without a word have no template. A line is generalised only if that leaves at least
     ``min_similarity`` of its words as they are; one that is nothing but numbers is taken literally.
     """
-    lines = _parsed_lines(docs, leading_words)
-    busy = written(_in_enough_docs(lines, "leaf", min_docs).select("leaf"))
-    candidates = lines.join(broadcast_if_small(busy, row_bytes=32), "leaf", "left_semi").distinct()
-    candidates = written(candidates.withColumn("shape_key", F.xxhash64("shape")))
-
-    # Both sides of these joins are stored, which lets adaptive execution split a frequent line over tasks.
-    templates = written(_templates(candidates, min_docs, min_similarity))
+    lines, leaf = _shaped_lines(docs), _leaf(leading_words)
+    busy = written(_in_enough_docs(lines.select("*", leaf), "leaf", min_docs).select("leaf"))
+    in_busy_leaves = lines.select("*", leaf).join(broadcast_if_small(busy, row_bytes=32), "leaf", "left_semi")
+    # Nothing after a join goes by its key, and its other side is stored. That lets adaptive execution split a
+    # frequent leaf, line or template over tasks.
+    candidates = written(in_busy_leaves.drop("leaf").distinct().withColumn("shape_key", F.xxhash64("shape")))
+    templates = written(_templates(candidates, leaf, min_docs, min_similarity))
     matched = candidates.join(templates.hint("merge"), "shape_key", "left")
     matched = written(matched.select("text_key", "line_no", F.coalesce("template", "shape").alias("template")))
     recurring = written(_in_enough_docs(matched, "template", min_docs))
@@ -72,8 +73,8 @@ def _text_key() -> Column:
     return F.unhex(F.md5("text"))
 
 
-def _parsed_lines(docs: DataFrame, leading_words: int) -> DataFrame:
-    """Each line's ``shape``, its words joined by single spaces with the numbers masked, and its ``leaf``."""
+def _shaped_lines(docs: DataFrame) -> DataFrame:
+    """Each line's ``shape``: its words joined by single spaces, with the numbers masked."""
     texts = docs.select(_text_key().alias("text_key"), "text")
     lines = texts.select("text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     spaced = F.trim(F.regexp_replace("line", r"\s+", " "))
@@ -83,9 +84,12 @@ def _parsed_lines(docs: DataFrame, leading_words: int) -> DataFrame:
         .otherwise(F.regexp_replace(spaced, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", WILDCARD))
     )
     # Passing the shape through a generator keeps Spark from working it out again for every filter on it.
-    shaped = lines.select("text_key", "line_no", F.explode(F.array(shape)).alias("shape")).where("shape != ''")
+    return lines.select("text_key", "line_no", F.explode(F.array(shape)).alias("shape")).where("shape != ''")
+
+
+def _leaf(leading_words: int) -> Column:
     n_gaps = "octet_length(shape) - octet_length(replace(shape, ' ', ''))"
-    return shaped.selectExpr("*", f"xxhash64({n_gaps}, substring_index(shape, ' ', {leading_words})) AS leaf")
+    return F.expr(f"xxhash64({n_gaps}, substring_index(shape, ' ', {leading_words})) AS leaf")
 
 
 def _in_enough_docs(lines: DataFrame, key: str, min_docs: int) -> DataFrame:
@@ -93,18 +97,21 @@ def _in_enough_docs(lines: DataFrame, key: str, min_docs: int) -> DataFrame:
     return counts.where(F.col("n_docs") >= min_docs)
 
 
-def _templates(lines: DataFrame, min_docs: int, min_similarity: float) -> DataFrame:
-    """The ``template`` of each ``shape_key`` that has variable fields, and enough constants beside them."""
-    fields = lines.select("text_key", "shape_key", "leaf", F.posexplode(F.split("shape", " ")).alias("place", "word"))
+def _templates(lines: DataFrame, leaf: Column, min_lines: int, min_similarity: float) -> DataFrame:
+    """The ``template`` of each ``shape_key`` that has variable fields, and enough constants beside them.
+
+    A shape is split into words once, however often it occurs, and counts as one line for each document that has it.
+    """
+    shapes = written(_in_enough_docs(lines, "shape", 1))
+    shapes = shapes.select(*exprs("xxhash64(shape) AS shape_key", "split(shape, ' ') AS words"), "n_docs", leaf)
+    fields = shapes.selectExpr("shape_key", "n_docs", "leaf", "posexplode(words) AS (place, word)")
     fields = fields.withColumn("field", F.xxhash64("leaf", "place", "word"))
-    constants = written(_in_enough_docs(fields, "field", min_docs).select("field"))
-    places = written(fields.select("shape_key", "place", "field").distinct())
-    variable = places.join(broadcast_if_small(constants, row_bytes=32), "field", "left_anti")
+    constants = fields.groupBy("field").agg(F.sum("n_docs").alias("n_lines")).where(f"n_lines >= {min_lines}")
+    variable = fields.join(broadcast_if_small(written(constants.select("field")), row_bytes=32), "field", "left_anti")
     variable = variable.groupBy("shape_key").agg(F.sort_array(F.collect_list("place")).alias("variable"))
 
-    shapes = lines.select("shape_key", "shape").distinct().select("shape_key", F.split("shape", " ").alias("words"))
     is_similar = f"size(words) - size(variable) >= {min_similarity} * size(words)"
-    similar = shapes.join(variable, "shape_key").where(is_similar)
+    similar = shapes.join(variable.hint("merge"), "shape_key").where(is_similar)
     stretches = (
         "zip_with(array_prepend(variable, -1), array_append(variable, size(words)),"
         f" (above, below) -> array_append(slice(words, above + 2, below - above - 1), '{WILDCARD}'))"

@@ -92,3 +92,11 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_a_family_too_large_for_one_task_is_joined_up_in_passes(spark, limit_groups):
+    texts = [f"{prose(1, 300)} {prose(seed, 1)}" for seed in range(2, 60)]
+    expected = plain_groups(dict(enumerate(map(plain_fingerprint, texts))))
+    limit_groups(8)
+    found = near_duplicate_groups(documents(spark, texts))
+    assert dict(found.select("doc_id", "component_id").collect()) == expected

@@ -2,5 +2,6 @@
 
 Documents are DataFrames with a ``text`` column and, where they must be told apart, an integer ``doc_id``. A word is a
 run of anything but ASCII white space. An operator that returns its input with more columns keeps all others,
-whatever their names; a column named like one of its results is replaced by that result.
+whatever their names; a column named like one of its results is replaced by that result. Operators that go by
+characters read bytes that are no UTF-8 as U+FFFD.
 """

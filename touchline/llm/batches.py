@@ -82,6 +82,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def valid_text() -> Column:
+    """``text`` with bytes that form no character as U+FFFD. Spark's strings may hold such bytes; Python's may not."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A variant of a lower-case name that no column of ``rows`` has."""
     taken = {other.lower() for other in rows.columns}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from touchline.llm.batches import Batches, binary_array, flat_bytes, slices, with_computed
+from touchline.llm.batches import Batches, binary_array, flat_bytes, slices, valid_text, with_computed
 from touchline.llm.fragments import byte_level_cuts, forced_cuts, impossible_pairs, word_level_cuts
 from touchline.llm.vocabulary import ID, Memo, Vocabulary, joined
 
@@ -36,7 +36,7 @@ def text_encoder(tokenizer: str | Path) -> Callable[[pa.Array], pa.BinaryArray]:
 
 def encode_texts(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     """Add the packed ``token_ids`` that ``text_encoder`` gives each whole ``text``. All rows stay."""
-    return with_computed(docs, partial(_encode, text_encoder(tokenizer)), "token_ids binary", text=F.col("text"))
+    return with_computed(docs, partial(_encode, text_encoder(tokenizer)), "token_ids binary", text=valid_text())
 
 
 def decode_tokens(rows: DataFrame, tokenizer: str | Path) -> DataFrame:

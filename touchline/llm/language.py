@@ -25,6 +25,7 @@ from touchline.llm.batches import (
     map_batches,
     map_characters,
     slices,
+    valid_text,
     with_computed,
 )
 from touchline.llm.words import mixed
@@ -70,7 +71,7 @@ def learn_languages(
     A filter takes the n-grams with at least ``min_share`` of their language's, so it has at most 1 / min_share however
     large the corpus. Rows with a null text or language teach nothing; repeated rows count each time.
     """
-    labelled = docs.selectExpr("CAST(lang AS string) AS lang", "text").dropna()
+    labelled = docs.dropna(subset=["lang", "text"]).select(F.col("lang").cast("string").alias("lang"), valid_text())
     counted = map_batches(labelled, partial(_count_grams, orders), "lang string, gram int, n long")
     counts = written(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = written(counts.groupBy("lang").agg(F.sum("n").alias("total")))
@@ -93,7 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     Ties go to the language with more training text.
     """
     identify = partial(_identify, model, model.false_positive_rates())
-    return with_computed(docs, identify, "lang_pred string, score double", text=F.col("text"))
+    return with_computed(docs, identify, "lang_pred string, score double", text=valid_text())
 
 
 def _fold(character: str) -> int:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import Batches, binary_array, bounds_of, flat_bytes, groups, map_batches, slices
+from touchline.llm.batches import Batches, binary_array, bounds_of, flat_bytes, groups, map_batches, slices, valid_text
 from touchline.llm.bpe import text_encoder
 from touchline.llm.vocabulary import ID
 
@@ -83,7 +83,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text())
     pieces = map_batches(texts, partial(_cut, text_encoder(tokenizer), capacity, end_id), PIECES)
     if not with_tokens:
         pieces = pieces.drop("token_ids")

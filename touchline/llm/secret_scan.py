@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchline.llm.batches import Batches, map_batches, slices, with_computed
+from touchline.llm.batches import Batches, map_batches, slices, valid_text, with_computed
 from touchline.llm.forest import RandomForest, fit_forest
 from touchline.operators.sampling import bounded_sample
 
@@ -107,7 +107,7 @@ class SecretModel:
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate, to be labelled: ``doc_id``, ``start`` (in characters) and the fields of ``Finding``."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col(path).cast("string").alias("path"))
+    texts = docs.select(F.expr("bigint(doc_id) AS doc_id"), valid_text(), F.col(path).cast("string").alias("path"))
     return map_batches(texts, partial(_list_candidates, to_arrow_schema(StructType.fromDDL(CANDIDATES))), CANDIDATES)
 
 
@@ -144,7 +144,7 @@ def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", th
     play no part. A null text stays null and, like an empty one, has no candidates. A null path is empty.
     """
     redact = partial(_redact, model, threshold, to_arrow_schema(StructType.fromDDL(RESULTS)))
-    return with_computed(docs, redact, RESULTS, text=F.col("text"), path=F.col(path).cast("string"))
+    return with_computed(docs, redact, RESULTS, text=valid_text(), path=F.col(path).cast("string"))
 
 
 def findings_in(text: str, path: str) -> Iterator[tuple[int, Finding]]:

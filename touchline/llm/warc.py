@@ -220,6 +220,6 @@ def _parse_records(stream: io.BufferedReader) -> Iterator[dict]:
 
 def _parse_fields(stream: io.BufferedIOBase) -> dict[str, str]:
     fields = {}
-    while line := stream.readline().decode().removesuffix(CRLF):
+    while line := stream.readline().decode(errors="replace").removesuffix(CRLF):
         name, _, fields[name] = line.partition(": ")
     return fields

@@ -107,13 +107,14 @@ def _templates(lines: DataFrame, leaf: Column, min_lines: int, min_similarity: f
     fields = shapes.selectExpr("shape_key", "n_docs", "leaf", "posexplode(words) AS (place, word)")
     fields = fields.withColumn("field", F.xxhash64("leaf", "place", "word"))
     constants = fields.groupBy("field").agg(F.sum("n_docs").alias("n_lines")).where(f"n_lines >= {min_lines}")
-    variable = fields.join(broadcast_if_small(written(constants.select("field")), row_bytes=32), "field", "left_anti")
-    variable = variable.groupBy("shape_key").agg(F.sort_array(F.collect_list("place")).alias("variable"))
+    # Most words of ordinary prose are variable, so it is the few constants that are gathered per shape.
+    constant = fields.join(broadcast_if_small(written(constants.select("field")), row_bytes=32), "field", "left_semi")
+    places = constant.groupBy("shape_key").agg(F.sort_array(F.collect_list("place")).alias("places"))
 
-    is_similar = f"size(words) - size(variable) >= {min_similarity} * size(words)"
-    similar = shapes.join(variable.hint("merge"), "shape_key").where(is_similar)
+    is_similar = f"size(places) BETWEEN {min_similarity} * size(words) AND size(words) - 1"
+    similar = shapes.join(places.hint("merge"), "shape_key").where(is_similar)
     stretches = (
-        "zip_with(array_prepend(variable, -1), array_append(variable, size(words)),"
-        f" (above, below) -> array_append(slice(words, above + 2, below - above - 1), '{WILDCARD}'))"
+        "zip_with(array_prepend(places, -1), array_append(places, size(words)),"
+        f" (last, next) -> array_append(array_repeat('{WILDCARD}', next - last - 1), get(words, next)))"
     )
-    return similar.selectExpr("shape_key", f"array_join(slice(flatten({stretches}), 1, size(words)), ' ') AS template")
+    return similar.selectExpr("shape_key", f"array_join(flatten({stretches}), ' ') AS template")

@@ -78,6 +78,11 @@ class _Version:
         chosen = present if partitions is None else [number for number in partitions if number in present]
         return [self.folders.get(str(number), _numbered(number)) for number in sorted(chosen)]
 
+    def own_paths(self) -> list[str]:
+        """The folders that this very write has made."""
+        paths = self.paths(None if self.kind == PARTITIONED else [self.number])
+        return [path for path in paths if path.startswith(_numbered(self.number))]
+
     def partitions(self) -> Collection[int]:
         return range(2, self.number + 1) if self.kind == APPENDED else set(map(int, self.folders))
 
@@ -224,10 +229,9 @@ class Warehouse:
             return name
         files = self._create_file_table(table, latest)
         if latest.kind != ADOPTED:
-            paths = latest.paths()
-            if latest.number > 1 and shown == self._view(table, self._read_note(table, latest.number - 1)):
-                paths = [path for path in paths if path.startswith(_numbered(latest.number))]
-            catalog.add_folders(self.spark, files, self._location(table), paths)
+            is_one_behind = latest.number > 1 and shown == self._view(table, self._read_note(table, latest.number - 1))
+            missing = latest.own_paths() if is_one_behind else latest.paths()
+            catalog.add_folders(self.spark, files, self._location(table), missing)
         self._create_layer(table.layer)
         start = f"ALTER VIEW {name}" if shown else f"CREATE VIEW {name}{catalog.comment(table.description)}"
         self.spark.sql(f"{start} AS {wanted}")

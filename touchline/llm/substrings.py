@@ -29,6 +29,7 @@ from touchline.llm.batches import (
     binary_array,
     bounds_of,
     groups,
+    map_batches,
     run_bounds,
     slices,
     unused_name,
@@ -40,8 +41,9 @@ from touchline.runtime import broadcast_if_small, written
 # Windows are the columns of an integer matrix with these rows.
 HASH, DOC, START = range(3)
 
-# A block without hashes holds windows that are already known to be repeats.
+# A block without hashes holds windows that are known to be repeats. Those are dealt by document.
 BLOCKS = "bucket long, hashes binary, places binary"
+SPANS = "doc_id long, spans array<struct<start: int, end: int>>"
 TEXT_SLICE_BYTES = 3 * 2**20
 CHUNK_WINDOWS = 2**20
 
@@ -53,7 +55,8 @@ def repeated_spans(
 
     A word is in a span if it is covered by a window that also starts in a document with a smaller id, or earlier in
     the same one. Texts that are null or shorter than a window, and rows without an id, take no part. Rows that share
-    an id share its spans; an identical row is not earlier than its twin.
+    an id share its spans; an identical row is not earlier than its twin. Pass stored or checkpointed documents:
+    they are read twice, and a repeated task must find them in the same order.
 
     The other settings never change the result. A bucket takes the windows of ``bucket_bytes`` of text. One shuffle
     deals windows at most ``max_fanout`` ways, which keeps blocks large; more buckets take another shuffle.
@@ -65,16 +68,14 @@ def repeated_spans(
     shuffles = math.ceil(math.log(buckets, max_fanout))
     fanout = math.ceil(buckets ** (1 / shuffles))
 
-    blocks = texts.mapInArrow(partial(_deal_texts, window, fanout), BLOCKS)
-    for level in range(1, shuffles):
-        blocks = _by_bucket(blocks).mapInArrow(partial(_deal_again, level, fanout), BLOCKS)
-    repeats = _by_bucket(blocks).mapInArrow(_find_repeats, "doc_id long, starts array<int>")
+    def gathered(blocks: DataFrame) -> DataFrame:
+        for level in range(1, shuffles):
+            blocks = map_batches(_by_bucket(blocks), partial(_deal_again, level, fanout), BLOCKS)
+        return _by_bucket(blocks)
 
-    ordered = repeats.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-    opening = f"filter(starts, (at, i) -> coalesce(at > get(starts, i - 1) + {window}, true))"
-    closing = f"filter(starts, (at, i) -> coalesce(get(starts, i + 1) > at + {window}, true))"
-    span = f"named_struct('start', opens, 'end', closes + {window})"
-    return ordered.selectExpr("doc_id", f"zip_with({opening}, {closing}, (opens, closes) -> {span}) AS spans")
+    by_hash = gathered(map_batches(texts, partial(_deal_texts, window, fanout), BLOCKS))
+    by_document = gathered(map_batches(by_hash, partial(_find_repeats, fanout), BLOCKS))
+    return map_batches(by_document, partial(_merge_repeats, window), SPANS)
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = 20, **layout: int) -> DataFrame:
@@ -117,7 +118,7 @@ def _deal_again(level: int, fanout: int, batches: Batches) -> Batches:
             yield _blocks(settled, bucket * fanout + _lanes(settled[DOC] ^ level, fanout), settled=True)
 
 
-def _find_repeats(batches: Batches) -> Batches:
+def _find_repeats(fanout: int, batches: Batches) -> Batches:
     for _, blocks in groups(batches, "bucket"):
         known = np.empty((3, 0), np.int64)
         for open_windows, settled in _chunks(blocks):
@@ -125,10 +126,19 @@ def _find_repeats(batches: Batches) -> Batches:
             earliest, later = _split_repeats(windows)
             known = windows.compress(earliest, axis=1)
             repeats = np.hstack([windows[:, later], settled])
-            repeats = repeats[:, np.argsort(repeats[DOC])]
-            bounds = run_bounds(repeats[DOC])
-            starts = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(repeats[START], pa.int32()))
-            yield pa.record_batch({"doc_id": repeats[DOC, bounds[:-1]], "starts": starts})
+            yield _blocks(repeats, _lanes(repeats[DOC], fanout), settled=True)
+
+
+def _merge_repeats(window: int, batches: Batches) -> Batches:
+    for _, blocks in groups(batches, "bucket"):
+        repeats = np.hstack([settled for _, settled in _chunks(blocks)])
+        docs, starts = repeats[DOC:, np.lexsort((repeats[START], repeats[DOC]))]
+        breaks = np.flatnonzero((docs[1:] != docs[:-1]) | (np.diff(starts) > window))
+        first, last = np.append(0, breaks + 1), np.append(breaks, len(docs) - 1)
+        spans = pa.StructArray.from_arrays([np.int32(starts[first]), np.int32(starts[last] + window)], ["start", "end"])
+        bounds = run_bounds(docs[first])
+        per_doc = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans)
+        yield pa.record_batch({"doc_id": docs[first[bounds[:-1]]], "spans": per_doc})
 
 
 def _split_repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

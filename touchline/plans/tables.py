@@ -18,6 +18,7 @@ BY_MATCH_DATE = Layout(("league_code", "match_date"), _period("year(match_date)"
 BY_SEASON = Layout(LEAGUE_SEASON, _period(season_start_year("season_code")))
 BY_LEAGUE = Layout(("league_code",))
 BY_REFEREE = Layout(("referee",))
+BY_LOAD_YEAR = Layout(("feed", "window_start"), "year(window_start)")
 
 LANDING = Table(
     "raw",
@@ -66,7 +67,7 @@ REFEREE_STATS = Table(
 
 QUALITY_REPORT = Table("monitoring", "quality_report", description="The violations that each declared check found.")
 LANDING_SKETCHES = Table("monitoring", "landing_sketches", description="Sketches of each season's distinct values.")
-HOURLY_LOADS = Table("monitoring", "hourly_loads", description="Landed and unusable rows per feed and hour.")
+HOURLY_LOADS = Table("monitoring", "hourly_loads", BY_LOAD_YEAR, "Landed and unusable rows per feed and hour.")
 LOAD_SESSIONS = Table("monitoring", "load_sessions", BY_LEAGUE, "Each league's runs of loads without a long pause.")
 REPORTED_SCORES = Table("monitoring", "reported_scores", BY_MATCH_DATE, "The distinct scores reported for each match.")
 SCORE_CONFLICTS = Table("monitoring", "score_conflicts", description="Each two different scores of one match.")

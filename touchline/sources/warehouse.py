@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import count
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.sql import exprs, literal, literals
-from touchline.runtime import scratch_folder, table_buckets
+from touchline.runtime import concurrently, scratch_folder, table_buckets
 from touchline.sources import catalog
 from touchline.sources.folders import Folder
 
@@ -182,11 +182,17 @@ class Warehouse:
         return self.read(table)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None, load_id: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[int] | None = None,
+        load_id: str | None = None,
+        after: Sequence[Callable[[], None]] = (),
     ) -> None:
         """Make ``rows`` the contents of ``partitions``, leaving the files of the others as they are.
 
         Without ``partitions`` the whole table is laid out anew, in as many buckets as the session now asks for.
+        The jobs in ``after`` run while the files are written, and must all succeed before those are published.
         """
         if self._has_load(table, load_id):
             return
@@ -198,7 +204,8 @@ class Warehouse:
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
         placed = rows.withColumn(PARTITION, F.expr(table.layout.partition(buckets))).hint("rebalance", PARTITION)
         ordered = placed.sortWithinPartitions(PARTITION, *exprs(*table.layout.sort_by))
-        ordered.write.partitionBy(PARTITION).parquet(self._location(table, folder))
+        writer = ordered.write.partitionBy(PARTITION)
+        concurrently(self.spark, lambda: writer.parquet(self._location(table, folder)), *after)
         written = {
             name.removeprefix(f"{PARTITION}="): f"{folder}/{name}"
             for name in Folder(self.spark, self._location(table, folder)).names()

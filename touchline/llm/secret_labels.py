@@ -39,6 +39,8 @@ HARMLESS_NAMES = ("sha256", "checksum", "commit", "digest", "etag", "hash", "id"
 
 ASSIGNMENTS = ('{} = "{}"', "{}='{}'", "{}={}", "{}: {}", '"{}": "{}",')
 PLACEHOLDERS = ("YOUR_{}_HERE", "${{{}}}", "changeme_{}", "settings.{}", "xxxxxxxxxxxxxxxx", "1234567890abcdef")
+EXPRESSIONS = ("{}", "{}_{}", "{}.{}", "{}({})", "{}(", "{}.{}({})", "{}[{}:{number}]", "{}({}[{number}])", "{}/{}/{}")
+NAME_ENDINGS = ("", "", "", "", "2", "8", "16", "32")
 FOLDERS = ("", "src", "config", "deploy", "scripts", "notes")
 SAMPLE_FOLDERS = ("tests", "examples", "fixtures")
 
@@ -115,6 +117,17 @@ def _secret(random: Random) -> str:
     return random.choice([*named, service_key, random.choice(unnamed)])
 
 
+def _code(random: Random, words: Sequence[str]) -> str:
+    """A name, call or subscript as programs have them, with abbreviations and numbers."""
+
+    def name() -> str:
+        parts = [word[: random.choice([2, 3, 4, 12])] for word in random.choices(words, k=random.randint(1, 3))]
+        spelled = random.choice(["_", "_", ""]).join(part + random.choice(NAME_ENDINGS) for part in parts)
+        return random.choice([str.lower, str.upper, str.title])(spelled)
+
+    return random.choice(EXPRESSIONS).format(name(), name(), name(), number=random.randrange(100))
+
+
 def _look_alike(random: Random, words: Sequence[str]) -> str:
     parts = random.choices(words, k=random.randint(2, 5))
     digest = _draw(random, random.choice([HEX, HEX, HEX.upper()]), 32, 40, 64)
@@ -122,6 +135,7 @@ def _look_alike(random: Random, words: Sequence[str]) -> str:
     anywhere = [
         digest,
         wordy,
+        _code(random, words),
         str(uuid.UUID(int=random.getrandbits(128))),
         random.choice("/-_").join([*parts, str(random.randrange(2030))]),
         random.choice(["", "-"]).join(_draw(random, string.digits, 4, 5) for _ in range(4)),
@@ -129,9 +143,10 @@ def _look_alike(random: Random, words: Sequence[str]) -> str:
     ]
     placeholder = random.choice(PLACEHOLDERS).format(random.choice(SECRET_NAMES).upper())
     assigned = [
-        _assign(random, SECRET_NAMES, random.choice([placeholder, placeholder, wordy])),
+        _assign(random, SECRET_NAMES, random.choice([placeholder, placeholder, wordy, f"{wordy}({parts[0]})"])),
         _assign(random, HARMLESS_NAMES, digest),
         _assign(random, HARMLESS_NAMES, _draw(random, BASE62, 11, 22, 43)),
         _assign(random, words, random.choice([*anywhere, *parts])),
+        *(_assign(random, words, _code(random, words)) for _ in range(3)),
     ]
     return random.choice(anywhere + assigned)

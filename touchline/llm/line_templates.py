@@ -17,9 +17,16 @@ from touchline.runtime import broadcast_if_small, written
 
 WILDCARD = "<*>"
 
+MIN_DOCS = 10
+LEADING_WORDS = 2
+MIN_SIMILARITY = 0.6
+
 
 def recurring_lines(
-    docs: DataFrame, min_docs: int = 10, leading_words: int = 2, min_similarity: float = 0.6
+    docs: DataFrame,
+    min_docs: int = MIN_DOCS,
+    leading_words: int = LEADING_WORDS,
+    min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """The lines whose ``template`` is found in ``n_docs`` >= ``min_docs`` documents, by ``text_key`` and ``line_no``.
 
@@ -40,7 +47,13 @@ def recurring_lines(
     return matched.join(recurring.hint("merge"), "template").select("text_key", "line_no", "template", "n_docs")
 
 
-def drop_recurring_lines(docs: DataFrame, max_loss: float = 1.0, **settings: float) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame,
+    min_docs: int = MIN_DOCS,
+    leading_words: int = LEADING_WORDS,
+    min_similarity: float = MIN_SIMILARITY,
+    max_loss: float = 1.0,
+) -> DataFrame:
     """Take the ``recurring_lines`` out of every ``text`` and add their number as ``n_dropped_lines``.
 
     A text that would lose more than the share ``max_loss`` of its bytes stays whole. Set it below 1 if near duplicates
@@ -49,7 +62,7 @@ def drop_recurring_lines(docs: DataFrame, max_loss: float = 1.0, **settings: flo
     All rows stay, whatever their ids. A null text stays null, and a text that loses all lines becomes empty.
     """
     key, numbers, rest = (unused_name(docs, name) for name in ("text_key", "line_numbers", "rest"))
-    found = recurring_lines(docs, **settings).groupBy(F.col("text_key").alias(key))
+    found = recurring_lines(docs, min_docs, leading_words, min_similarity).groupBy(F.col("text_key").alias(key))
     found = written(found.agg(F.sort_array(F.collect_list("line_no")).alias(numbers)))
     n_lines = found.agg(F.sum(F.size(numbers))).first()[0] or 0
     marked = docs.join(broadcast_if_small(found, n_lines), _text_key() == F.col(key), "left")

@@ -33,8 +33,9 @@ def test_the_embeddings_find_their_neighbours(spark, medium_dir):
 def test_shards_together_find_the_neighbours(spark, width):
     vectors = np.random.default_rng(width).normal(size=(2000, width)) * np.arange(1, 2001)[:, None]
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
-    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), settings=SearchSettings(shard_rows=700))
-    assert recall(found.collect(), vectors) >= 0.95
+    for settings in (SearchSettings(shard_rows=700), SearchSettings(shard_rows=10, task_values=30 * width)):
+        found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), settings=settings)
+        assert recall(found.collect(), vectors) >= 0.95
 
 
 def test_few_vectors_reach_the_collision_threshold():
@@ -57,5 +58,5 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 def test_a_crowd_of_copies_answers_with_its_smallest_ids(spark):
     rows = spark.createDataFrame([(number, [0.1, 0.7, -0.3]) for number in range(900)], SCHEMA)
-    found = nearest_neighbours(rows, rows.where("vec_id = 2"), settings=SearchSettings(shard_rows=256)).collect()
+    found = nearest_neighbours(rows, rows.where("vec_id = 2"), settings=SearchSettings(shard_rows=32)).collect()
     assert [row.vec_id for row in sorted(found)] == [0, 1, 3, 4, 5]

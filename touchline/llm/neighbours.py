@@ -4,8 +4,9 @@ The index is one sorted array per random projection of the unit vectors. A vecto
 if it lies in a window centred on the query. Close vectors collide in most arrays, so only those above a threshold are
 compared exactly. If too few are found, the windows widen: the arrays serve every radius without being rebuilt.
 
-Vectors are dealt by id into shards of bounded size, so copies of one vector crowd no task. The queries stream past
-each shard's index, and Spark keeps the best of the shards' answers.
+Vectors are dealt by id into stacks and queries into blocks, both of bounded size, so copies of one vector crowd no
+task. A task takes one block through one stack, indexing a shard of it at a time. After the first shard each query
+knows the radius that it needs, and counts collisions only once. Spark keeps the best of the stacks' answers.
 """
 
 import math
@@ -18,10 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import Batches, groups
+from touchline.functions.sql import exprs
+from touchline.llm.batches import Batches, groups, map_batches
 from touchline.runtime import broadcast_if_small, written
 
 DIAMETER = 2.0
+MIN_STACKS = 8
+
+# The ids and cosines of a query's best vectors so far, nearest first.
+Answer = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -29,7 +35,8 @@ class SearchSettings:
     """How a shard is searched. Radii are distances between unit vectors.
 
     A window is as wide as makes a vector at the radius collide with ``collision_chance``. The threshold is set so
-    that such a vector is missed with at most ``miss_chance``; closer ones are missed far less often.
+    that such a vector is missed with at most ``miss_chance``; closer ones are missed far less often. A stack of
+    vectors and a block of queries each hold about ``task_values`` numbers at most.
     """
 
     projections: int = 128
@@ -37,7 +44,8 @@ class SearchSettings:
     miss_chance: float = 0.05
     first_radius: float = 0.6
     growth: float = 1.3
-    shard_rows: int = 2**13
+    shard_rows: int = 2**12
+    task_values: int = 2**22
     seed: int = 0
 
     @property
@@ -53,7 +61,7 @@ class SearchSettings:
 
 
 class CollisionIndex:
-    """The sorted projections of one shard. Its ids must ascend."""
+    """The sorted projections of one shard."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: SearchSettings):
         self.ids, self.vectors, self.settings = ids, vectors, settings
@@ -84,22 +92,21 @@ class CollisionIndex:
         inside = self._places - edges[:, :1] < edges[:, 1:] - edges[:, :1]
         return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(edges))) >= self._threshold
 
-    def search(self, query: np.ndarray, k: int, own_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the best k found. Windows widen until k verified vectors lie within the radius."""
-        norm = math.sqrt(np.einsum("j,j", query, query))
-        unseen = self.ids != own_id
-        found, cosines = np.empty(0, np.int64), np.empty(0)
-        radius = self.settings.first_radius
+    def search(self, query: np.ndarray, k: int, own_id: int | None, so_far: Answer) -> Answer:
+        """Improve an answer by this shard's vectors. Windows widen until k verified vectors lie within the radius."""
+        ids, cosines = so_far
+        norm, unseen = math.sqrt(np.einsum("j,j", query, query)), self.ids != own_id
+        radius = _distance(cosines[-1]) if len(ids) == k else self.settings.first_radius
         while True:
             new = np.flatnonzero(self.candidates(query / norm, radius) & unseen)
             unseen[new] = False
-            found = np.append(found, new)
+            ids = np.append(ids, self.ids[new])
             cosines = np.append(cosines, np.einsum("ij,j->i", self.vectors[new], query) / (self._norms[new] * norm))
-            best = np.lexsort((found, -cosines))[:k]
-            found, cosines = found[best], cosines[best]
-            needed = math.sqrt(max(2 - 2 * cosines[-1], 0)) if len(found) == k else DIAMETER
+            best = np.lexsort((ids, -cosines))[:k]
+            ids, cosines = ids[best], cosines[best]
+            needed = _distance(cosines[-1]) if len(ids) == k else DIAMETER
             if needed <= radius:
-                return self.ids[found], cosines
+                return ids, cosines
             radius = min(radius * self.settings.growth, needed)
 
 
@@ -119,16 +126,9 @@ def nearest_neighbours(
     """
     if k < 1 or settings.growth <= 1 or settings.first_radius <= 0:
         raise ValueError("A search needs a positive k, and a positive radius that grows.")
-    indexed = written(_usable(vectors))
-    layout = written(indexed.groupBy("width").agg(F.ceil(F.count("*") / settings.shard_rows).alias("shards")))
-    layout = broadcast_if_small(layout)
-    members = indexed.join(layout, "width").selectExpr("*", "pmod(xxhash64(id), shards) AS part", "0 AS is_query")
-    asking = _usable(queries).join(layout, "width")
-    asking = asking.selectExpr("*", "explode(sequence(0, shards - 1)) AS part", "1 AS is_query")
-
-    rows = members.union(asking).selectExpr(f"part * {2**31} + width AS shard", "is_query", "id", "vector")
-    ordered = rows.repartition("shard").sortWithinPartitions("shard", "is_query", "id")
-    found = ordered.mapInArrow(partial(_search, k, skip_own, settings), "query_id long, vec_id long, score double")
+    roles = _usable(vectors).selectExpr("*", "0 AS is_query").union(_usable(queries).selectExpr("*", "1"))
+    cells = _in_cells(written(roles), settings).repartition("cell").sortWithinPartitions("cell", "is_query", "id")
+    found = map_batches(cells, partial(_search, k, skip_own, settings), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -140,6 +140,27 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.groupBy("id").agg(F.max("vector").alias("vector")).withColumn("width", F.size("vector"))
 
 
+def _in_cells(rows: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Put each vector in a ``cell`` with every block of its width, and each query in one with every stack."""
+    n_vectors, share = "count_if(is_query = 0)", f"width / {settings.task_values}"
+    shards = f"ceil({n_vectors} / {settings.shard_rows})"
+    sizes = exprs(
+        f"greatest(ceil({n_vectors} * {share}), least({shards}, {MIN_STACKS})) AS stacks",
+        f"ceil(sum(is_query) * {share}) AS blocks",
+    )
+    grids = written(rows.groupBy("width").agg(*sizes).where("stacks > 0 AND blocks > 0"))
+    placed = rows.join(broadcast_if_small(grids), "width")
+    placed = placed.selectExpr("*", "explode(sequence(0, if(is_query = 1, stacks, blocks) - 1)) AS other")
+    stack = "if(is_query = 1, other, pmod(xxhash64(id), stacks))"
+    block = "if(is_query = 1, pmod(xxhash64(id), blocks), other)"
+    return placed.selectExpr(f"xxhash64(width, {stack}, {block}) AS cell", "is_query", "id", "vector")
+
+
+def _distance(cosine: float) -> float:
+    """How far apart unit vectors with this cosine are, with room for rounding, so that ties are within reach."""
+    return math.sqrt(max(2 - 2 * cosine, 0)) + 1e-6
+
+
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
     """The vectors in double precision, each scaled by a power of two: that changes no cosine and prevents overflow."""
     vectors = rows["vector"].flatten().cast(pa.float64()).to_numpy().reshape(len(rows), -1)
@@ -147,16 +168,19 @@ def _matrix(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _search(k: int, skip_own: bool, settings: SearchSettings, batches: Batches) -> Batches:
-    for _, rows in groups(batches, "shard"):
-        roles = groups(rows, "is_query")
-        members = pa.concat_batches(list(next(roles)[1]))
-        index = CollisionIndex(members["id"].to_numpy(), _matrix(members), settings)
-        for queries in (batch for _, run in roles for batch in run):
-            query_ids = queries["id"].to_numpy()
+    for _, cell in groups(batches, "cell"):
+        roles = [pa.concat_batches(list(rows)) for _, rows in groups(cell, "is_query")]
+        if len(roles) < 2:
+            continue
+        members, query_ids, queries = roles[0], roles[1]["id"].to_numpy(), _matrix(roles[1])
+        answers = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
+        for start in range(0, len(members), settings.shard_rows):
+            shard = members.slice(start, settings.shard_rows)
+            index = CollisionIndex(shard["id"].to_numpy(), _matrix(shard), settings)
             answers = [
-                index.search(query, k, query_id if skip_own else None)
-                for query_id, query in zip(query_ids, _matrix(queries))
+                index.search(query, k, query_id if skip_own else None, so_far)
+                for query_id, query, so_far in zip(query_ids, queries, answers)
             ]
-            ids, scores = map(np.concatenate, zip(*answers))
-            askers = np.repeat(query_ids, [len(found) for found, _ in answers])
-            yield pa.record_batch({"query_id": askers, "vec_id": ids, "score": scores})
+        ids, scores = map(np.concatenate, zip(*answers))
+        askers = np.repeat(query_ids, [len(found) for found, _ in answers])
+        yield pa.record_batch({"query_id": askers, "vec_id": ids, "score": scores})

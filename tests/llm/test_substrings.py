@@ -1,6 +1,7 @@
 from random import Random
 
 import duckdb
+import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, kept_clashing_columns, prose, with_clashing_columns, words_of
@@ -59,5 +60,18 @@ def test_twin_rows_and_rows_without_an_id_stay_whole(spark):
     assert [row.text for row in found] == ["a b c", "a b c", "a b c", "", ""]
 
 
+@pytest.mark.parametrize("chunk_windows", [1, 50, 10**6])
+def test_repeats_merge_alike_in_chunks_of_any_size(monkeypatch, chunk_windows):
+    monkeypatch.setattr(substrings, "CHUNK_WINDOWS", chunk_windows)
+    repeats = np.random.default_rng(0).integers([[1], [4], [900]], size=(3, 600))
+    blocks = [substrings._blocks(part, np.zeros(20, np.int64), settled=True) for part in np.hsplit(repeats, 30)]
+    (merged,) = substrings._merge_repeats(5, iter(blocks))
+    assert merged["doc_id"].to_pylist() == [0, 1, 2, 3]
+    for doc_id, spans in enumerate(merged["spans"].to_pylist()):
+        covered = {start + step for _, doc, start in repeats.T if doc == doc_id for step in range(5)}
+        edges = [word for word in range(1000) if (word in covered) != (word - 1 in covered)]
+        assert [edge for span in spans for edge in span.values()] == edges
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []

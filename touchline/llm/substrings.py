@@ -130,15 +130,29 @@ def _find_repeats(fanout: int, batches: Batches) -> Batches:
 
 
 def _merge_repeats(window: int, batches: Batches) -> Batches:
+    """Repeats are merged chunk by chunk, so a task holds only spans, also if very many rows share an id."""
     for _, blocks in groups(batches, "bucket"):
-        repeats = np.hstack([settled for _, settled in _chunks(blocks)])
-        docs, starts = repeats[DOC:, np.lexsort((repeats[START], repeats[DOC]))]
-        breaks = np.flatnonzero((docs[1:] != docs[:-1]) | (np.diff(starts) > window))
-        first, last = np.append(0, breaks + 1), np.append(breaks, len(docs) - 1)
-        spans = pa.StructArray.from_arrays([np.int32(starts[first]), np.int32(starts[last] + window)], ["start", "end"])
-        bounds = run_bounds(docs[first])
+        merged = np.empty((3, 0), np.int64)
+        for _, repeats in _chunks(blocks):
+            merged = _maximal(*np.hstack([merged, [repeats[DOC], repeats[START], repeats[START] + window]]))
+        docs, starts, ends = merged
+        spans = pa.StructArray.from_arrays([np.int32(starts), np.int32(ends)], ["start", "end"])
+        bounds = run_bounds(docs)
         per_doc = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans)
-        yield pa.record_batch({"doc_id": docs[first[bounds[:-1]]], "spans": per_doc})
+        yield pa.record_batch({"doc_id": docs[bounds[:-1]], "spans": per_doc})
+
+
+def _maximal(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Unite each document's ranges that overlap or touch, and return them in order.
+
+    With starts and ends sorted apart, there is a gap exactly where an end lies before the next start.
+    """
+    order = np.lexsort((starts, docs))
+    docs, starts, ends = docs[order], starts[order], ends[order]
+    ends = ends[np.lexsort((ends, docs))]
+    is_break = np.ones(len(docs) + 1, dtype=bool)
+    is_break[1:-1] = (docs[1:] != docs[:-1]) | (starts[1:] > ends[:-1])
+    return np.stack([docs[is_break[:-1]], starts[is_break[:-1]], ends[is_break[1:]]])
 
 
 def _split_repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ import hashlib
 import io
 import struct
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 
@@ -36,6 +37,7 @@ DICTIONARY_MAGIC = 0x184D2A5D
 EMPTY_FRAME = struct.pack(FRAME_HEADER, 0x184D2A50, 0)
 
 SAMPLE_BYTES = 2**14
+RENAMED_AT_ONCE = 32
 
 RECORDS = (
     "file string, record_type string, record_id string, page_id long, url string, refers_to long,"
@@ -96,10 +98,7 @@ def write_archives(
     # The text writer stores a value's bytes as they are, followed by a separator: here a frame that readers skip.
     writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep=EMPTY_FRAME.decode())
-    stored = Folder(pages.sparkSession, folder)
-    for name in stored.names():
-        if name.startswith("part-"):
-            stored.move(name, stored, name.removesuffix(".txt") + ".warc.zst")
+    _name_as_archives(Folder(pages.sparkSession, folder))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,6 +123,13 @@ def restore_pages(records: DataFrame) -> DataFrame:
     return responses.selectExpr(*columns).union(filled.selectExpr(*columns))
 
 
+def _name_as_archives(folder: Folder) -> None:
+    """Spark's writer chooses the ending of its files. Each renaming waits on the storage, so many run at a time."""
+    parts = [name for name in folder.names() if name.startswith("part-")]
+    with ThreadPoolExecutor(RENAMED_AT_ONCE) as pool:
+        list(pool.map(lambda name: folder.move(name, folder, name.removesuffix(".txt") + ".warc.zst"), parts))
+
+
 def _record_id(page_id: str, url: str) -> Column:
     """A name-based UUID, so that a revisit can name its response and a repeated task writes the same ids."""
     digits = F.md5(F.concat_ws(" ", page_id, url, "digest"))

@@ -5,14 +5,15 @@ and models are learned from a stage's own input. Null and empty texts go at the
 rows is stated by each operator.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import column
 from touchline.llm.line_templates import drop_recurring_lines
-from touchline.llm.packing import pack_documents
+from touchline.llm.packing import pack_documents, training_sequences
 from touchline.llm.quality import judge_quality, learn_quality_rules
 from touchline.llm.queries import WORD_TOKENIZER, read_table
 from touchline.llm.secret_labels import dictionary_words, starter_model
@@ -20,6 +21,7 @@ from touchline.llm.secret_scan import redact_secrets
 from touchline.llm.simhash import drop_near_duplicates
 from touchline.llm.vocabulary import tokenizer_file
 from touchline.runtime import written
+from touchline.sources.warehouse import Table, Warehouse
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +68,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(warehouse: Warehouse, sf_dir: str) -> dict[str, DataFrame]:
+    """Keep each stage's result, and then the assembled ``sequences``, as tables of the warehouse's ``corpus`` layer.
+
+    A table appears only once it is complete, and one that exists is not made again, so a job that stopped resumes at
+    the stage that it did not finish. Other documents therefore need another warehouse.
+    """
+    spark, results = warehouse.spark, {}
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in [*STAGES, ("sequences", _assemble)]:
+        table = Table("corpus", name, description=stage.__doc__)
+        if not warehouse.exists(table):
+            warehouse.replace(table, stage(spark, docs, sf_dir))
+        warehouse.attach(table)
+        docs = results[name] = warehouse.read(table)
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean a corpus and pack it into training sequences, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--warehouse", required=True, help="folder for the results; name it again to resume")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    for name, rows in publish(Warehouse(spark, args.warehouse), args.data).items():
+        print(f"{name}: {rows.count():,} rows")
+
+
+def _assemble(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    """Join the pieces of each sequence into one row of token ids."""
+    return training_sequences(pieces)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The text beside the ``original`` row, whose columns no result of an operator can then replace."""
     return docs.select("text", F.struct(*map(column, docs.columns)).alias("original"))
@@ -76,3 +111,7 @@ def _with_new_text(changed: DataFrame) -> DataFrame:
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     names = changed.schema["original"].dataType.names
     return changed.select(*(new.get(name, F.col("original")[name]).alias(name) for name in names))
+
+
+if __name__ == "__main__":
+    main()

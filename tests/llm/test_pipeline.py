@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -46,6 +47,23 @@ def test_most_of_the_corpus_reaches_a_sequence(spark, small_dir):
     assert 0.75 < packed.select("doc_id").distinct().count() / 200 < 0.9
 
 
+def test_a_stopped_job_resumes_at_its_unfinished_stage(spark, small_dir, tmp_path, monkeypatch, capsys):
+    def stop(spark, docs, sf_dir):
+        raise InterruptedError
+
+    stages = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    command = ["--data", small_dir, "--warehouse", str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:3] + stopping[3:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(command)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:3] + stages[3:])
+    corpus_pipeline.main(command)
+    good, trimmed, distinct, redacted, pieces, sequences = map(int, capsys.readouterr().out.split()[1::3])
+    assert 200 > good == trimmed > distinct == redacted > 150
+    assert pieces >= redacted > sequences > 0
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], LABELS).write.parquet(str(tmp_path / "labels.parquet"))

@@ -15,8 +15,8 @@ from touchline.runtime import checkpoint
 TIMEOUT_SECONDS = 30
 PAUSE_SECONDS = 0.5
 
-# A folder's downloads keep this column, because a filter on it spares opening the files that fail it.
-FILE_CLOCK = "modificationTime"
+# A folder's downloads keep these columns, because a filter on them spares opening the files that fail it.
+FILE_CLOCK, FILE_SIZE, FILE_URI = "modificationTime", "length", "file_uri"
 
 Fetch = Callable[[str], tuple[int | None, bytes | None]]
 
@@ -30,8 +30,8 @@ def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True, "ignoreMissingFiles": True}
     files = spark.read.format("binaryFile").options(**options).load(folder)
     in_utc = f"timestampadd(MICROSECOND, unix_micros({FILE_CLOCK}), TIMESTAMP_NTZ '1970-01-01')"
-    columns = ("path AS source_url", f"{in_utc} AS fetched_at", "200 AS http_status", "content", FILE_CLOCK)
-    return _identified(files.selectExpr(*columns))
+    columns = ("path AS source_url", f"{in_utc} AS fetched_at", "200 AS http_status", "content")
+    return _identified(files.selectExpr(*columns, FILE_CLOCK, FILE_SIZE, f"_metadata.file_path AS {FILE_URI}"))
 
 
 def http_get(url: str) -> tuple[int | None, bytes | None]:

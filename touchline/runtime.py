@@ -18,6 +18,7 @@ MAX_POOL_ROWS = "spark.touchline.maxPoolRows"
 TABLE_BUCKETS = "spark.touchline.tableBuckets"
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,9 +69,12 @@ def max_pool_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_POOL_ROWS, "2000000"))
 
 
-def table_buckets(spark: SparkSession) -> int:
-    """The number of buckets in which tables that take merges are laid out. A merge rewrites only those it touches."""
-    return int(spark.conf.get(TABLE_BUCKETS, "8"))
+def table_buckets(spark: SparkSession, wanted: int) -> int:
+    """The number of buckets in which a table that takes merges is laid out. A merge rewrites only those it touches.
+
+    Unless the session fixes it, it is the number that the table's size calls for, within what a catalog handles well.
+    """
+    return int(spark.conf.get(TABLE_BUCKETS, None) or min(max(wanted, MIN_BUCKETS), MAX_BUCKETS))
 
 
 def broadcast_if_small(rows: DataFrame, count: int | None = None, row_bytes: int = 128) -> DataFrame:

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache, partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from touchline.functions.sql import exprs, literal, literals
 from touchline.runtime import concurrently, scratch_folder, table_buckets
 from touchline.sources import catalog
-from touchline.sources.folders import Folder
+from touchline.sources.folders import Folder, escape_glob
 
 PARTITION = "_partition"
 
@@ -99,6 +99,10 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def _scan(spark: SparkSession, columns: str, *paths: str) -> DataFrame:
+    return spark.read.schema(columns).parquet(*map(escape_glob, paths))
+
+
 class Warehouse:
     """The tables under ``root``. Each layer is the catalog database ``<name>_<layer>``.
 
@@ -110,6 +114,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self.name = name or f"touchline_{_digest(self.root.uri)[:12]}"
+        # A published folder never changes, so the steps of one job can share its listing.
+        self._scan_own = lru_cache(maxsize=8)(partial(_scan, spark))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -144,9 +150,10 @@ class Warehouse:
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows that a table, or some of its partitions, has now. Later writes do not change them."""
         latest = self._latest(table)
-        paths = (path if latest.kind == ADOPTED else self._location(table, path) for path in latest.paths(partitions))
-        reader = self.spark.read.schema(catalog.column_list(latest.types, {}))
-        return reader.parquet(*(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths))
+        columns, paths = catalog.column_list(latest.types, {}), latest.paths(partitions)
+        if latest.kind == ADOPTED:
+            return _scan(self.spark, columns, *paths)
+        return self._scan_own(columns, *(self._location(table, path) for path in paths))
 
     def create(self, table: Table, schema: StructType) -> None:
         """Create an empty table to append to, unless it exists."""
@@ -188,16 +195,18 @@ class Warehouse:
         partitions: Collection[int] | None = None,
         load_id: str | None = None,
         after: Sequence[Callable[[], None]] = (),
+        wanted_buckets: int = 0,
     ) -> None:
         """Make ``rows`` the contents of ``partitions``, leaving the files of the others as they are.
 
-        Without ``partitions`` the whole table is laid out anew, in as many buckets as the session now asks for.
+        Without ``partitions`` the whole table is laid out anew, by default in as many buckets as it had.
         The jobs in ``after`` run while the files are written, and must all succeed before those are published.
         """
         if self._has_load(table, load_id):
             return
-        buckets, kept = table_buckets(self.spark), {}
-        if partitions is not None:
+        if partitions is None:
+            buckets, kept = table_buckets(self.spark, wanted_buckets or self.buckets(table)), {}
+        else:
             stored, replaced = self._extended(table, PARTITIONED, rows), set(map(str, partitions))
             buckets, kept = stored.buckets, {key: path for key, path in stored.folders.items() if key not in replaced}
         number, folder = self._next_folder(table)

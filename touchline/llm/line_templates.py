@@ -1,8 +1,9 @@
 """Dropping boilerplate lines by the templates of a fixed-depth parse tree, as in log parsing (He et al., 2017).
 
 A line's words with digits are masked as ``<*>``. The tree then sends it by its number of words and its leading words
-to a leaf. Within a leaf, a word is a constant if enough of its lines have it at that place, and otherwise a variable
-field, masked too. Lines whose template recurs in enough documents are dropped.
+to a leaf. There its words are ranked by how many of the leaf's lines have them at that place. The most common are its
+constants, and the others variable fields, masked too. Lines whose template recurs in enough documents are dropped.
+Ranks do not change as a corpus grows, whereas every value of a field would in time pass any fixed count.
 
 A log parser finds the variable fields by comparing each line with those that came before. Counting them instead makes
 the result independent of order and partitioning, and leaves no step that needs a whole leaf in one task.
@@ -31,8 +32,9 @@ def recurring_lines(
     """The lines whose ``template`` is found in ``n_docs`` >= ``min_docs`` documents, by ``text_key`` and ``line_no``.
 
     ``text_key`` is the MD5 of a document's text: copies count as one document, and ids play no part. Lines are
-    numbered from 0, and those without a word have no template. A line is generalised only if that leaves at least
-    ``min_similarity`` of its words as they are; one that is nothing but numbers is taken literally.
+    numbered from 0, and those without a word have no template. A template keeps the most common ``min_similarity`` of
+    a line's words, and all that tie with them. A line is generalised only if each of those is in ``min_docs`` lines of
+    its leaf. In a line that is nothing but numbers, they count as words.
     """
     lines, leaf = _shaped_lines(docs), _leaf(leading_words)
     busy = written(_in_enough_docs(lines.select("*", leaf), "leaf", min_docs).select("leaf"))
@@ -119,13 +121,17 @@ def _templates(lines: DataFrame, leaf: Column, min_lines: int, min_similarity: f
     shapes = shapes.select(*exprs("xxhash64(shape) AS shape_key", "split(shape, ' ') AS words"), "n_docs", leaf)
     fields = shapes.selectExpr("shape_key", "n_docs", "leaf", "posexplode(words) AS (place, word)")
     fields = fields.withColumn("field", F.xxhash64("leaf", "place", "word"))
-    constants = fields.groupBy("field").agg(F.sum("n_docs").alias("n_lines")).where(f"n_lines >= {min_lines}")
-    # Most words of ordinary prose are variable, so it is the few constants that are gathered per shape.
-    constant = fields.join(broadcast_if_small(written(constants.select("field")), row_bytes=32), "field", "left_semi")
-    places = constant.groupBy("shape_key").agg(F.sort_array(F.collect_list("place")).alias("places"))
-
-    is_similar = f"size(places) BETWEEN {min_similarity} * size(words) AND size(words) - 1"
-    similar = shapes.join(places.hint("merge"), "shape_key").where(is_similar)
+    counts = fields.groupBy("field").agg(F.sum("n_docs").alias("n_lines")).where(f"n_lines >= {min_lines}")
+    # Most words of ordinary prose are too rare to be constants, so it is the few others that are gathered per shape.
+    common = fields.join(broadcast_if_small(written(counts), row_bytes=32), "field")
+    common = common.groupBy("shape_key").agg(F.collect_list(F.struct("n_lines", "place")).alias("common"))
+
+    needed = f"greatest(int(ceil({min_similarity} * size(words))), 1)"
+    similar = shapes.join(common.hint("merge"), "shape_key").where(f"size(common) >= {needed}")
+    # The generators have each line ranked once, and not again for every word and filter.
+    similar = similar.selectExpr("*", f"explode(slice(sort_array(common.n_lines, false), {needed}, 1)) AS fewest")
+    places = "sort_array(filter(common, word -> word.n_lines >= fewest).place)"
+    similar = similar.selectExpr("*", f"explode(array({places})) AS places").where("size(places) < size(words)")
     stretches = (
         "zip_with(array_prepend(places, -1), array_append(places, size(words)),"
         f" (last, next) -> array_append(array_repeat('{WILDCARD}', next - last - 1), get(words, next)))"

@@ -7,6 +7,7 @@ rows is stated by each operator.
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,13 @@ from touchline.llm.quality import judge_quality, learn_quality_rules
 from touchline.llm.queries import WORD_TOKENIZER, read_table
 from touchline.llm.secret_labels import dictionary_words, starter_model
 from touchline.llm.secret_scan import redact_secrets
-from touchline.llm.simhash import drop_near_duplicates
+from touchline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from touchline.llm.vocabulary import tokenizer_file
 from touchline.runtime import written
 from touchline.sources.warehouse import Table, Warehouse
 
+SHINGLE, RADIUS = 3, 2
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the base rules, or the rules learned from the folder's ``labels``, reject."""
@@ -31,13 +34,14 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut recurring lines. A text that is nearly all such lines is a near copy, and is left to the next stage."""
-    return _with_new_text(drop_recurring_lines(_set_aside(docs), max_loss=0.8))
+    """Cut recurring lines from every text. The first of a family of near copies keeps those that recur only there."""
+    families = partial(near_duplicate_groups, shingle=SHINGLE, radius=RADIUS)
+    return _with_new_text(drop_recurring_lines(_set_aside(docs).select("*", "original.doc_id"), families=families))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
-    return drop_near_duplicates(docs, shingle=3, radius=2)
+    return drop_near_duplicates(docs, shingle=SHINGLE, radius=RADIUS)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     docs = documents(spark, [*texts.values(), texts[3]], ids=[*texts, 3])
     docs = with_clashing_columns(docs, "kept", "n_words", "secrets", "n_dropped_lines")
     final = clean | {30: family[30], 46: leak[46].replace(key, REDACTED)}
-    expected = [footed | family | leak, clean | family | leak, final | leak, final]
+    emptied = dict.fromkeys(range(31, 45), "")
+    expected = [footed | family | leak, final | emptied | leak, final | {31: ""} | leak, final | {31: ""}]
     for (_, stage), wanted in zip(corpus_pipeline.STAGES[:-1], expected, strict=True):
         before, docs = docs, written(stage(spark, docs, str(tmp_path)))
         rows = docs.collect()
@@ -42,6 +43,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert np.frombuffer(packed, ID).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
 
+def test_texts_that_are_mostly_boilerplate_lose_it_too(spark, tmp_path):
+    notice = prose(99, 60)
+    bodies = [prose(seed, 8 if seed < 3 else 80) for seed in range(12)]
+    docs = documents(spark, [f"{body}\n{notice}" for body in bodies])
+    found = corpus_pipeline.drop_boilerplate(spark, docs, str(tmp_path)).collect()
+    assert {row.doc_id: row.text for row in found} == dict(enumerate(bodies))
+
+
 def test_most_of_the_corpus_reaches_a_sequence(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     assert 0.75 < packed.select("doc_id").distinct().count() / 200 < 0.9

@@ -9,6 +9,8 @@ A log parser finds the variable fields by comparing each line with those that ca
 the result independent of order and partitioning, and leaves no step that needs a whole leaf in one task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ MIN_DOCS = 10
 LEADING_WORDS = 2
 MIN_SIMILARITY = 0.6
 
+Grouping = Callable[[DataFrame], DataFrame]
+
 
 def recurring_lines(
     docs: DataFrame,
@@ -54,17 +58,21 @@ def drop_recurring_lines(
     min_docs: int = MIN_DOCS,
     leading_words: int = LEADING_WORDS,
     min_similarity: float = MIN_SIMILARITY,
-    max_loss: float = 1.0,
+    families: Grouping | None = None,
 ) -> DataFrame:
     """Take the ``recurring_lines`` out of every ``text`` and add their number as ``n_dropped_lines``.
 
-    A text that would lose more than the share ``max_loss`` of its bytes stays whole. Set it below 1 if near duplicates
-    are removed later: all lines of a large family of them recur, and none of it would be left.
+    All lines of a large family of near copies recur, so nothing is left of it. To keep one member, pass as ``families``
+    a function that gives each ``doc_id`` a ``component_id``, such as ``near_duplicate_groups``. The text with the
+    smallest id then keeps the lines that ``min_docs`` members have, unless they recur with the family counted once.
 
     All rows stay, whatever their ids. A null text stays null, and a text that loses all lines becomes empty.
     """
-    key, numbers, rest = (unused_name(docs, name) for name in ("text_key", "line_numbers", "rest"))
-    found = recurring_lines(docs, min_docs, leading_words, min_similarity).groupBy(F.col("text_key").alias(key))
+    key, numbers = (unused_name(docs, name) for name in ("text_key", "line_numbers"))
+    lines = recurring_lines(docs, min_docs, leading_words, min_similarity)
+    if families is not None:
+        lines = _without_family_lines(docs, written(lines), families, min_docs)
+    found = lines.groupBy(F.col("text_key").alias(key))
     found = written(found.agg(F.sort_array(F.collect_list("line_no")).alias(numbers)))
     n_lines = found.agg(F.sum(F.size(numbers))).first()[0] or 0
     marked = docs.join(broadcast_if_small(found, n_lines), _text_key() == F.col(key), "left")
@@ -75,13 +83,32 @@ def drop_recurring_lines(
         " (above, below) -> slice(lines, above + 2, below - above - 1))"
     )
     cut = F.expr(rf"transform(array(split(text, '\n')), lines -> array_join(flatten({between}), '\n'))[0]")
-    marked = marked.withColumn(rest, F.when(F.col(numbers).isNotNull(), cut))
-    applies = F.octet_length(rest) >= (1 - max_loss) * F.octet_length("text")
+    applies = F.col(numbers).isNotNull()
     results = {
-        "text": F.when(applies, F.col(rest)).otherwise(F.col("text")),
+        "text": F.when(applies, cut).otherwise(F.col("text")),
         "n_dropped_lines": F.when(applies, F.size(numbers)).otherwise(0).cast("long"),
     }
-    return marked.withColumns(results).drop(key, numbers, rest)
+    return marked.withColumns(results).drop(key, numbers)
+
+
+def _without_family_lines(docs: DataFrame, lines: DataFrame, families: Grouping, min_docs: int) -> DataFrame:
+    """The stored recurring ``lines``, less those of a family's first text that recur only because of that family."""
+    keys = broadcast_if_small(written(lines.select("text_key").distinct()))
+    texts = docs.select(_text_key().alias("text_key"), "doc_id", "text").join(keys, "text_key", "left_semi")
+    # Texts are grouped under ids of their own, since those of the documents may be null or repeated.
+    text_id = F.xxhash64("text_key").alias("doc_id")
+    groups = written(families(texts.select(text_id, "text")).select("doc_id", "component_id"))
+    members = texts.groupBy("text_key").agg(F.min("doc_id").alias("first_id")).select("*", text_id)
+    members = written(members.join(groups.hint("merge"), "doc_id"))
+
+    first = F.expr("min_by(text_key, struct(first_id IS NULL, first_id, text_key)) AS text_key")
+    firsts = members.groupBy("component_id").agg(first)
+    lines = lines.withColumn("template", F.xxhash64("template"))
+    shared = lines.join(members.hint("merge"), "text_key").groupBy("component_id", "template", "n_docs")
+    shared = shared.agg(F.count_distinct("doc_id").alias("n_members"))
+    own = shared.where(f"n_members >= {min_docs} AND n_docs - n_members + 1 < {min_docs}")
+    spared = written(own.join(firsts.hint("merge"), "component_id").select("text_key", "template"))
+    return lines.join(broadcast_if_small(spared), ["text_key", "template"], "left_anti")
 
 
 def _text_key() -> Column:

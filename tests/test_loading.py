@@ -1,6 +1,7 @@
 """Loads into the warehouse, from fetching to restarts."""
 
 import pytest
+from pyspark import TaskContext
 
 from tests import awkward_data, plain_csv
 from tests.support import assert_same_rows, day, download, downloads, expected_rows, frame, records, values
@@ -121,6 +122,15 @@ def test_the_manifest_covers_a_range_of_seasons(feeds):
     assert values(source_manifest(feeds, 2000, 1999), "league_code") == [("ARG",)]
 
 
+def test_files_are_fetched_once_each_by_several_tasks(spark):
+    # The addresses are made up for the test, and nothing is requested.
+    urls = [f"https://feed.example/new/L{number:02d}.csv" for number in range(40)]
+    manifest = spark.createDataFrame([(url,) for url in urls], "source_url string")
+    attempts = fetch_files(manifest, pause_seconds=0, fetch=lambda url: (200, b"%d" % TaskContext.get().partitionId()))
+    assert sorted(row.source_url for row in attempts.collect()) == urls
+    assert attempts.select("content").distinct().count() == 4
+
+
 def test_every_attempt_to_fetch_is_recorded(feeds, warehouse):
     # Made-up answers of a host, so that the test needs no network.
     answers = {"9900": (200, ONE_MATCH), "0001": (404, None), "new": (None, None)}

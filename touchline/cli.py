@@ -13,7 +13,7 @@ from touchline import queries
 from touchline.plans import build, ingest, refresh
 from touchline.schemas import DOWNLOADS_SCHEMA, FEEDS_SCHEMA
 from touchline.sources import manifest
-from touchline.sources.downloads import fetch_files, read_download_folder
+from touchline.sources.downloads import CONNECTIONS, fetch_files, read_download_folder
 from touchline.sources.headers import TEAM_AND_SCORE_ALIASES
 from touchline.sources.leagues import read_leagues_csv
 from touchline.sources.warehouse import Warehouse
@@ -135,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--main-folder", default=manifest.MAIN_FOLDER, help="folder that holds the seasons")
     fetch.add_argument("--first-year", type=int, default=manifest.FIRST_YEAR, help="start of the first season")
     fetch.add_argument("--last-year", type=int, default=manifest.LAST_YEAR, help="start of the last season")
-    fetch.add_argument("--connections", type=int, default=1, help="number of requests at a time")
+    fetch.add_argument("--connections", type=int, default=CONNECTIONS, help="number of requests at a time")
     fetch.add_argument("--output", required=True, help="Parquet table to append the downloads to")
 
     leagues_help = "CSV with league_code, league_name, country and tier"

@@ -14,6 +14,7 @@ from touchline.runtime import checkpoint
 
 TIMEOUT_SECONDS = 30
 PAUSE_SECONDS = 0.5
+CONNECTIONS = 4
 
 # A folder's downloads keep these columns, because a filter on them spares opening the files that fail it.
 FILE_CLOCK, FILE_SIZE, FILE_URI = "modificationTime", "length", "file_uri"
@@ -46,7 +47,7 @@ def http_get(url: str) -> tuple[int | None, bytes | None]:
 
 
 def fetch_files(
-    manifest: DataFrame, connections: int = 1, pause_seconds: float = PAUSE_SECONDS, fetch: Fetch = http_get
+    manifest: DataFrame, connections: int = CONNECTIONS, pause_seconds: float = PAUSE_SECONDS, fetch: Fetch = http_get
 ) -> DataFrame:
     """Download every ``source_url`` on the executors and record each attempt, failed or not.
 

@@ -4,10 +4,10 @@ A match's outcome in a replay follows from a hash of the match and the replay's
 out, both teams agree on it, and the same input always gives the same chances.
 
 Seasons of ordinary size are replayed as matrices inside a task. Larger ones are replayed with a row per match and
-replay, which Spark sums up and ranks without gathering the season anywhere. Both ways draw the same outcomes.
+replay, which Spark sums up and ranks without gathering the season anywhere. Spark draws the lots for both ways.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ REPLAYS = 4000
 _MARKET = ("odds_home_avg", "odds_draw_avg", "odds_away_avg")
 _MAX_MATRIX_ROWS = 4000
 _REPLAYS_AT_ONCE = 500
+_LOT = "hash(seed, replay)"
 
 _TABLE = (*LEAGUE_SEASON, "teams_in_league")
 _FINISHES = "league_code string, season_code string, teams_in_league long, actual int, position int, replays long"
@@ -80,14 +81,21 @@ def _stakes(sides: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _finishes(stakes: DataFrame, replays: int, top: int, bottom: int) -> DataFrame:
-    """In how many ``replays`` the team of each ``actual`` place takes each of the top and bottom positions."""
+    """In how many ``replays`` the team of each ``actual`` place takes each of the top and bottom positions.
 
-    def replay_season(season: pa.Table) -> pa.Table:
-        return _replay_as_matrix(season, replays, top, bottom)
+    A team and position can have several rows, which add up.
+    """
+
+    def replay_seasons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for season, seeds, lots in zip(batch["stakes"], batch["seeds"], batch["lots"], strict=True):
+                season, seeds = pa.Table.from_struct_array(season.values), seeds.values.to_numpy()
+                lots = lots.values.flatten().to_numpy().reshape(-1, len(seeds))
+                yield from _replay_as_matrix(season, seeds, lots, top, bottom).to_batches()
 
     limit = min(_MAX_MATRIX_ROWS, max_group_rows(stakes.sparkSession))
     small, large = split_by_size(stakes, LEAGUE_SEASON, limit)
-    finishes = small.groupBy(*LEAGUE_SEASON).applyInArrow(replay_season, _FINISHES)
+    finishes = _seasons_with_lots(small, replays).mapInArrow(replay_seasons, _FINISHES)
     return finishes if large is None else finishes.unionByName(_replay_as_rows(large, replays, top, bottom))
 
 
@@ -95,7 +103,7 @@ def _replay_as_rows(stakes: DataFrame, replays: int, top: int, bottom: int) -> D
     points = """CASE WHEN lot < home_limit THEN if_home WHEN lot < draw_limit THEN if_draw ELSE if_away END"""
     # Each stake multiplies, so the number of tasks is not left to their size. A team's stakes stay close together.
     spread = stakes.repartitionByRange(stakes.sparkSession.sparkContext.defaultParallelism, *_TABLE, "actual", "seed")
-    drawn = spread.selectExpr("*", f"explode(sequence(0, {replays - 1})) AS replay", "hash(seed, replay) AS lot")
+    drawn = spread.selectExpr("*", f"explode(sequence(0, {replays - 1})) AS replay", f"{_LOT} AS lot")
     totals = written(drawn.groupBy(*_TABLE, "replay", "actual").agg(*exprs(f"sum({points}) AS points")))
     first = top_rows(totals, [*_TABLE, "replay"], ["points DESC", "actual"], top, "place")
     last = top_rows(totals, [*_TABLE, "replay"], ["points", "actual DESC"], bottom, "place")
@@ -104,7 +112,19 @@ def _replay_as_rows(stakes: DataFrame, replays: int, top: int, bottom: int) -> D
     return placed.groupBy(*placed.columns).agg(*exprs("count(*) AS replays"))
 
 
-def _replay_as_matrix(season: pa.Table, replays: int, top: int, bottom: int) -> pa.Table:
+def _seasons_with_lots(stakes: DataFrame, replays: int) -> DataFrame:
+    """A row per season and run of replays: its ``stakes``, its sorted ``seeds``, and ``lots`` by replay and seed."""
+    # Each season multiplies, so the number of tasks is not left to their size. The lots are never shuffled.
+    spread = stakes.repartition(stakes.sparkSession.sparkContext.defaultParallelism, *LEAGUE_SEASON)
+    gathered = exprs("collect_list(struct(*)) AS stakes", "sort_array(collect_set(seed)) AS seeds")
+    seasons = spread.groupBy(*LEAGUE_SEASON).agg(*gathered)
+    runs = seasons.selectExpr("stakes", "seeds", f"explode(sequence(0, {replays - 1}, {_REPLAYS_AT_ONCE})) AS start")
+    numbers = f"sequence(start, least(start + {_REPLAYS_AT_ONCE}, {replays}) - 1)"
+    lots = f"transform({numbers}, replay -> transform(seeds, seed -> {_LOT})) AS lots"
+    return runs.selectExpr("stakes", "seeds", lots)
+
+
+def _replay_as_matrix(season: pa.Table, seeds: np.ndarray, lots: np.ndarray, top: int, bottom: int) -> pa.Table:
     n_teams, teams = season["teams_in_league"][0].as_py(), season["actual"].to_numpy() - 1
     if_home, if_draw, if_away = (season[name].to_numpy() for name in ("if_home", "if_draw", "if_away"))
     drawn = np.column_stack([season[name].to_numpy() for name in ("seed", "home_limit", "draw_limit")])
@@ -117,27 +137,12 @@ def _replay_as_matrix(season: pa.Table, replays: int, top: int, bottom: int) ->
     start = np.bincount(teams, if_away)
     positions = np.flatnonzero((np.arange(n_teams) < top) | (np.arange(n_teams) >= n_teams - bottom))
     counts = np.zeros((n_teams, len(positions)), np.int64)
-    for first in range(0, replays, _REPLAYS_AT_ONCE):
-        lots = _spark_hash(drawn[:, 0], np.arange(first, min(first + _REPLAYS_AT_ONCE, replays))[:, None])
-        points = start + sum((lots < drawn[:, 1 + n]).astype(np.float32) @ changes[n] for n in range(2))
-        order = np.argsort(-points, axis=1, kind="stable")
-        np.add.at(counts, (order[:, positions], np.arange(len(positions))), 1)
+    lots = lots[:, np.searchsorted(seeds, drawn[:, 0])]
+    points = start + sum((lots < drawn[:, 1 + n]).astype(np.float32) @ changes[n] for n in range(2))
+    order = np.argsort(-points, axis=1, kind="stable")
+    np.add.at(counts, (order[:, positions], np.arange(len(positions))), 1)
 
     team, place = counts.nonzero()
     finishes = {name: pa.repeat(season[name][0], len(team)) for name in _TABLE}
     places = {"actual": np.int32(team + 1), "position": np.int32(positions[place] + 1)}
     return pa.table(finishes | places | {"replays": counts[team, place]})
-
-
-def _spark_hash(*columns: np.ndarray) -> np.ndarray:
-    """What Spark's ``hash`` gives for int columns: 32-bit MurmurHash3 of each, seeded with the hash so far."""
-    state = np.uint32(42)
-    for values in columns:
-        block = values.astype(np.uint32) * np.uint32(0xCC9E2D51)
-        state = state ^ (block << 15 | block >> 17) * np.uint32(0x1B873593)
-        state = ((state << 13 | state >> 19) * 5 + np.uint32(0xE6546B64)) ^ 4
-        for shift, multiplier in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
-            state ^= state >> shift
-            state *= np.uint32(multiplier)
-        state ^= state >> 16
-    return state.view(np.int32)

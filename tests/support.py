@@ -1,15 +1,16 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -128,6 +129,32 @@ def storage_traffic() -> Iterator[tuple[dict[Table, set[str]], dict[Table, set[s
         yield was_read, was_written
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan, with the input and the arguments of each step."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def shuffles(rows: DataFrame) -> list[str]:
+    """The description of each shuffle in a plan."""
+    return [step for step in plan_text(rows).split("\n\n") if step.split()[1:2] == ["Exchange"]]
+
+
+@contextmanager
+def parquet_writes() -> Iterator[dict[str, DataFrame]]:
+    """What the enclosed job writes as Parquet, by folder."""
+    write, writes = DataFrameWriter.parquet, {}
+
+    def noting_write(writer, path, **options):
+        writes[path] = writer._df
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting_write)
+        yield writes
+
+
 def _same(one, other, tolerance: float) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)

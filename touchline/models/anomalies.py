@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.odds import are_prices
 from touchline.functions.sql import evaluate_once, exprs, literal, literals
-from touchline.runtime import broadcast_if_small, checkpoint
+from touchline.runtime import COMPRESSION, broadcast_if_small, checkpoint, written
 
 ERA_YEARS = 5
 THRESHOLD = 4.0
@@ -75,23 +75,24 @@ _CONTEXT = ["league_code", "era"]
 # What a least-squares line needs to know of its points. Sums add up, so leagues can be pooled afterwards.
 _SUMS = {"n": "1D", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
 
+# How many spreads a point lies from its line; null for a reading that the match lacks.
+_DEVIATION = "(point.y - intercept[reading_no] - slope[reading_no] * point.x) / spread[reading_no]"
+
 
 def unusual_matches(matches: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The staged matches whose ``score`` exceeds ``threshold``, with the reading that is furthest off.
 
     The score is in standard deviations of what chance gives. ``era`` is a first year, or 0 for undated matches.
     """
-    priced = matches.selectExpr("*", *(_chance(outcome, source) for source in _ODDS_SOURCES for outcome in _OUTCOMES))
-    points = ", ".join(f"struct({given or '0D'} AS x, {value} AS y)" for value, given in READINGS.values())
     era = f"coalesce(int(year(match_date) DIV {ERA_YEARS}) * {ERA_YEARS}, 0)"
-    rows = checkpoint(priced.selectExpr(*_SHOWN, f"{era} AS era", f"array({points}) AS points"))
+    rows = written(matches.selectExpr("*", f"{era} AS era"), COMPRESSION)
 
     rough = _one_per_reading(rows.join(_learn_norms(_one_per_reading(rows)), _CONTEXT))
-    norms = _learn_norms(rough, is_usable=f"abs({_deviation('norms[reading_no]')}) <= {_FAR_OFF}")
+    norms = _learn_norms(rough, is_usable=f"abs({_DEVIATION}) <= {_FAR_OFF}")
 
-    deviations = f"zip_with(points, norms, (point, norm) -> {_deviation('norm')}) AS deviations"
+    deviations = f"transform(points, (point, reading_no) -> {_DEVIATION}) AS deviations"
     judged = evaluate_once(
-        rows.join(norms, _CONTEXT).selectExpr(*_SHOWN, "era", deviations),
+        _with_points(rows.join(norms, _CONTEXT)).selectExpr(*_SHOWN, "era", deviations),
         readings="size(array_compact(deviations))",
         squares="aggregate(deviations, 0D, (total, deviation) -> total + coalesce(deviation * deviation, 0))",
     )
@@ -111,13 +112,15 @@ def unusual_matches(matches: DataFrame, threshold: float = THRESHOLD) -> DataFra
     )
 
 
-def _one_per_reading(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "posexplode(points) AS (reading_no, point)").selectExpr("*", "point.*")
+def _with_points(rows: DataFrame) -> DataFrame:
+    """Add the readings. They take several times the space of their inputs, so they are never stored or shuffled."""
+    priced = rows.selectExpr("*", *(_chance(outcome, source) for source in _ODDS_SOURCES for outcome in _OUTCOMES))
+    points = ", ".join(f"struct({given or '0D'} AS x, {value} AS y)" for value, given in READINGS.values())
+    return evaluate_once(priced, points=f"array({points})")
 
 
-def _deviation(norm: str) -> str:
-    """How many spreads a ``point`` lies from its line; null for a reading that the match lacks."""
-    return f"(point.y - {norm}.intercept - {norm}.slope * point.x) / {norm}.spread"
+def _one_per_reading(rows: DataFrame) -> DataFrame:
+    return _with_points(rows).selectExpr("*", "posexplode(points) AS (reading_no, point)").selectExpr("*", "point.*")
 
 
 def _learn_norms(readings: DataFrame, is_usable: str = "x + y IS NOT NULL") -> DataFrame:
@@ -136,5 +139,6 @@ def _learn_norms(readings: DataFrame, is_usable: str = "x + y IS NOT NULL") -> D
     line = f"struct((y - {slope} * x) / n AS intercept, {slope} AS slope, {spread} AS spread)"
 
     in_order = f"sort_array(collect_list(struct(reading_no, {line} AS norm))).norm AS norms"
-    norms = checkpoint(steadied.groupBy(*_CONTEXT).agg(*exprs(in_order)))
-    return broadcast_if_small(norms, row_bytes=64 * len(READINGS))
+    norms = steadied.groupBy(*_CONTEXT).agg(*exprs(in_order))
+    flat = checkpoint(norms.select(*_CONTEXT, "norms.intercept", "norms.slope", "norms.spread"))
+    return broadcast_if_small(flat, row_bytes=32 * len(READINGS))

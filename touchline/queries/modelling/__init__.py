@@ -15,7 +15,7 @@ from touchline.models import (
     win_graph,
 )
 from touchline.operators.seasons import team_seasons
-from touchline.operators.staging import FULL_TIME, ODDS, STATISTICS
+from touchline.operators.staging import FULL_TIME, LEAGUE_YEAR, ODDS, STATISTICS
 from touchline.queries.shared import read_matches, read_sides
 
 
@@ -56,7 +56,7 @@ def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home, draw and away probabilities for the matches from July 2024 on."""
-    return results.predict_match_results(read_matches(spark, data_dir, ODDS)).predictions
+    return results.predict_match_results(read_matches(spark, data_dir, ODDS, LEAGUE_YEAR)).predictions
 
 
 def predict_match_goals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +71,13 @@ def goals_from_shots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simulate_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's chances of the title, the European places and relegation, had its season followed the odds."""
-    return simulation.simulate_seasons(read_matches(spark, data_dir, ODDS))
+    return simulation.simulate_seasons(read_matches(spark, data_dir, ODDS, LEAGUE_YEAR))
 
 
 def unusual_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches whose odds, score and statistics together look wrong for their league and era."""
-    return anomalies.unusual_matches(read_matches(spark, data_dir, ODDS))
+    return anomalies.unusual_matches(read_matches(spark, data_dir, ODDS, LEAGUE_YEAR))
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return styles.style_profiles(team_seasons(read_sides(spark, data_dir, ODDS)))
+    return styles.style_profiles(team_seasons(read_sides(spark, data_dir, ODDS, LEAGUE_YEAR)))

@@ -18,14 +18,14 @@ def read_latest_rows(spark: SparkSession, data_dir: str, through: str) -> DataFr
     return latest_rows(RAW_MATCHES.read(spark, data_dir), through)
 
 
-def read_matches(spark: SparkSession, data_dir: str, through: str) -> DataFrame:
+def read_matches(spark: SparkSession, data_dir: str, through: str, cluster_by: str | None = None) -> DataFrame:
     """The staged matches."""
-    return stage_matches(RAW_MATCHES.read(spark, data_dir), through)
+    return stage_matches(RAW_MATCHES.read(spark, data_dir), through, cluster_by)
 
 
-def read_sides(spark: SparkSession, data_dir: str, through: str) -> DataFrame:
+def read_sides(spark: SparkSession, data_dir: str, through: str, cluster_by: str | None = None) -> DataFrame:
     """The two team rows of each staged match."""
-    return team_matches(read_matches(spark, data_dir, through))
+    return team_matches(read_matches(spark, data_dir, through, cluster_by))
 
 
 def read_standings(spark: SparkSession, data_dir: str) -> DataFrame:

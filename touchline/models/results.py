@@ -17,7 +17,7 @@ from touchline.functions.sql import exprs, literal, literals
 from touchline.models.forecasts import CUT_OFF, Forecast, evaluate, split_at
 from touchline.operators.sides import team_matches
 from touchline.operators.staging import VENUES
-from touchline.runtime import checkpoint
+from touchline.runtime import COMPRESSION, written
 
 _OUTCOMES = ("home", "draw", "away")
 _ODDS_SOURCES = ("avg", "pinnacle", "b365")
@@ -40,7 +40,7 @@ _FEATURES = (
 
 def predict_match_results(matches: DataFrame, cut_off: date = CUT_OFF) -> Forecast:
     """Learn from the matches before ``cut_off`` and give probabilities for all later ones. The error is log loss."""
-    earlier, later = split_at(_with_features(matches), cut_off)
+    earlier, later = split_at(_with_features(matches, cut_off), cut_off)
     # One featureless match per outcome keeps all three in the model, however little there is to learn from.
     nothing = f"array_repeat(0D, {len(_FEATURES)}) AS inputs"
     prior = matches.sparkSession.range(len(RESULT_CODES), numPartitions=1).selectExpr("int(id) AS label", nothing)
@@ -63,16 +63,17 @@ def predict_match_results(matches: DataFrame, cut_off: date = CUT_OFF) -> Foreca
     )
 
 
-def _with_features(matches: DataFrame) -> DataFrame:
+def _with_features(matches: DataFrame, cut_off: date) -> DataFrame:
+    """Label and inputs of every match. Only the matches from ``cut_off`` on are shown, so only they keep their id."""
     quotes = []
     for source in _ODDS_SOURCES:
         odds = home, draw, away = [f"odds_{outcome}_{source}" for outcome in _OUTCOMES]
         is_sound = f"{are_prices(*odds)} AND {booksum(*odds)} BETWEEN {' AND '.join(map(literal, _PLAUSIBLE_BOOKSUM))}"
         quotes.append(f"if({is_sound}, struct({home} AS home, {draw} AS draw, {away} AS away), NULL)")
 
-    rows = checkpoint(
+    rows = written(
         matches.selectExpr(
-            "match_id",
+            f"if(match_date >= DATE '{cut_off}', match_id, NULL) AS match_id",
             "league_code",
             "season_code",
             "match_date",
@@ -80,17 +81,19 @@ def _with_features(matches: DataFrame) -> DataFrame:
             "result_ft",
             f"coalesce({', '.join(quotes)}) AS odds",
             "year(add_months(match_date, -6)) AS football_year",
-        )
+        ),
+        COMPRESSION,
     )
     records = (
         team_matches(rows, "football_year")
         .groupBy(*exprs("league_code", "team", "football_year + 1 AS football_year"))
         .agg(*exprs(f"sum(goal_difference) / (count(goal_difference) + {_PRIOR_MATCHES}) AS record"))
     )
+    unpriced = rows.where("odds IS NULL")
     for venue in VENUES:
         of_side = records.withColumnsRenamed({"team": f"{venue}_team", "record": f"{venue}_record"})
-        rows = rows.join(of_side, ["league_code", f"{venue}_team", "football_year"], "left")
-    return rows.selectExpr(
+        unpriced = unpriced.join(of_side, ["league_code", f"{venue}_team", "football_year"], "left")
+    return unpriced.unionByName(rows.where("odds IS NOT NULL"), allowMissingColumns=True).selectExpr(
         "match_id",
         "match_date",
         "result_ft",

@@ -12,6 +12,15 @@ from touchline.sources.inputs import RAW_MATCHES
 SPLIT, PARTITIONS = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
 
 
+def test_a_season_is_gathered_before_it_is_summed(spark, awkward_dir, configure):
+    configure("spark.sql.debug.maxToStringFields", 1000)
+    with parquet_writes() as writes:
+        stored = marts.team_seasons(spark, awkward_dir)
+    staging, _ = shuffles(*writes.values())
+    assert "_cluster" in staging
+    assert all(".zstd." in file for file in stored.inputFiles())
+
+
 def test_a_build_stores_each_season_together(spark, warehouse, configure):
     configure("spark.sql.debug.maxToStringFields", 1000)
     append_landing_rows(warehouse, landing(spark, landed("A", "B", 1, 0)))

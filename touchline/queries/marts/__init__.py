@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.sql import literal
 from touchline.operators import referees, rivalries, seasons, standings
-from touchline.operators.staging import FULL_TIME, ODDS, STATISTICS
+from touchline.operators.staging import FULL_TIME, LEAGUE_YEAR, ODDS, STATISTICS
 from touchline.plans import build, tables
 from touchline.plans.ingest import append_landing_rows
 from touchline.queries.shared import read_sides, read_updates
@@ -29,13 +29,13 @@ def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's season in one row, as stored."""
-    summaries = seasons.team_seasons(read_sides(spark, data_dir, ODDS))
+    summaries = seasons.team_seasons(read_sides(spark, data_dir, ODDS, LEAGUE_YEAR))
     return Warehouse.scratch(spark).replace(tables.TEAM_SEASONS, summaries)
 
 
 def league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table of every league and season, with positions and zones, as stored."""
-    ranked = standings.league_tables(seasons.team_seasons(read_sides(spark, data_dir, ODDS)))
+    ranked = standings.league_tables(seasons.team_seasons(read_sides(spark, data_dir, ODDS, LEAGUE_YEAR)))
     return Warehouse.scratch(spark).replace(tables.LEAGUE_TABLES, ranked)
 
 

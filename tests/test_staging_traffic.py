@@ -12,6 +12,22 @@ from touchline.sources.inputs import RAW_MATCHES
 SPLIT, PARTITIONS = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
 
 
+def test_match_ids_are_added_after_the_shuffle(spark, warehouse):
+    append_landing_rows(warehouse, landing(spark, landed("A", "B", 1, 0)))
+    for matches in (stage_matches(warehouse.read(tables.LANDING)), build.publish_staging_view(warehouse)):
+        (shuffle,) = shuffles(matches)
+        assert "match_id" not in shuffle
+
+
+@pytest.mark.parametrize(("split", "wanted"), [("128MB", "2048"), ("1k", "1k")])
+def test_tasks_are_sized_by_the_landed_rows(spark, awkward_dir, configure, monkeypatch, split, wanted):
+    monkeypatch.setattr("touchline.runtime.TASK_FILE_BYTES", 2048)
+    configure(SPLIT, split)
+    configure(PARTITIONS, 2)
+    RAW_MATCHES.read(spark, awkward_dir)
+    assert spark.conf.get(SPLIT) == wanted and int(spark.conf.get(PARTITIONS)) > 2
+
+
 def test_a_season_is_gathered_before_it_is_summed(spark, awkward_dir, configure):
     configure("spark.sql.debug.maxToStringFields", 1000)
     with parquet_writes() as writes:

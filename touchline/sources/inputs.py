@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from touchline.runtime import size_tasks
 from touchline.schemas import DOWNLOADS_SCHEMA, FEEDS_SCHEMA, LANDING_SCHEMA, LEAGUES_SCHEMA, UPDATES_SCHEMA
+from touchline.sources.folders import Folder
 from touchline.sources.inbox import read_inbox
 
 
@@ -15,6 +17,7 @@ class InputTable:
 
     name: str
     schema: StructType
+    holds_matches: bool = False
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
@@ -22,6 +25,8 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Scan the table. Declaring the schema saves the job that would infer it."""
+        if self.holds_matches:
+            size_tasks(spark, Folder(spark, self.path(data_dir)).size())
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +35,8 @@ class InputTable:
         return read_inbox(spark, f"{data_dir}/{{{self.name}.parquet}}", self.schema)
 
 
-RAW_MATCHES = InputTable("raw_matches", LANDING_SCHEMA)
-RAW_MATCH_UPDATES = InputTable("raw_match_updates", UPDATES_SCHEMA)
+RAW_MATCHES = InputTable("raw_matches", LANDING_SCHEMA, holds_matches=True)
+RAW_MATCH_UPDATES = InputTable("raw_match_updates", UPDATES_SCHEMA, holds_matches=True)
 MATCH_FILES = InputTable("match_files", DOWNLOADS_SCHEMA)
 LEAGUES = InputTable("leagues", LEAGUES_SCHEMA)
 LEAGUE_FEEDS = InputTable("league_feeds", FEEDS_SCHEMA)

@@ -7,6 +7,7 @@ from touchline.operators.staging import stage_matches
 from touchline.plans import build, tables
 from touchline.plans.ingest import append_landing_rows
 from touchline.queries import marts
+from touchline.queries.landing import backfill_over_under_odds
 from touchline.sources.inputs import RAW_MATCHES
 
 SPLIT, PARTITIONS = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
@@ -44,3 +45,8 @@ def test_a_build_stores_each_season_together(spark, warehouse, configure):
         build.build_staging(warehouse)
     (shuffle,) = shuffles(*writes.values())
     assert "_cluster" in shuffle
+
+
+def test_backfilled_odds_are_kept_as_compressed_columns(spark, awkward_dir):
+    files = backfill_over_under_odds(spark, awkward_dir).inputFiles()
+    assert files and all(".zstd." in file for file in files)

@@ -10,7 +10,7 @@ from touchline.operators.sketches import estimate_counts
 from touchline.operators.staging import latest_rows, stage_counted_matches
 from touchline.plans import maintenance
 from touchline.queries.shared import read_updates
-from touchline.runtime import checkpoint, concurrently
+from touchline.runtime import COMPRESSION, concurrently, written
 from touchline.schemas import LEAGUE_SEASON
 from touchline.sources.inputs import RAW_MATCHES
 from touchline.sources.warehouse import Warehouse
@@ -57,7 +57,7 @@ def backfill_over_under_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     _, odds = concurrently(
         spark,
         lambda: maintenance.backfill_over_under(Warehouse.scratch(spark), landing),
-        lambda: checkpoint(filled.select("match_id", *LEAGUE_SEASON, "bts_over_2_5", "bts_under_2_5")),
+        lambda: written(filled.select("match_id", *LEAGUE_SEASON, "bts_over_2_5", "bts_under_2_5"), COMPRESSION),
     )
     return odds
 

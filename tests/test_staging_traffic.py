@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import landed, landing, parquet_writes, shuffles
+from tests.support import assert_same_rows, expected_rows, landed, landing, parquet_writes, shuffles
 from touchline.operators.staging import stage_matches
 from touchline.plans import build, tables
 from touchline.plans.ingest import append_landing_rows
@@ -29,12 +29,14 @@ def test_tasks_are_sized_by_the_landed_rows(spark, awkward_dir, configure, monke
     assert spark.conf.get(SPLIT) == wanted and int(spark.conf.get(PARTITIONS)) > 2
 
 
-def test_a_season_is_gathered_before_it_is_summed(spark, awkward_dir, configure):
+def test_a_season_is_gathered_before_it_is_summed(spark, awkward_dir, configure, monkeypatch):
+    monkeypatch.setattr("touchline.operators.groups._RANGE_ROWS", 500)
     configure("spark.sql.debug.maxToStringFields", 1000)
     with parquet_writes() as writes:
         stored = marts.team_seasons(spark, awkward_dir)
     staging, _ = shuffles(*writes.values())
     assert "_cluster" in staging
+    assert_same_rows(stored, expected_rows(awkward_dir, "team_seasons"))
     assert all(".zstd." in file for file in stored.inputFiles())
 
 

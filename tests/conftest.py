@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_data
+from touchline.operators import groups
 from touchline.runtime import CHECKPOINT_DIR, MAX_GROUP_ROWS, MAX_POOL_ROWS
 from touchline.sources.warehouse import Warehouse
 
@@ -81,3 +82,18 @@ def limit_groups(configure):
         configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
     return limit
+
+
+@pytest.fixture
+def packed_shuffles(monkeypatch) -> list[int]:
+    """Pack even a few rows for their shuffle, in several blocks and tasks. Lists the tasks of each such shuffle."""
+    shuffle, made = groups.keep_first_packed, []
+
+    def noting_shuffle(rows, task, tasks, group, order):
+        made.append(tasks)
+        return shuffle(rows, task, tasks, group, order)
+
+    monkeypatch.setattr(groups, "keep_first_packed", noting_shuffle)
+    monkeypatch.setattr(groups, "_PACKED_ROWS", range(10**6))
+    monkeypatch.setattr(groups, "_RANGE_ROWS", 5000)
+    return made

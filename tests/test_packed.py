@@ -8,7 +8,7 @@ import pytest
 from tests.support import assert_same_rows, expected_rows, parquet_writes, records, shuffles, values
 from touchline.operators.groups import keep_first
 from touchline.operators.packed import keep_first_packed
-from touchline.queries import streams
+from touchline.queries import marts, streams
 from touchline.runtime import MAX_GROUP_ROWS
 
 
@@ -32,3 +32,8 @@ def test_an_arrival_as_large_as_the_table_is_merged_in_one_shuffle(spark, awkwar
         stored = records(streams.stream_latest_matches(spark, awkward_dir))
     assert (len(writes), len(packed_shuffles)) == (3, 2)
     assert_same_rows(stored, expected_rows(awkward_dir, "stage_matches"))
+
+
+def test_every_staging_of_a_stopped_rebuild_is_packed(spark, awkward_dir, packed_shuffles):
+    assert_same_rows(marts.rebuild_after_stop(spark, awkward_dir), expected_rows(awkward_dir, "rebuild_after_stop"))
+    assert len(packed_shuffles) == 3

@@ -37,3 +37,10 @@ def test_an_arrival_as_large_as_the_table_is_merged_in_one_shuffle(spark, awkwar
 def test_every_staging_of_a_stopped_rebuild_is_packed(spark, awkward_dir, packed_shuffles):
     assert_same_rows(marts.rebuild_after_stop(spark, awkward_dir), expected_rows(awkward_dir, "rebuild_after_stop"))
     assert len(packed_shuffles) == 3
+
+
+def test_a_packed_build_is_described_with_all_its_rows(spark, awkward_dir, packed_shuffles):
+    described = dict(values(marts.describe_warehouse(spark, awkward_dir), "dataset", "row_count"))
+    for dataset in ("stage_matches", "team_matches", "league_tables", "head_to_head", "referee_stats"):
+        assert described[dataset] == len(expected_rows(awkward_dir, dataset))
+    assert len(packed_shuffles) == 1

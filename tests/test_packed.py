@@ -8,7 +8,7 @@ import pytest
 from tests.support import assert_same_rows, expected_rows, parquet_writes, records, shuffles, values
 from touchline.operators.groups import keep_first
 from touchline.operators.packed import keep_first_packed
-from touchline.queries import marts, streams
+from touchline.queries import analysis, marts, streams
 from touchline.runtime import MAX_GROUP_ROWS
 
 
@@ -44,3 +44,11 @@ def test_a_packed_build_is_described_with_all_its_rows(spark, awkward_dir, packe
     for dataset in ("stage_matches", "team_matches", "league_tables", "head_to_head", "referee_stats"):
         assert described[dataset] == len(expected_rows(awkward_dir, dataset))
     assert len(packed_shuffles) == 1
+
+
+def test_extra_leagues_are_staged_in_tasks_of_bounded_size(spark, small_dir, monkeypatch, packed_shuffles):
+    monkeypatch.setattr("touchline.operators.groups._RANGE_ROWS", 20)
+    expected = expected_rows(small_dir, "extra_league_season_tables")
+    assert_same_rows(analysis.extra_league_season_tables(spark, small_dir), expected)
+    (tasks,) = packed_shuffles
+    assert 20 * tasks >= sum(row["played"] for row in expected) / 2 > 20

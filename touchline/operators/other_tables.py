@@ -8,7 +8,7 @@ from touchline.functions.sql import exprs
 from touchline.operators.groups import window, window_by_group, with_group_measures
 from touchline.operators.seasons import team_records
 from touchline.operators.sides import team_matches
-from touchline.operators.staging import clean_matches, latest_rows
+from touchline.operators.staging import LEAGUE_YEAR, clean_matches, latest_rows
 from touchline.operators.standings import rank_teams
 from touchline.runtime import broadcast_if_small, checkpoint
 from touchline.schemas import LEAGUE_SEASON, TEAM_SEASON
@@ -81,7 +81,8 @@ def extra_league_season_tables(landing: DataFrame) -> DataFrame:
     is_extra = f"season_code = '{ALL_SEASONS}'"
     leagues = checkpoint(landing.where(is_extra).select("league_code").distinct())
     candidates = landing.join(broadcast_if_small(leagues), "league_code", "semi")
-    rows = latest_rows(candidates).where(is_extra).selectExpr("*", f"{json_members('_extra_columns')} AS members")
+    latest = latest_rows(candidates, cluster_by=LEAGUE_YEAR)
+    rows = latest.where(is_extra).selectExpr("*", f"{json_members('_extra_columns')} AS members")
 
     label = member_as_written("_extra_columns", "members", "season")
     matches = clean_matches(rows, f"coalesce({label}, 'unknown') AS season_label", "coalesce(div, '') AS division")

@@ -52,3 +52,8 @@ def test_extra_leagues_are_staged_in_tasks_of_bounded_size(spark, small_dir, mon
     assert_same_rows(analysis.extra_league_season_tables(spark, small_dir), expected)
     (tasks,) = packed_shuffles
     assert 20 * tasks >= sum(row["played"] for row in expected) / 2 > 20
+
+
+def test_team_matches_are_staged_from_packed_rows(spark, awkward_dir, packed_shuffles):
+    assert_same_rows(marts.team_matches(spark, awkward_dir), expected_rows(awkward_dir, "team_matches"))
+    assert len(packed_shuffles) == 1

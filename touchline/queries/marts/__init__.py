@@ -24,7 +24,7 @@ def stage_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match from both teams' sides, with result and points, as stored."""
-    return Warehouse.scratch(spark).replace(tables.TEAM_MATCHES, read_sides(spark, data_dir, ODDS))
+    return Warehouse.scratch(spark).replace(tables.TEAM_MATCHES, read_sides(spark, data_dir, ODDS, LEAGUE_YEAR))
 
 
 def team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:

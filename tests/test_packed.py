@@ -57,3 +57,8 @@ def test_extra_leagues_are_staged_in_tasks_of_bounded_size(spark, small_dir, mon
 def test_team_matches_are_staged_from_packed_rows(spark, awkward_dir, packed_shuffles):
     assert_same_rows(marts.team_matches(spark, awkward_dir), expected_rows(awkward_dir, "team_matches"))
     assert len(packed_shuffles) == 1
+
+
+def test_league_tables_are_staged_from_packed_rows(spark, awkward_dir, packed_shuffles):
+    assert_same_rows(marts.league_tables(spark, awkward_dir), expected_rows(awkward_dir, "league_tables"))
+    assert len(packed_shuffles) == 1

@@ -28,9 +28,13 @@ REPLAYS = 4000
 
 _MARKET = ("odds_home_avg", "odds_draw_avg", "odds_away_avg")
 _MAX_MATRIX_ROWS = 4000
-_REPLAYS_AT_ONCE = 500
+_REPLAYS_AT_ONCE = 4000
+_TASK_STAKES = 250_000
 _LOT = "hash(seed, replay)"
 
+# Spark compiles lots that are spelled out, but interprets those in a lambda. An even number.
+_LOTS_PER_ROW = 400
+
 _TABLE = (*LEAGUE_SEASON, "teams_in_league")
 _FINISHES = "league_code string, season_code string, teams_in_league long, actual int, position int, replays long"
 
@@ -87,11 +91,11 @@ def _finishes(stakes: DataFrame, replays: int, top: int, bottom: int) -> DataFra
     """
 
     def replay_seasons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for season, seeds, lots in zip(batch["stakes"], batch["seeds"], batch["lots"], strict=True):
-                season, seeds = pa.Table.from_struct_array(season.values), seeds.values.to_numpy()
-                lots = lots.values.flatten().to_numpy().reshape(-1, len(seeds))
-                yield from _replay_as_matrix(season, seeds, lots, top, bottom).to_batches()
+        for run in _whole_runs(batches):
+            season = pa.Table.from_struct_array(run["stakes"].combine_chunks().flatten())
+            seeds = np.unique(season["seed"].to_numpy())
+            lots = run["lots"].combine_chunks().flatten().to_numpy().view(np.int32).reshape(len(seeds), -1)
+            yield from _replay_as_matrix(season, seeds, lots[:, : run["replays"][0].as_py()], top, bottom).to_batches()
 
     limit = min(_MAX_MATRIX_ROWS, max_group_rows(stakes.sparkSession))
     small, large = split_by_size(stakes, LEAGUE_SEASON, limit)
@@ -113,15 +117,42 @@ def _replay_as_rows(stakes: DataFrame, replays: int, top: int, bottom: int) -> D
 
 
 def _seasons_with_lots(stakes: DataFrame, replays: int) -> DataFrame:
-    """A row per season and run of replays: its ``stakes``, its sorted ``seeds``, and ``lots`` by replay and seed."""
+    """Consecutive rows for each season and run of replays, with ``lots`` by seed and replay, two in each number.
+
+    The first row of a run has its number of ``replays``, and the first of each seed has that seed's ``stakes``.
+    """
     # Each season multiplies, so the number of tasks is not left to their size. The lots are never shuffled.
-    spread = stakes.repartition(stakes.sparkSession.sparkContext.defaultParallelism, *LEAGUE_SEASON)
-    gathered = exprs("collect_list(struct(*)) AS stakes", "sort_array(collect_set(seed)) AS seeds")
-    seasons = spread.groupBy(*LEAGUE_SEASON).agg(*gathered)
-    runs = seasons.selectExpr("stakes", "seeds", f"explode(sequence(0, {replays - 1}, {_REPLAYS_AT_ONCE})) AS start")
-    numbers = f"sequence(start, least(start + {_REPLAYS_AT_ONCE}, {replays}) - 1)"
-    lots = f"transform({numbers}, replay -> transform(seeds, seed -> {_LOT})) AS lots"
-    return runs.selectExpr("stakes", "seeds", lots)
+    tasks = max(stakes.sparkSession.sparkContext.defaultParallelism, stakes.count() // _TASK_STAKES)
+    spread = stakes.repartition(tasks, *LEAGUE_SEASON)
+    seeds = spread.groupBy(*LEAGUE_SEASON, "seed").agg(*exprs("collect_list(struct(*)) AS stakes"))
+    seasons = seeds.groupBy(*LEAGUE_SEASON).agg(*exprs("sort_array(collect_list(struct(seed, stakes))) AS seeds"))
+    runs = seasons.selectExpr("seeds", f"explode(sequence(0, {replays - 1}, {_REPLAYS_AT_ONCE})) AS run")
+    size = f"least({_REPLAYS_AT_ONCE}, {replays} - run)"
+    drawn = runs.selectExpr("run", "posexplode(seeds) AS (seed_no, drawn)").selectExpr(
+        "run", "seed_no", "drawn.*", f"explode(sequence(run, run + {size} - 1, {_LOTS_PER_ROW})) AS start"
+    )
+    lots = [f"bigint({_LOT.replace('replay', f'(start + {n})')})" for n in range(_LOTS_PER_ROW)]
+    pairs = (f"({low} & {2**32 - 1}) | shiftleft({high}, 32)" for low, high in zip(lots[::2], lots[1::2], strict=True))
+    return drawn.selectExpr(
+        f"if(start = run AND seed_no = 0, {size}, NULL) AS replays",
+        # A lambda keeps this step out of whole-stage code, where the lots would make a method too long to optimise.
+        "filter(stakes, stake -> start = run) AS stakes",
+        f"array({', '.join(pairs)}) AS lots",
+    )
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one season and run of replays at a time, wherever the batches end."""
+    held = []
+    for batch in batches:
+        taken = 0
+        for start in np.flatnonzero(batch["replays"].is_valid().to_numpy(zero_copy_only=False)):
+            if held or start:
+                yield pa.Table.from_batches([*held, batch[taken:start]])
+            held, taken = [], start
+        held.append(batch[taken:])
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _replay_as_matrix(season: pa.Table, seeds: np.ndarray, lots: np.ndarray, top: int, bottom: int) -> pa.Table:
@@ -137,8 +168,8 @@ def _replay_as_matrix(season: pa.Table, seeds: np.ndarray, lots: np.ndarray, top
     start = np.bincount(teams, if_away)
     positions = np.flatnonzero((np.arange(n_teams) < top) | (np.arange(n_teams) >= n_teams - bottom))
     counts = np.zeros((n_teams, len(positions)), np.int64)
-    lots = lots[:, np.searchsorted(seeds, drawn[:, 0])]
-    points = start + sum((lots < drawn[:, 1 + n]).astype(np.float32) @ changes[n] for n in range(2))
+    lots = lots[np.searchsorted(seeds, drawn[:, 0])]
+    points = start + sum((lots < drawn[:, 1 + n, None]).astype(np.float32).T @ changes[n] for n in range(2))
     order = np.argsort(-points, axis=1, kind="stable")
     np.add.at(counts, (order[:, positions], np.arange(len(positions))), 1)
 

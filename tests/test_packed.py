@@ -8,7 +8,7 @@ import pytest
 from tests.support import assert_same_rows, expected_rows, parquet_writes, records, shuffles, values
 from touchline.operators.groups import keep_first
 from touchline.operators.packed import keep_first_packed
-from touchline.queries import analysis, marts, streams
+from touchline.queries import analysis, marts, modelling, streams
 from touchline.runtime import MAX_GROUP_ROWS
 
 
@@ -62,3 +62,10 @@ def test_team_matches_are_staged_from_packed_rows(spark, awkward_dir, packed_shu
 def test_league_tables_are_staged_from_packed_rows(spark, awkward_dir, packed_shuffles):
     assert_same_rows(marts.league_tables(spark, awkward_dir), expected_rows(awkward_dir, "league_tables"))
     assert len(packed_shuffles) == 1
+
+
+def test_packing_changes_no_neighbour(spark, small_dir, request):
+    expected = records(modelling.similar_team_seasons(spark, small_dir))
+    packed = request.getfixturevalue("packed_shuffles")
+    assert_same_rows(modelling.similar_team_seasons(spark, small_dir), expected)
+    assert expected and len(packed) == 1

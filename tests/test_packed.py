@@ -8,7 +8,7 @@ import pytest
 from tests.support import assert_same_rows, expected_rows, parquet_writes, records, shuffles, values
 from touchline.operators.groups import keep_first
 from touchline.operators.packed import keep_first_packed
-from touchline.queries import analysis, marts, modelling, streams
+from touchline.queries import analysis, landing, marts, modelling, streams
 from touchline.runtime import MAX_GROUP_ROWS
 
 
@@ -69,3 +69,9 @@ def test_packing_changes_no_neighbour(spark, small_dir, request):
     packed = request.getfixturevalue("packed_shuffles")
     assert_same_rows(modelling.similar_team_seasons(spark, small_dir), expected)
     assert expected and len(packed) == 1
+
+
+def test_the_landing_table_is_compacted_from_packed_rows(spark, awkward_dir, packed_shuffles):
+    expected = expected_rows(awkward_dir, "compacted_landing_counts")
+    assert_same_rows(landing.compact_landing_table(spark, awkward_dir), expected)
+    assert len(packed_shuffles) == 1

@@ -75,3 +75,10 @@ def test_the_landing_table_is_compacted_from_packed_rows(spark, awkward_dir, pac
     expected = expected_rows(awkward_dir, "compacted_landing_counts")
     assert_same_rows(landing.compact_landing_table(spark, awkward_dir), expected)
     assert len(packed_shuffles) == 1
+
+
+def test_packing_changes_no_style(spark, small_dir, request):
+    expected = records(modelling.team_style_clusters(spark, small_dir))
+    packed = request.getfixturevalue("packed_shuffles")
+    assert_same_rows(modelling.team_style_clusters(spark, small_dir), expected)
+    assert expected and len(packed) == 1

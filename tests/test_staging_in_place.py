@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, day, expected_rows, landed, landing, records
+from tests.support import assert_same_rows, day, expected_rows, landed, landing, records, shuffles
 from touchline.operators import groups
 from touchline.operators.sides import team_matches
 from touchline.operators.staging import stage_matches
@@ -77,3 +77,20 @@ def test_rows_that_cannot_stay_in_place_are_gathered(spark, warehouse, moved_row
 def test_a_stopped_rebuild_that_stages_in_place_ends_with_the_same_tables(spark, awkward_dir, moved_rows):
     assert_same_rows(marts.rebuild_after_stop(spark, awkward_dir), expected_rows(awkward_dir, "rebuild_after_stop"))
     assert len(moved_rows) == 3 and moved_rows[0] < len(expected_rows(awkward_dir, "played_rows"))
+
+
+def test_the_view_of_a_large_table_ranks_only_rows_whose_key_may_repeat(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(build, "LARGE_LANDING_BYTES", 0, raising=False)
+    view = marts.stage_matches(spark, awkward_dir)
+    narrow = [shuffle for shuffle in shuffles(view) if "_key" not in shuffle]
+    assert narrow and len(shuffles(view)) == len(narrow) + 1
+    assert_same_rows(view, expected_rows(awkward_dir, "stage_matches"))
+
+
+def test_the_view_of_a_large_table_follows_later_loads(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(build, "LARGE_LANDING_BYTES", 0)
+    append_landing_rows(warehouse, landing(spark, *FIRST_LOAD))
+    build.publish_staging_view(warehouse)
+    append_landing_rows(warehouse, landing(spark, *SECOND_LOAD))
+    view = spark.table(warehouse.catalog_name(tables.STAGE_MATCHES))
+    assert_same_rows(view, stage_matches(warehouse.read(tables.LANDING)))

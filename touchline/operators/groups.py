@@ -21,6 +21,9 @@ from touchline.runtime import COMPRESSION, broadcast_if_small, checkpoint, max_g
 _SLOTS = 2**14
 _RANGE_ROWS = 200_000
 
+# A cluster that spans several tasks is cut between this many parts.
+_PARTS = 32
+
 # Fewer rows are not worth packing for a shuffle. More would go to so many tasks that a block holds only a few.
 _PACKED_ROWS = range(50_000, 800_000_000)
 
@@ -44,13 +47,16 @@ def keep_first(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> D
     return top_rows(rows, group, order, 1, "_rank").drop("_rank")
 
 
-def keep_first_in_ranges(rows: DataFrame, cluster: str, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def keep_first_in_ranges(
+    rows: DataFrame, cluster: str, group: Sequence[str], order: Sequence[str], within: str = "0"
+) -> DataFrame:
     """``keep_first``, leaving each task one evenly sized range of ``cluster``, in which a group's rows must agree.
 
     Groups too large for one task are cut to a row beforehand. ``order`` lists columns, each optionally followed by
-    `` DESC``. Pass stored rows: they are read more than once.
+    `` DESC``. Where a cluster spans several tasks, rows that agree in the expression ``within`` stay together as far
+    as they fit; a group's rows must agree in it too. Pass stored rows: they are read more than once.
     """
-    return _gather_first(_cut_ranges(rows, cluster, group), cluster, group, order)
+    return _gather_first(_cut_ranges(rows, cluster, group, within), cluster, group, order)
 
 
 def keep_first_in_files(rows: DataFrame, cluster: str, key: str, order: Sequence[str]) -> DataFrame:
@@ -148,10 +154,11 @@ class _Ranges(NamedTuple):
     is_crowded: Column | None
 
 
-def _cut_ranges(rows: DataFrame, cluster: str, group: Sequence[str]) -> _Ranges:
+def _cut_ranges(rows: DataFrame, cluster: str, group: Sequence[str], within: str = "0") -> _Ranges:
     spark = rows.sparkSession
     spread = f"xxhash64({', '.join(group)})"
-    slotted = rows.selectExpr("*", f"pmod(xxhash64({cluster}), {_SLOTS}) AS _slot")
+    part = f"pmod(hash({within}), {_PARTS})"
+    slotted = rows.selectExpr("*", f"pmod(xxhash64({cluster}), {_SLOTS}) * {_PARTS} + {part} AS _slot")
     group_slot = f"pmod({spread}, {_SLOTS})"
     slots = slotted.selectExpr(f"stack(2, false, _slot, true, {group_slot}) AS (of_group, _slot)")
     counts = slots.groupBy("of_group", "_slot").agg(*exprs("count(*) AS _size")).toArrow().sort_by("_slot")

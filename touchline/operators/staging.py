@@ -189,7 +189,7 @@ def _latest_by_key(
     )
     if stays:
         return keep_first_in_files(clustered, "_cluster", "_key", order).drop("_cluster")
-    return keep_first_in_ranges(clustered, "_cluster", ["_key"], order).drop("_cluster")
+    return keep_first_in_ranges(clustered, "_cluster", ["_key"], order, within=league).drop("_cluster")
 
 
 def _can_stay_in_place(landing: DataFrame) -> bool:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, day, expected_rows, landed, landing, records, shuffles
+from tests.support import assert_same_rows, day, expected_rows, landed, landing, parquet_writes, records, shuffles
 from touchline.operators import groups
 from touchline.operators.sides import team_matches
 from touchline.operators.staging import stage_matches
@@ -94,3 +94,12 @@ def test_the_view_of_a_large_table_follows_later_loads(spark, warehouse, monkeyp
     append_landing_rows(warehouse, landing(spark, *SECOND_LOAD))
     view = spark.table(warehouse.catalog_name(tables.STAGE_MATCHES))
     assert_same_rows(view, stage_matches(warehouse.read(tables.LANDING)))
+
+
+def test_league_tables_are_staged_in_place_and_ranked_from_compressed_records(spark, awkward_dir, moved_rows):
+    with parquet_writes() as writes:
+        stored = marts.league_tables(spark, awkward_dir)
+    assert_same_rows(stored, expected_rows(awkward_dir, "league_tables"))
+    assert moved_rows[0] < len(expected_rows(awkward_dir, "played_rows"))
+    files = list(writes.values())[-1].inputFiles()
+    assert files and all(".zstd." in file for file in files)

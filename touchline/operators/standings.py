@@ -9,7 +9,7 @@ from touchline.functions.sql import literal, literals
 from touchline.operators.groups import window_by_group
 from touchline.operators.seasons import team_records
 from touchline.operators.sides import team_matches
-from touchline.runtime import checkpoint
+from touchline.runtime import COMPRESSION, written
 from touchline.schemas import LEAGUE_SEASON
 
 # Descending order puts nulls last. The name settles all remaining ties, so no position is shared.
@@ -49,9 +49,9 @@ def rank_teams(records: DataFrame, group: Sequence[str] = LEAGUE_SEASON, is_stor
     """Add each team's ``position`` within ``group``, and the group's size as ``teams_in_league``.
 
     The records are read twice, so that a league too large for one task can be found and ranked in ranges. Unless
-    they come from a stored table, they are checkpointed first.
+    they come from a stored table, they are written to scratch files first.
     """
-    ranked = window_by_group(records if is_stored else checkpoint(records), group, TABLE_ORDER)
+    ranked = window_by_group(records if is_stored else written(records, COMPRESSION), group, TABLE_ORDER)
     return ranked.selectExpr(*records.columns, "int(row_no) AS position", "group_rows AS teams_in_league")
 
 

@@ -20,7 +20,7 @@ def read_latest_rows(spark: SparkSession, data_dir: str, through: str) -> DataFr
 
 def read_matches(spark: SparkSession, data_dir: str, through: str, cluster_by: str | None = None) -> DataFrame:
     """The staged matches."""
-    return stage_matches(RAW_MATCHES.read(spark, data_dir), through, cluster_by)
+    return stage_matches(RAW_MATCHES.read(spark, data_dir), through, cluster_by, is_stored=True)
 
 
 def read_sides(spark: SparkSession, data_dir: str, through: str, cluster_by: str | None = None) -> DataFrame:

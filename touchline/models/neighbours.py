@@ -47,7 +47,7 @@ def similar_team_seasons(profiles: DataFrame, neighbours: int = NEIGHBOURS, cell
 
     def plan_visits(residents: pa.Table) -> pa.Table:
         seekers = residents.filter(residents["copy_no"].to_numpy() == 1).select(AXES)
-        radius = _nearest(seekers, residents, neighbours)[1][:, -1] + 1e-9
+        radius = _reach(seekers, residents, neighbours) + 1e-9
         rows, cell = cells.within(_points(seekers), radius)
         return seekers.append_column("radius", pa.array(radius)).take(rows).append_column("cell", pa.array(cell))
 
@@ -112,6 +112,21 @@ def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([rows[axis].to_numpy() for axis in AXES])
 
 
+def _teams(rows: pa.Table) -> np.ndarray:
+    return rows["team"].combine_chunks().dictionary_encode().indices.to_numpy()
+
+
+def _reach(seekers: pa.Table, residents: pa.Table, neighbours: int) -> np.ndarray:
+    """How far from each seeker, itself one of the residents, the neighbours of any team at its point can be.
+
+    For a point with just one resident the team to leave out is known, so no spare neighbours are needed.
+    """
+    found, distance = _nearest(seekers, residents, neighbours)
+    team = _teams(residents)[found]
+    to_others = np.sort(np.where(team == team[:, :1], np.inf, distance), axis=1)
+    return np.where(distance[:, 1] > 0, to_others[:, neighbours - 1], distance[:, -1])
+
+
 def _nearest(seekers: pa.Table, residents: pa.Table, per_team: int) -> tuple[np.ndarray, np.ndarray]:
     """Indexes and distances of each seeker's ``2 * per_team`` nearest residents, at most ``per_team`` of one team.
 
@@ -122,7 +137,7 @@ def _nearest(seekers: pa.Table, residents: pa.Table, per_team: int) -> tuple[np.
     if not len(residents):
         return found, distance
     here, there = _points(seekers), _points(residents)
-    team = residents["team"].combine_chunks().dictionary_encode().indices.to_numpy()
+    team = _teams(residents)
     for rows in np.array_split(np.arange(len(here)), len(here) * len(there) // _DISTANCES_AT_ONCE + 1):
         squares = sum((here[rows, axis, None] - there[:, axis]) ** 2 for axis in range(len(AXES)))
         each = np.arange(len(rows))

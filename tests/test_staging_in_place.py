@@ -8,7 +8,7 @@ from touchline.operators.sides import team_matches
 from touchline.operators.staging import stage_matches
 from touchline.plans import build, tables
 from touchline.plans.ingest import append_landing_rows
-from touchline.queries import marts
+from touchline.queries import marts, modelling
 from touchline.runtime import MAX_GROUP_ROWS
 
 FIRST_LOAD = [
@@ -103,3 +103,10 @@ def test_league_tables_are_staged_in_place_and_ranked_from_compressed_records(sp
     assert moved_rows[0] < len(expected_rows(awkward_dir, "played_rows"))
     files = list(writes.values())[-1].inputFiles()
     assert files and all(".zstd." in file for file in files)
+
+
+def test_staging_in_place_changes_no_style(spark, small_dir, request):
+    expected = records(modelling.team_style_clusters(spark, small_dir))
+    moved = request.getfixturevalue("moved_rows")
+    assert_same_rows(modelling.team_style_clusters(spark, small_dir), expected)
+    assert expected and 10 * sum(moved) < len(expected_rows(small_dir, "played_rows"))

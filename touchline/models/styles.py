@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.sql import exprs, literal, literals
 from touchline.operators.sampling import bounded_sample
-from touchline.runtime import checkpoint
+from touchline.runtime import COMPRESSION, checkpoint, written
 from touchline.schemas import TEAM_SEASON
 
 MIN_PLAYED = 10
@@ -26,10 +26,11 @@ def style_profiles(seasons: DataFrame, min_played: int = MIN_PLAYED) -> DataFram
     """Team seasons with all four averages, each in standard deviations from the mean of all such seasons."""
     known = " AND ".join(f"avg_{axis} IS NOT NULL" for axis in AXES)
     # The averages have one decimal. Summed as decimals they give the same scale in any order of rows.
-    averages = checkpoint(
+    averages = written(
         seasons.where(f"played >= {min_played} AND {known}").selectExpr(
             *TEAM_SEASON, *(f"cast(avg_{axis} AS DECIMAL(11, 1)) AS {axis}" for axis in AXES)
-        )
+        ),
+        COMPRESSION,
     )
     moments = (f"struct(count(*), sum(10 * {axis}), sum(100 * {axis} * {axis})) AS {axis}" for axis in AXES)
     scaled = []
